@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.operators import customers, growth, ledger, operations, partners
+from dabba.operators import approximate, baskets, customers, growth, ledger, models, operations, partners
 from dabba.operators import sessions as sessions_ops
+from dabba.plans.maintenance import new_run_folder
 from dabba.sources.tables import Marketplace
 
 
@@ -255,3 +256,75 @@ def restaurant_monthly_performance(spark: SparkSession, folder: str) -> DataFram
 
 def payment_mode_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return customers.payment_mode_monthly(_ledger(Marketplace(spark, folder)))
+
+
+# -- approximate reports, baskets and models --------------------------------
+
+def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return approximate.approx_monthly_buyers(m.users, m.raw("app_sessions"), m.raw("food_orders"))
+
+
+def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_daily_visitors(Marketplace(spark, folder).sessions)
+
+
+def approx_top_dishes(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return approximate.approx_top_dishes(_ledger(m), m.order_items, m.menu)
+
+
+def dish_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return baskets.frequent_itemsets(baskets.baskets(_ledger(m), m.raw("order_items"), m.menu))
+
+
+def dish_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return baskets.association_rules(baskets.baskets(_ledger(m), m.raw("order_items"), m.menu))
+
+
+def _model_folder(spark: SparkSession, name: str, folder: str) -> str:
+    return new_run_folder(spark, f"models/{name}", folder)
+
+
+def _save_metrics(spark: SparkSession, run: models.ModelRun, path: str) -> None:
+    spark.createDataFrame([run.metrics]).coalesce(1).write.mode("errorifexists").json(path)
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on orders before the cut-off, store the model and its held-out log loss, return the scores."""
+    m = Marketplace(spark, folder)
+    feats = models.order_features(_ledger(m), m.sessions, m.users, m.restaurants, m.order_items)
+    out = _model_folder(spark, "cancellation_risk", folder)
+    run = models.cancellation_risk(feats, model_path=f"{out}/model")
+    _save_metrics(spark, run, f"{out}/metrics")
+    return run.predictions
+
+
+def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    feats = models.session_features(m.sessions, m.pageviews, _ledger(m))
+    out = _model_folder(spark, "session_conversion", folder)
+    run = models.session_conversion(feats, model_path=f"{out}/model")
+    _save_metrics(spark, run, f"{out}/metrics")
+    return run.predictions
+
+
+def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    feats = models.delivery_features(_ledger(m), m.restaurants)
+    out = _model_folder(spark, "delivery_time", folder)
+    run = models.delivery_time(feats, model_path=f"{out}/model")
+    _save_metrics(spark, run, f"{out}/metrics")
+    return run.predictions
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    rfm = customer_rfm_scores(spark, folder).select("user_id", "recency_days", "frequency", "platform_clv")
+    out = _model_folder(spark, "customer_segments", folder)
+    return models.kmeans_segments(rfm, model_path=f"{out}/model")
+
+
+def monthly_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.monthly_order_forecast(_ledger(Marketplace(spark, folder)))
