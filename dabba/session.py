@@ -9,7 +9,9 @@ a fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import tempfile
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +60,18 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A short hash of this library's source, so stored progress is only resumed by the same code."""
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for ``job`` over the given inputs, so a rerun finds its earlier progress."""
-    key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
+    """A stable folder for ``job`` over the given inputs and this code, so a rerun finds its earlier progress."""
+    key = hashlib.sha1("\x00".join((code_version(), *inputs)).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/dabba/{job}/{key}"
