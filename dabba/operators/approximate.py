@@ -1,7 +1,10 @@
 """Approximate reports for fast dashboards.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``),
-which merges per-partition sketches and ignores repeated rows by construction.
+Distinct counts use Spark's DataSketches HLL sketch (``hll_sketch_agg``): each
+partition builds a sketch per group, the sketches are merged after the
+shuffle, and repeated rows cannot change them.  Small groups are held as exact
+lists of hashes, so a day with a handful of visitors is counted exactly; large
+ones have a relative standard error of about ``1.04 / sqrt(2 ** lg_k)``.
 """
 
 from __future__ import annotations
@@ -11,12 +14,17 @@ from pyspark.sql import functions as F
 
 from dabba.operators.ledger import COMPLETED
 
-# Relative standard deviation of the distinct-count sketches; 0.01 keeps
-# the estimate within a few percent of the exact count.
-DEFAULT_RSD = 0.01
+# Sketch size 2 ** 14 buckets: about 0.8% relative standard error.
+DEFAULT_LG_K = 14
 
 
-def approx_monthly_buyers(users: DataFrame, sessions: DataFrame, orders: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = DEFAULT_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``col`` (0 when there are none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0))
+
+
+def approx_monthly_buyers(users: DataFrame, sessions: DataFrame, orders: DataFrame,
+                          lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct registered buyers (any order status) per calendar month; the set of months is exact.
 
     Raw tables are enough: repeated rows cannot change a sketch.
@@ -26,16 +34,16 @@ def approx_monthly_buyers(users: DataFrame, sessions: DataFrame, orders: DataFra
     o = orders.select("app_session_id", "order_time")
     joined = o.join(s, "app_session_id", "inner").join(users.select("user_id"), "user_id", "left_semi")
     return joined.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_buyers")
+        approx_distinct("user_id", lg_k).cast("bigint").alias("approx_buyers")
     ).orderBy("year", "month")
 
 
-def approx_daily_visitors(sessions: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_daily_visitors(sessions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per day: exact distinct sessions and estimated distinct signed-in visitors (guests excluded)."""
     day = F.to_date("created_at")
     return sessions.groupBy(day.alias("visit_date")).agg(
         F.count("*").cast("bigint").alias("sessions"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_visitors"),
+        approx_distinct("user_id", lg_k).cast("bigint").alias("approx_visitors"),
     ).orderBy("visit_date")
 
 

@@ -78,10 +78,10 @@ def hourly_sessions_stream(sessions: DataFrame) -> DataFrame:
 
 
 def streaming_hourly_sessions(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                              sink: str | None = None) -> DataFrame:
+                              sink: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     default_ck, default_sink = _folders(spark, "hourly_sessions", folder)
     log = UpsertLog(sink or default_sink, ["window_start"])
-    _run(hourly_sessions_stream(stream_table(spark, folder, "app_sessions")), checkpoint or default_ck,
+    _run(hourly_sessions_stream(stream_table(spark, folder, "app_sessions", files_per_trigger)), checkpoint or default_ck,
          log.write_batch)
     return log.current(spark, "window_start timestamp_ntz, sessions bigint").select(
         "window_start", F.col("sessions").cast("bigint")).orderBy("window_start")
@@ -99,10 +99,10 @@ def funnel_state_stream(pageviews: DataFrame, stages: dict[str, str] | None = No
 
 
 def streaming_funnel_state(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                           sink: str | None = None) -> DataFrame:
+                           sink: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     default_ck, default_sink = _folders(spark, "funnel_state", folder)
     log = UpsertLog(sink or default_sink, ["app_session_id"])
-    _run(funnel_state_stream(stream_table(spark, folder, "app_pageviews")), checkpoint or default_ck, log.write_batch)
+    _run(funnel_state_stream(stream_table(spark, folder, "app_pageviews", files_per_trigger)), checkpoint or default_ck, log.write_batch)
     cols = list(DEFAULT_STAGES)
     return log.current(spark, "app_session_id bigint, " + ", ".join(f"{c} int" for c in cols)).select(
         "app_session_id", *cols)
@@ -143,15 +143,15 @@ def ledger_rows(state: DataFrame) -> DataFrame:
 
 
 def streaming_order_ledger(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                           sink: str | None = None) -> DataFrame:
+                           sink: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     default_ck, default_sink = _folders(spark, "order_ledger", folder)
     log = UpsertLog(sink or default_sink, ["order_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(ledger_rows(batch), batch_id)
 
-    stream = order_state_stream(stream_table(spark, folder, "food_orders"),
-                                stream_table(spark, folder, "order_items_cancelled"))
+    stream = order_state_stream(stream_table(spark, folder, "food_orders", files_per_trigger),
+                                stream_table(spark, folder, "order_items_cancelled", files_per_trigger))
     _run(stream, checkpoint or default_ck, write)
     return log.current(spark, LEDGER_SCHEMA + ", order_date date").select(*LEDGER_COLUMNS)
 
@@ -169,7 +169,7 @@ def daily_totals(ledger: DataFrame) -> DataFrame:
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str, checkpoint: str | None = None,
-                            sink: str | None = None) -> DataFrame:
+                            sink: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Daily completed orders, revenue, cancellations and loss, revised as late cancellations arrive.
 
     Each micro-batch upserts the orders it changed into a ledger log, then
@@ -190,8 +190,8 @@ def streaming_daily_revenue(spark: SparkSession, folder: str, checkpoint: str |
                                      hist.join(F.broadcast(days), "order_date", "left_semi"))
         days_log.write_batch(daily_totals(touched), batch_id)
 
-    stream = order_state_stream(stream_table(spark, folder, "food_orders"),
-                                stream_table(spark, folder, "order_items_cancelled"))
+    stream = order_state_stream(stream_table(spark, folder, "food_orders", files_per_trigger),
+                                stream_table(spark, folder, "order_items_cancelled", files_per_trigger))
     _run(stream, checkpoint or default_ck, write)
     schema = "order_date date, completed_orders bigint, revenue double, cancelled_orders bigint, loss double"
     return days_log.current(spark, schema).select(

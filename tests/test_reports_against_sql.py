@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from dabba.operators.sql_definitions import BY_QUERY
-from dabba.plans import jobs
+from dabba.plans import jobs, maintenance
 
 from .conftest import duck_for, rows_equal
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_report_matches_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = (getattr(jobs, name, None) or getattr(maintenance, name))(spark, sf001)
     got = [tuple(r) for r in df.collect()]
     con = duck_for(sf001)
     rel = con.sql(BY_QUERY[name])
