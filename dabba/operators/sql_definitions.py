@@ -514,6 +514,108 @@ SELECT o.order_id, o.total_price, CAST(r.refund_total AS DECIMAL(22,2)) AS refun
 FROM o JOIN r USING (order_id)
 """
 
+# The nine tables and each one's columns, in order (for the per-table statements below).
+_TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
+    "app_users": ("user_id", "name", "city", "gold_member", "created_at"),
+    "app_sessions": ("app_session_id", "user_id", "created_at", "utm_source", "device_type"),
+    "app_pageviews": ("app_pageview_id", "app_session_id", "created_at", "pageview_url"),
+    "food_orders": ("order_id", "app_session_id", "order_time", "delivery_time", "sales_quantity", "payment_mode",
+                    "restaurant_id", "primary_product_id", "delivery_agent_id", "total_price", "delivery_fee_paid"),
+    "order_items": ("order_item_id", "order_id", "food_item_id", "quantity", "price", "is_primary_item"),
+    "order_items_cancelled": ("order_item_cancelled_id", "created_at", "order_id", "food_item_id",
+                              "amount_of_refund", "food_rescue_availed"),
+    "restaurants": ("restaurant_id", "cuisine", "cost_for_2", "city", "license_no", "rating", "number_of_reviews"),
+    "menu": ("food_item_id", "restaurant_id", "fooditem_name", "price"),
+    "delivery_agents": ("delivery_agent_id", "name", "city", "vehicle_type", "joined_at"),
+}
+
+RAW_TABLE_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) - count({c}) AS BIGINT) AS null_count, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count, "
+    f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS repeated_rows FROM {t}"
+    for t, cols in _TABLE_COLUMNS.items() for c in cols
+)
+
+DEDUPE_RAW_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(i.n AS BIGINT) AS rows_in, CAST(d.n AS BIGINT) AS rows_out, "
+    f"CAST(i.n - d.n AS BIGINT) AS rows_dropped, CAST(k.n AS BIGINT) AS key_conflicts "
+    f"FROM (SELECT count(*) AS n FROM {t}) i, (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {t})) d, "
+    f"(SELECT count(*) AS n FROM (SELECT {cols[0]} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {cols[0]} "
+    f"HAVING count(*) > 1)) k"
+    for t, cols in _TABLE_COLUMNS.items()
+)
+
+# References between tables: child table, column, parent table, column.
+_REFERENCES = (
+    ("app_sessions", "user_id", "app_users", "user_id"),
+    ("app_pageviews", "app_session_id", "app_sessions", "app_session_id"),
+    ("food_orders", "app_session_id", "app_sessions", "app_session_id"),
+    ("food_orders", "restaurant_id", "restaurants", "restaurant_id"),
+    ("food_orders", "primary_product_id", "menu", "food_item_id"),
+    ("food_orders", "delivery_agent_id", "delivery_agents", "delivery_agent_id"),
+    ("order_items", "order_id", "food_orders", "order_id"),
+    ("order_items", "food_item_id", "menu", "food_item_id"),
+    ("order_items_cancelled", "order_id", "food_orders", "order_id"),
+    ("order_items_cancelled", "food_item_id", "menu", "food_item_id"),
+    ("menu", "restaurant_id", "restaurants", "restaurant_id"),
+)
+
+ORPHAN_REFERENCE_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{col}->{p}.{pcol}' AS reference, CAST(count(*) AS BIGINT) AS child_rows, "
+    f"CAST(count(*) FILTER (WHERE d.{col} IS NULL) AS BIGINT) AS null_refs, "
+    f"CAST(count(*) FILTER (WHERE d.{col} IS NOT NULL AND k.v IS NULL) AS BIGINT) AS orphan_rows, "
+    f"CAST(count(DISTINCT d.{col}) FILTER (WHERE d.{col} IS NOT NULL AND k.v IS NULL) AS BIGINT) AS orphan_values "
+    f"FROM (SELECT DISTINCT * FROM {c}) d LEFT JOIN (SELECT DISTINCT {pcol} AS v FROM {p}) k ON d.{col} = k.v"
+    for c, col, p, pcol in _REFERENCES
+)
+
+ORDER_INTEGRITY_CHECK = """
+WITH o AS (SELECT DISTINCT * FROM food_orders),
+l AS (SELECT order_id, count(*) AS n, count(*) FILTER (WHERE is_primary_item = 'Yes') AS np,
+        max(food_item_id) FILTER (WHERE is_primary_item = 'Yes') AS pf, sum(quantity) AS q
+      FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id),
+shared AS (SELECT app_session_id FROM (SELECT DISTINCT app_session_id, order_id FROM o)
+           GROUP BY app_session_id HAVING count(*) > 1),
+codes AS (
+  SELECT o.order_id, [
+    CASE WHEN l.order_id IS NULL THEN 'no_lines' END,
+    CASE WHEN l.order_id IS NOT NULL AND l.np <> 1 THEN 'primary_not_one' END,
+    CASE WHEN l.order_id IS NOT NULL AND l.np = 1 AND l.pf <> o.primary_product_id THEN 'primary_mismatch' END,
+    CASE WHEN l.order_id IS NOT NULL AND (o.sales_quantity IS NULL OR o.sales_quantity <> l.q)
+         THEN 'quantity_mismatch' END,
+    CASE WHEN o.delivery_time IS NULL THEN 'delivery_missing' END,
+    CASE WHEN o.delivery_time < o.order_time THEN 'delivery_before_order' END,
+    CASE WHEN o.app_session_id IN (SELECT app_session_id FROM shared) THEN 'shared_session' END,
+    CASE WHEN o.app_session_id IS NULL
+           OR NOT EXISTS (SELECT 1 FROM app_sessions s WHERE s.app_session_id = o.app_session_id)
+         THEN 'unknown_session' END,
+    CASE WHEN o.restaurant_id IS NULL
+           OR NOT EXISTS (SELECT 1 FROM restaurants r WHERE r.restaurant_id = o.restaurant_id)
+         THEN 'unknown_restaurant' END,
+    CASE WHEN o.delivery_agent_id IS NULL
+           OR NOT EXISTS (SELECT 1 FROM delivery_agents a WHERE a.delivery_agent_id = o.delivery_agent_id)
+         THEN 'unknown_rider' END
+  ] AS c
+  FROM o LEFT JOIN l ON o.order_id = l.order_id)
+SELECT order_id, list_sort(list_distinct(flatten(list(list_filter(c, lambda x: x IS NOT NULL))))) AS issues
+FROM codes GROUP BY order_id
+HAVING len(list_distinct(flatten(list(list_filter(c, lambda x: x IS NOT NULL))))) > 0
+"""
+
+STREAMING_HOURLY_SESSIONS = """
+SELECT date_trunc('hour', created_at) AS window_start, CAST(count(DISTINCT app_session_id) AS BIGINT) AS sessions
+FROM app_sessions GROUP BY 1
+"""
+
+STREAMING_DAILY_REVENUE = LEDGER_CTE + """
+SELECT CAST(order_time AS DATE) AS order_date,
+  CAST(count(DISTINCT order_id) FILTER (WHERE order_status = 'Completed') AS BIGINT) AS completed_orders,
+  CAST(sum(gross_platform_revenue_per_order) AS DOUBLE) AS revenue,
+  CAST(count(DISTINCT order_id) FILTER (WHERE order_status <> 'Completed') AS BIGINT) AS cancelled_orders,
+  CAST(sum(loss_per_order) AS DOUBLE) AS loss
+FROM ledger GROUP BY 1
+"""
+
 # Query name -> SQL, for every report whose result the SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "cancellation_rollup": CANCELLATION_ROLLUP,
@@ -565,4 +667,10 @@ BY_QUERY: dict[str, str] = {
     "rider_monthly_deliveries": RIDER_MONTHLY_DELIVERIES,
     "gold_fee_audit": GOLD_FEE_AUDIT,
     "refund_reconciliation": REFUND_RECONCILIATION,
+    "raw_table_profile": RAW_TABLE_PROFILE,
+    "dedupe_raw_tables": DEDUPE_RAW_TABLES,
+    "orphan_reference_report": ORPHAN_REFERENCE_REPORT,
+    "order_integrity_check": ORDER_INTEGRITY_CHECK,
+    "streaming_hourly_sessions": STREAMING_HOURLY_SESSIONS,
+    "streaming_daily_revenue": STREAMING_DAILY_REVENUE,
 }

@@ -27,7 +27,7 @@ def cancellation_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger computed on the fly (see :mod:`dabba.plans.ledger_store` for the stored table)."""
+    """The ledger computed on the fly (:func:`dabba.plans.reporting.store_ledger` writes the stored table)."""
     return _ledger(Marketplace(spark, folder))
 
 

@@ -16,13 +16,18 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
-# sizes and splits skewed partitions; ANSI mode keeps arithmetic exact.
+# sizes and splits skewed partitions; ANSI mode keeps arithmetic exact.  The
+# streaming jobs keep exact per-key state (every session, every order), so the
+# state store is RocksDB, which keeps it on executor disk instead of the heap.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -6,13 +6,21 @@ import pytest
 
 from dabba.operators.sql_definitions import BY_QUERY
 from dabba.plans import jobs, maintenance
+from dabba.streaming import jobs as streaming
 
 from .conftest import duck_for, rows_equal
 
 
+def _job(name: str):
+    for module in (jobs, maintenance, streaming):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_report_matches_sql(spark, sf001, name):
-    df = (getattr(jobs, name, None) or getattr(maintenance, name))(spark, sf001)
+    df = _job(name)(spark, sf001)
     got = [tuple(r) for r in df.collect()]
     con = duck_for(sf001)
     rel = con.sql(BY_QUERY[name])
@@ -22,9 +30,11 @@ def test_report_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["city_performance", "order_ledger", "meal_pairings", "customer_rfm",
-                                  "membership_comparison", "restaurant_shares", "session_summary", "busiest_hours"])
+                                  "membership_comparison", "restaurant_shares", "session_summary", "busiest_hours",
+                                  "raw_table_profile", "orphan_reference_report", "order_integrity_check",
+                                  "dedupe_raw_tables", "streaming_daily_revenue"])
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
-    df = getattr(jobs, name)(spark, odd)
+    df = _job(name)(spark, odd)
     got = [tuple(r) for r in df.collect()]
     want = duck_for(odd).sql(BY_QUERY[name]).fetchall()
     rows_equal(got, want)
