@@ -328,3 +328,27 @@ def rescue_monthly_savings(ledger: DataFrame, rescue_loss: str = "0.50") -> Data
 def registered_orders(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger rows of registered users with ``user_id`` (and the user's columns)."""
     return user_orders(users, sessions, ledger)
+
+
+def payment_mode_cancellations(ledger: DataFrame) -> DataFrame:
+    """Orders, cancellations, rescues, cancellation rate and loss per payment mode as stored (NULL is one group).
+
+    Shows which ways of paying carry the cancellation risk, for instance cash
+    on delivery against prepaid modes.  The few payment modes make this a
+    map-side aggregate with a handful of rows per partition in the shuffle.
+    """
+    status = F.col("order_status")
+    agg = ledger.groupBy("payment_mode").agg(
+        F.count("*").alias("orders"),
+        count_if(status.isin(CANCELLED, RESCUED)).alias("cancelled"),
+        count_if(status == RESCUED).alias("rescued"),
+        F.sum("loss_per_order").alias("loss"),
+    )
+    return agg.select(
+        "payment_mode",
+        F.col("orders").cast("bigint").alias("total_orders"),
+        F.col("cancelled").cast("bigint").alias("cancelled_orders"),
+        F.col("rescued").cast("bigint").alias("rescued_orders"),
+        pct("cancelled", "orders").alias("cancellation_rate"),
+        F.col("loss").cast("double").alias("total_loss"),
+    ).orderBy(F.col("payment_mode").asc_nulls_first())

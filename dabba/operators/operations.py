@@ -205,6 +205,33 @@ def _city_minutes(ledger: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
+def hourly_delivery_performance(ledger: DataFrame, late_minutes: int = 45) -> DataFrame:
+    """Per hour of day of ``order_time``: completed orders, mean delivery minutes and the share delivered late.
+
+    For rider staffing by hour.  Minutes are whole minutes from order to
+    delivery; an order is late when it took more than ``late_minutes``.
+    Completed orders without a delivery time, or delivered before they were
+    placed (a data error that the order integrity check reports), are left out.
+    """
+    minutes = whole_minutes("order_time", "delivery_time")
+    timed = ledger.where(
+        (F.col("order_status") == COMPLETED) & F.col("delivery_time").isNotNull()
+        & (F.col("delivery_time") >= F.col("order_time"))
+    ).select(F.hour("order_time").alias("hour"), minutes.alias("minutes"))
+    agg = timed.groupBy("hour").agg(
+        F.count("*").alias("orders"),
+        F.sum("minutes").alias("total_minutes"),
+        count_if(F.col("minutes") > late_minutes).alias("late"),
+    )
+    return agg.select(
+        F.col("hour").cast("int"),
+        F.col("orders").cast("bigint").alias("completed_orders"),
+        ratio("total_minutes", "orders").alias("average_delivery_minutes"),
+        F.col("late").cast("bigint").alias("late_orders"),
+        pct("late", "orders").alias("pct_late"),
+    ).orderBy("hour")
+
+
 def delivery_time_percentiles(ledger: DataFrame, restaurants: DataFrame,
                               quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Exact nearest-rank percentiles of delivery minutes of completed orders per restaurant city.

@@ -181,3 +181,51 @@ def restaurant_monthly_performance(ledger: DataFrame, commission: str = "0.25")
         F.sum("loss_per_order").cast("double").alias("total_loss"),
     )
     return agg.orderBy(F.col("restaurant_id").asc_nulls_first(), "year", "month")
+
+
+DEFAULT_RATING_BANDS: tuple[tuple[str, float | None, float | None], ...] = (
+    # Restaurant rating bands: name, lowest (inclusive), highest (exclusive); None = open.
+    ("Below 3.5", None, 3.5),
+    ("3.5 to 3.9", 3.5, 4.0),
+    ("4.0 to 4.4", 4.0, 4.5),
+    ("4.5 and above", 4.5, None),
+)
+
+
+def rating_band_performance(ledger: DataFrame, restaurants: DataFrame, commission: str = "0.25",
+                            bands=DEFAULT_RATING_BANDS, unrated: str = "Unrated") -> DataFrame:
+    """Restaurants with orders, completed orders, commission and cancellation rate per rating band.
+
+    Answers whether better-rated partners sell more and lose fewer orders.  Only
+    orders of known restaurants count; a restaurant without a rating falls in
+    ``unrated``.  Orders are aggregated per restaurant before the join, so the
+    busiest restaurant meets the restaurant table as one row.
+    """
+    status = F.col("order_status")
+    per_id = ledger.groupBy("restaurant_id").agg(
+        F.count("*").alias("orders"),
+        count_if(status == COMPLETED).alias("completed"),
+        count_if(status.isin(CANCELLED, RESCUED)).alias("lost"),
+        F.sum(F.when(status == COMPLETED, dec(commission) * F.col("total_price"))).alias("commission"),
+    )
+    rating = F.col("rating")
+    band = F.when(rating.isNull(), F.lit(unrated))
+    for name, lo, hi in bands:
+        test = F.lit(True)
+        if lo is not None:
+            test = test & (rating >= dec(lo))
+        if hi is not None:
+            test = test & (rating < dec(hi))
+        band = band.when(test, F.lit(name))
+    joined = per_id.join(restaurants.select("restaurant_id", band.alias("rating_band")), "restaurant_id", "inner")
+    agg = joined.groupBy("rating_band").agg(
+        F.count("*").alias("restaurants"), F.sum("orders").alias("orders"), F.sum("completed").alias("completed"),
+        F.sum("lost").alias("lost"), F.sum("commission").alias("commission"),
+    )
+    return agg.select(
+        "rating_band",
+        F.col("restaurants").cast("bigint"),
+        F.col("completed").cast("bigint").alias("completed_orders"),
+        F.coalesce("commission", dec(0)).cast("double").alias("commission"),
+        pct("lost", "orders").alias("cancellation_rate"),
+    ).orderBy("rating_band")

@@ -616,6 +616,39 @@ SELECT CAST(order_time AS DATE) AS order_date,
 FROM ledger GROUP BY 1
 """
 
+PAYMENT_MODE_CANCELLATIONS = LEDGER_CTE + f"""
+, g AS (SELECT payment_mode, count(DISTINCT order_id) AS n,
+          count(DISTINCT order_id) FILTER (WHERE order_status <> 'Completed') AS lost,
+          count(DISTINCT order_id) FILTER (WHERE order_status = 'Food Rescue Availed') AS rescued,
+          sum(loss_per_order) AS loss
+        FROM ledger GROUP BY payment_mode)
+SELECT payment_mode, CAST(n AS BIGINT) AS total_orders, CAST(lost AS BIGINT) AS cancelled_orders,
+  CAST(rescued AS BIGINT) AS rescued_orders, {pct('lost', 'n')} AS cancellation_rate,
+  CAST(loss AS DOUBLE) AS total_loss FROM g
+"""
+
+RATING_BAND_PERFORMANCE = LEDGER_CTE + f"""
+, b AS (SELECT restaurant_id, CASE WHEN rating IS NULL THEN 'Unrated' WHEN rating < 3.5 THEN 'Below 3.5'
+          WHEN rating < 4.0 THEN '3.5 to 3.9' WHEN rating < 4.5 THEN '4.0 to 4.4' ELSE '4.5 and above' END AS band
+        FROM restaurants),
+g AS (SELECT b.band, count(DISTINCT b.restaurant_id) AS rs, count(DISTINCT l.order_id) AS n,
+        count(DISTINCT l.order_id) FILTER (WHERE l.order_status = 'Completed') AS done,
+        count(DISTINCT l.order_id) FILTER (WHERE l.order_status <> 'Completed') AS lost,
+        sum(CASE WHEN l.order_status = 'Completed' THEN 0.25 * l.total_price END) AS comm
+      FROM ledger l JOIN b ON b.restaurant_id = l.restaurant_id GROUP BY b.band)
+SELECT band AS rating_band, CAST(rs AS BIGINT) AS restaurants, CAST(done AS BIGINT) AS completed_orders,
+  CAST(coalesce(comm, 0) AS DOUBLE) AS commission, {pct('lost', 'n')} AS cancellation_rate FROM g
+"""
+
+HOURLY_DELIVERY_PERFORMANCE = LEDGER_CTE + f"""
+, t AS (SELECT order_id, CAST(hour(order_time) AS INT) AS hour, date_sub('minute', order_time, delivery_time) AS m
+        FROM ledger WHERE order_status = 'Completed' AND delivery_time IS NOT NULL AND delivery_time >= order_time),
+g AS (SELECT hour, count(DISTINCT order_id) AS n, sum(m) AS total, count(*) FILTER (WHERE m > 45) AS late
+      FROM t GROUP BY hour)
+SELECT hour, CAST(n AS BIGINT) AS completed_orders, {ratio('total', 'n')} AS average_delivery_minutes,
+  CAST(late AS BIGINT) AS late_orders, {pct('late', 'n')} AS pct_late FROM g
+"""
+
 # Query name -> SQL, for every report whose result the SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "cancellation_rollup": CANCELLATION_ROLLUP,
@@ -673,4 +706,7 @@ BY_QUERY: dict[str, str] = {
     "order_integrity_check": ORDER_INTEGRITY_CHECK,
     "streaming_hourly_sessions": STREAMING_HOURLY_SESSIONS,
     "streaming_daily_revenue": STREAMING_DAILY_REVENUE,
+    "payment_mode_cancellations": PAYMENT_MODE_CANCELLATIONS,
+    "rating_band_performance": RATING_BAND_PERFORMANCE,
+    "hourly_delivery_performance": HOURLY_DELIVERY_PERFORMANCE,
 }

@@ -47,6 +47,10 @@ def rescue_impact(spark: SparkSession, folder: str) -> DataFrame:
     return growth.rescue_impact(_ledger(Marketplace(spark, folder)))
 
 
+def payment_mode_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.payment_mode_cancellations(_ledger(Marketplace(spark, folder)))
+
+
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return growth.monthly_trend(_ledger(Marketplace(spark, folder)))
 
@@ -134,6 +138,10 @@ def rider_monthly_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return operations.rider_monthly_deliveries(_ledger(Marketplace(spark, folder)))
 
 
+def hourly_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.hourly_delivery_performance(_ledger(Marketplace(spark, folder)))
+
+
 def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
     return operations.delivery_time_percentiles(_ledger(m), m.restaurants)
@@ -250,6 +258,11 @@ def cuisine_performance(spark: SparkSession, folder: str) -> DataFrame:
     return partners.cuisine_performance(_ledger(m), m.restaurants)
 
 
+def rating_band_performance(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return partners.rating_band_performance(_ledger(m), m.restaurants)
+
+
 def restaurant_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
     return partners.restaurant_monthly_performance(_ledger(Marketplace(spark, folder)))
 
