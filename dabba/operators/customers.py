@@ -89,6 +89,11 @@ def buyer_values(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> Da
 def customer_rfm(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value of every buyer, ranked by platform revenue (ties share a rank)."""
     buyers = buyer_values(users, sessions, ledger)
+    # The rank reads the buyers three times (cut points, ranked values, rows to
+    # rank); materialise them once in the shared checkpoint folder so the ledger
+    # and session joins run once.
+    work_root(buyers.sparkSession)
+    buyers = buyers.checkpoint()
     ranked = rank_values(buyers, "platform_clv", ascending=False, nulls_first=False, method="rank", out="ranking")
     return ranked.select(
         "ranking", "user_id", "name", "gold_member", "last_order_placed",

@@ -87,6 +87,7 @@ def net_orders(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
     """The order ledger: the eleven order columns plus status, revenue and loss.
 
     ``orders`` must hold one row per ``order_id`` (see ``Marketplace.orders``).
+    ``cancelled`` may hold repeated rows: it only sets per-order marks.
     Cancelled lines of unknown orders are ignored by the left join.
     """
     marks = rescue_marks(cancelled)

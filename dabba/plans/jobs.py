@@ -16,7 +16,9 @@ from dabba.sources.tables import Marketplace
 
 
 def _ledger(m: Marketplace) -> DataFrame:
-    return ledger.net_orders(m.orders, m.cancelled)
+    # Cancelled lines only set per-order marks (logical ORs), which repeated
+    # rows cannot change, so they are rolled up as stored.
+    return ledger.net_orders(m.orders, m.raw("order_items_cancelled"))
 
 
 # -- ledger -----------------------------------------------------------------

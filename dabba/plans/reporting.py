@@ -37,7 +37,7 @@ def store_ledger(spark: SparkSession, m: Marketplace, path: str) -> DataFrame:
     """
     if not storage.is_complete(spark, path):
         staging = f"{path}.staging-{uuid.uuid4().hex[:8]}"
-        table = ledger.net_orders(m.orders, m.cancelled).sortWithinPartitions("order_time")
+        table = ledger.net_orders(m.orders, m.raw("order_items_cancelled")).sortWithinPartitions("order_time")
         table.write.mode("errorifexists").parquet(staging)
         storage.publish(spark, staging, path)
     return spark.read.parquet(path)
