@@ -710,3 +710,102 @@ BY_QUERY: dict[str, str] = {
     "rating_band_performance": RATING_BAND_PERFORMANCE,
     "hourly_delivery_performance": HOURLY_DELIVERY_PERFORMANCE,
 }
+
+# Single steps of the reports (dabba.plans.steps).
+_COMPLETED_SIDES = """
+, sides AS (SELECT order_id, food_item_id AS side_food_item_id FROM (SELECT DISTINCT * FROM order_items)
+            WHERE is_primary_item = 'No')
+"""
+
+PROJECT_COLUMNS = LEDGER_CTE + """
+SELECT order_id, order_status, CAST(year(order_time) AS INT) AS order_year, CAST(month(order_time) AS INT) AS order_month,
+  total_price + delivery_fee_paid AS gross_order_value FROM ledger
+"""
+
+FILTER_COMPARE = LEDGER_CTE + """
+SELECT order_id, order_time, order_status FROM ledger WHERE order_time < TIMESTAMP '2024-11-01 00:00:00'
+"""
+
+FILTER_BOOLEAN = LEDGER_CTE + """
+SELECT order_id, order_time FROM ledger
+WHERE order_status = 'Completed' AND NOT (year(order_time) = 2025 AND month(order_time) = 7)
+"""
+
+FILTER_IN_LIST = """
+SELECT DISTINCT app_session_id, utm_source FROM app_sessions WHERE utm_source IN ('facebook', 'instagram', 'google')
+"""
+
+FILTER_BETWEEN = LEDGER_CTE + """
+SELECT order_id, sales_quantity FROM ledger WHERE order_status = 'Completed' AND sales_quantity BETWEEN 2 AND 4
+"""
+
+FILTER_NULL = """
+SELECT DISTINCT app_session_id, created_at, utm_source, device_type FROM app_sessions WHERE user_id IS NULL
+"""
+
+CASE_BUCKET = LEDGER_CTE + """
+SELECT order_id, sales_quantity,
+  CASE WHEN sales_quantity = 1 THEN 'Single Item' WHEN sales_quantity BETWEEN 2 AND 4 THEN 'Medium Size Cart'
+       WHEN sales_quantity >= 5 THEN 'Big Cart' ELSE 'Error' END AS order_cart_size
+FROM ledger WHERE order_status = 'Completed'
+"""
+
+SCALAR_SUBQUERY_FILTER = """
+SELECT restaurant_id, number_of_reviews FROM restaurants
+WHERE number_of_reviews > (SELECT avg(number_of_reviews) FROM restaurants)
+"""
+
+JOIN_PREAGGREGATED = LEDGER_CTE + """
+, u AS (SELECT order_id, sum(quantity) AS items_count FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id)
+SELECT l.order_id, l.order_status, CAST(u.items_count AS BIGINT) AS items_count
+FROM ledger l LEFT JOIN u ON l.order_id = u.order_id
+"""
+
+JOIN_EXISTENCE_FLAG = """
+WITH s AS (SELECT DISTINCT app_session_id, device_type FROM app_sessions),
+c AS (SELECT DISTINCT app_session_id FROM app_pageviews WHERE pageview_url = '/cart')
+SELECT s.app_session_id, s.device_type, c.app_session_id IS NOT NULL AS reached_cart
+FROM s LEFT JOIN c ON s.app_session_id = c.app_session_id
+"""
+
+JOIN_LEFT_ON_FILTER = LEDGER_CTE + _COMPLETED_SIDES + """
+SELECT l.order_id, l.primary_product_id, s.side_food_item_id
+FROM ledger l LEFT JOIN sides s ON l.order_id = s.order_id WHERE l.order_status = 'Completed'
+"""
+
+JOIN_INEQUALITY_RESIDUAL = LEDGER_CTE + _COMPLETED_SIDES + """
+SELECT l.order_id, l.primary_product_id, s.side_food_item_id
+FROM ledger l JOIN sides s ON l.order_id = s.order_id AND s.side_food_item_id <> l.primary_product_id
+WHERE l.order_status = 'Completed'
+"""
+
+AGG_COUNT = LEDGER_CTE + """
+SELECT CAST(year(order_time) AS INT) AS year, CAST(month(order_time) AS INT) AS month,
+  CAST(count(order_id) AS BIGINT) AS order_count
+FROM ledger WHERE order_status = 'Completed' GROUP BY 1, 2
+"""
+
+MATH_ARITHMETIC = """
+SELECT DISTINCT order_id, total_price + delivery_fee_paid AS gross_order_value, 0.25 * total_price AS commission,
+  0.25 * total_price + delivery_fee_paid AS commission_and_fee
+FROM food_orders
+"""
+
+STEPS: dict[str, str] = {
+    "table_scan": "SELECT * FROM food_orders",
+    "shared_view": ORDER_LEDGER,
+    "project_columns": PROJECT_COLUMNS,
+    "filter_compare": FILTER_COMPARE,
+    "filter_boolean": FILTER_BOOLEAN,
+    "filter_in_list": FILTER_IN_LIST,
+    "filter_between": FILTER_BETWEEN,
+    "filter_null": FILTER_NULL,
+    "case_bucket": CASE_BUCKET,
+    "scalar_subquery_filter": SCALAR_SUBQUERY_FILTER,
+    "join_preaggregated": JOIN_PREAGGREGATED,
+    "join_existence_flag": JOIN_EXISTENCE_FLAG,
+    "join_left_on_filter": JOIN_LEFT_ON_FILTER,
+    "join_inequality_residual": JOIN_INEQUALITY_RESIDUAL,
+    "agg_count": AGG_COUNT,
+    "math_arithmetic": MATH_ARITHMETIC,
+}
