@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dabba.sources.tables import ROW_IDS, TABLE_NAMES
+from dabba.sources.tables import ROW_IDS, TABLE_NAMES, distinct_rows
 
 # Reference checks: child table and column -> parent table and column.
 REFERENCES: tuple[tuple[str, str, str, str], ...] = (
@@ -79,13 +79,16 @@ def key_conflicts(distinct_rows: DataFrame, key: str) -> DataFrame:
 def reference_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per reference: child rows, NULL references, orphan rows and distinct orphan values.
 
-    Child rows are distinct whole rows.  The child is reduced to (value, rows)
-    before it meets the parent's distinct keys, so a value shared by a large
-    part of the table is one row in the join.
+    Child rows are distinct whole rows.  Rows equal in their row id are copies,
+    so they are made distinct on the row id alone: the shuffle carries the id
+    and the reference, not whole rows (long page URLs stay in the scan).  The
+    child is then reduced to (value, rows) before it meets the parent's distinct
+    keys, so a value shared by a large part of the table is one row in the join.
     """
     parts = []
     for child, col, parent, pcol in REFERENCES:
-        per_value = tables[child].distinct().groupBy(F.col(col).alias("_v")).agg(F.count("*").alias("_n"))
+        rows = distinct_rows(tables[child].select(ROW_IDS[child], col), child)
+        per_value = rows.groupBy(F.col(col).alias("_v")).agg(F.count("*").alias("_n"))
         keys = tables[parent].select(F.col(pcol).alias("_v")).where(F.col("_v").isNotNull()).distinct() \
             .withColumn("_known", F.lit(True))
         joined = per_value.join(keys, "_v", "left")
