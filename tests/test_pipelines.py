@@ -113,3 +113,44 @@ def test_streaming_ledger_resumes_from_its_checkpoint(spark, sf0001):
     cancelled.where(F.col("created_at") >= cut).write.mode("append").parquet(cancelled_path)
     resumed = streaming.streaming_order_ledger(spark, source, checkpoint=checkpoint, sink=sink)
     rows_equal(_rows(resumed), _rows(jobs.order_ledger(spark, sf0001)))
+
+
+def _split_table(spark, source: str, folder: str, name: str, ts: str, before: bool) -> None:
+    cut = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    part = read_table(spark, folder, name).where((F.col(ts) < cut) if before else (F.col(ts) >= cut))
+    part.write.mode("append").parquet(os.path.join(source, f"{name}.parquet"))
+
+
+def test_streaming_aggregates_resume_from_their_checkpoints(spark, sf0001):
+    source, work = _new_folder(), _new_folder()
+    tables = [("app_sessions", "created_at"), ("app_pageviews", "created_at"),
+              ("food_orders", "order_time"), ("order_items_cancelled", "created_at")]
+    runs = {
+        "hourly": streaming.streaming_hourly_sessions,
+        "funnel": streaming.streaming_funnel_state,
+        "daily": streaming.streaming_daily_revenue,
+    }
+
+    def run_all() -> dict[str, list[tuple]]:
+        return {key: _rows(job(spark, source, checkpoint=os.path.join(work, key, "checkpoint"),
+                               sink=os.path.join(work, key, "sink")))
+                for key, job in runs.items()}
+
+    for name, ts in tables:
+        _split_table(spark, source, sf0001, name, ts, before=True)
+    run_all()
+    for name, ts in tables:
+        _split_table(spark, source, sf0001, name, ts, before=False)
+    resumed = run_all()
+    sessions = read_table(spark, sf0001, "app_sessions").dropDuplicates(["app_session_id"])
+    hourly = sessions.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("w")).count()
+    rows_equal(resumed["hourly"], _rows(hourly))
+    rows_equal(resumed["funnel"], _rows(jobs.session_stage_flags(spark, sf0001)))
+    ledger = jobs.order_ledger(spark, sf0001)
+    daily = ledger.groupBy(F.to_date("order_time").alias("d")).agg(
+        F.count(F.when(F.col("order_status") == "Completed", 1)),
+        F.sum("gross_platform_revenue_per_order").cast("double"),
+        F.count(F.when(F.col("order_status") != "Completed", 1)),
+        F.sum("loss_per_order").cast("double"),
+    )
+    rows_equal(resumed["daily"], _rows(daily))
