@@ -9,6 +9,7 @@ a fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
+import math
 import pathlib
 import tempfile
 from functools import lru_cache
@@ -81,3 +82,26 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` over the given inputs and this code, so a rerun finds its earlier progress."""
     key = hashlib.sha1("\x00".join((code_version(), *inputs)).encode()).hexdigest()[:12]
     return f"{work_root(spark)}/dabba/{job}/{key}"
+
+
+def size_shuffle_partitions(spark: SparkSession, folder: str, bytes_per_partition: int = 1 << 30,
+                            most_per_core: int = 20) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the tables in ``folder`` and return it.
+
+    One partition per ``bytes_per_partition`` of stored (compressed) input: the
+    jobs project and pre-aggregate before every shuffle, so a shuffle carries
+    far less than its input and a partition of this size fits an executor's
+    memory.  At least two partitions per core keep every core busy, and at most
+    ``most_per_core`` per core bounds the map-output bookkeeping of a very large
+    input.  Adaptive execution then coalesces small partitions and splits
+    skewed ones at run time.
+    """
+    from dabba.sources import storage
+    from dabba.sources.tables import TABLE_NAMES, table_path
+
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    stored = sum(storage.total_bytes(spark, table_path(folder, name)) for name in TABLE_NAMES)
+    wanted = math.ceil(stored / bytes_per_partition)
+    partitions = min(max(wanted, 2 * cores), most_per_core * cores)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions

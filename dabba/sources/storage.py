@@ -42,3 +42,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())

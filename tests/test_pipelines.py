@@ -154,3 +154,21 @@ def test_streaming_aggregates_resume_from_their_checkpoints(spark, sf0001):
         F.sum("loss_per_order").cast("double"),
     )
     rows_equal(resumed["daily"], _rows(daily))
+
+
+def test_shuffle_partitions_follow_the_input_size(spark, sf0001):
+    from dabba.session import size_shuffle_partitions
+    from dabba.sources.storage import total_bytes
+    from dabba.sources.tables import TABLE_NAMES, table_path
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    stored = sum(total_bytes(spark, table_path(sf0001, name)) for name in TABLE_NAMES)
+    try:
+        assert size_shuffle_partitions(spark, sf0001) == 2 * cores
+        assert size_shuffle_partitions(spark, sf0001, bytes_per_partition=1) == 20 * cores
+        per = max(stored // (5 * cores), 1)
+        got = size_shuffle_partitions(spark, sf0001, bytes_per_partition=per)
+        assert got == -(-stored // per) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
