@@ -287,3 +287,66 @@ def session_summary(sessions: DataFrame, pageviews: DataFrame, ledger: DataFrame
         F.coalesce("reached_cart", F.lit(False)).alias("reached_cart"),
         (F.coalesce("completed_orders", F.lit(0)) > 0).alias("has_completed_order"),
     )
+
+
+# Funnel stages from the first page to the deepest, for the drop-off report.
+FUNNEL_DEPTH: tuple[tuple[str, str], ...] = (
+    ("viewed_cart", "cart"),
+    ("viewed_menu", "menu"),
+    ("viewed_restaurants", "restaurants"),
+    ("viewed_search", "search"),
+    ("viewed_home", "home"),
+)
+
+
+def funnel_dropoff(sessions: DataFrame, pageviews: DataFrame, ledger: DataFrame, other: str = "other pages") -> DataFrame:
+    """Sessions that left without a completed order, per device type and the deepest funnel stage they reached.
+
+    ``pct_of_device`` is the stage's share of the device's lost sessions, which
+    shows where each app surface loses its visitors.  Stage flags are exact page
+    matches (see :func:`session_stage_flags`); a session that saw none of the
+    stage pages falls in ``other``.  Flags and orders are rolled up per session
+    before the joins, so the busiest session is one row.
+    """
+    flags = session_stage_flags(pageviews)
+    completed = orders_per_session(ledger).where(F.col("completed_orders") > 0).select("app_session_id")
+    lost = (
+        sessions.select("app_session_id", "device_type")
+        .join(flags, "app_session_id", "inner")
+        .join(completed, "app_session_id", "left_anti")
+    )
+    deepest = None
+    for flag, name in FUNNEL_DEPTH:
+        test = F.col(flag) == 1
+        deepest = F.when(test, F.lit(name)) if deepest is None else deepest.when(test, F.lit(name))
+    per_stage = lost.groupBy("device_type", deepest.otherwise(F.lit(other)).alias("deepest_stage")).agg(
+        F.count("*").alias("sessions"))
+    device_total = F.sum("sessions").over(Window.partitionBy("device_type"))
+    return per_stage.select(
+        "device_type", "deepest_stage", F.col("sessions").cast("bigint"),
+        pct(F.col("sessions"), device_total).alias("pct_of_device"),
+    ).orderBy(F.col("device_type").asc_nulls_first(), "deepest_stage")
+
+
+def rider_city_load(ledger: DataFrame, agents: DataFrame) -> DataFrame:
+    """Riders, riders with a delivery, deliveries and deliveries per active rider per rider city.
+
+    A delivery is a completed order carried by a known rider.  Cities with many
+    idle riders or a high load per active rider show where to move or hire
+    riders.  Deliveries are counted per rider before the join to the riders.
+    """
+    per_rider = ledger.where(
+        (F.col("order_status") == COMPLETED) & F.col("delivery_agent_id").isNotNull()
+    ).groupBy("delivery_agent_id").agg(F.count("*").alias("_deliveries"))
+    joined = agents.select("delivery_agent_id", "city").join(per_rider, "delivery_agent_id", "left")
+    agg = joined.groupBy("city").agg(
+        F.count("*").alias("riders"),
+        F.count("_deliveries").alias("active_riders"),
+        F.coalesce(F.sum("_deliveries"), F.lit(0)).alias("deliveries"),
+    )
+    return agg.select(
+        "city", F.col("riders").cast("bigint"), F.col("active_riders").cast("bigint"),
+        F.col("deliveries").cast("bigint"),
+        ratio("deliveries", "active_riders").alias("deliveries_per_active_rider"),
+        pct(F.col("riders") - F.col("active_riders"), F.col("riders")).alias("idle_rider_pct"),
+    ).orderBy(F.col("city").asc_nulls_first())

@@ -649,6 +649,32 @@ SELECT hour, CAST(n AS BIGINT) AS completed_orders, {ratio('total', 'n')} AS ave
   CAST(late AS BIGINT) AS late_orders, {pct('late', 'n')} AS pct_late FROM g
 """
 
+FUNNEL_DROPOFF = LEDGER_CTE + f"""
+, f AS (SELECT app_session_id,
+          coalesce(bool_or(pageview_url = '/home-page'), false) AS home, coalesce(bool_or(pageview_url = '/search'), false) AS search,
+          coalesce(bool_or(pageview_url = '/restaurants'), false) AS rest, coalesce(bool_or(pageview_url = '/menu'), false) AS menu,
+          coalesce(bool_or(pageview_url = '/cart'), false) AS cart
+        FROM app_pageviews GROUP BY app_session_id),
+x AS (SELECT s.device_type,
+        CASE WHEN cart THEN 'cart' WHEN menu THEN 'menu' WHEN rest THEN 'restaurants' WHEN search THEN 'search'
+             WHEN home THEN 'home' ELSE 'other pages' END AS deepest_stage
+      FROM s JOIN f ON s.app_session_id = f.app_session_id
+      WHERE s.app_session_id NOT IN (SELECT app_session_id FROM ledger WHERE order_status = 'Completed')),
+g AS (SELECT device_type, deepest_stage, count(*) AS n FROM x GROUP BY 1, 2),
+t AS (SELECT device_type, deepest_stage, n, sum(n) OVER (PARTITION BY device_type) AS total FROM g)
+SELECT device_type, deepest_stage, CAST(n AS BIGINT) AS sessions, {pct('n', 'total')} AS pct_of_device FROM t
+"""
+
+RIDER_CITY_LOAD = LEDGER_CTE + f"""
+, d AS (SELECT delivery_agent_id, count(DISTINCT order_id) AS n FROM ledger
+        WHERE order_status = 'Completed' AND delivery_agent_id IS NOT NULL GROUP BY 1),
+g AS (SELECT a.city, count(*) AS riders, count(d.n) AS active, coalesce(sum(d.n), 0) AS deliveries
+      FROM delivery_agents a LEFT JOIN d ON a.delivery_agent_id = d.delivery_agent_id GROUP BY a.city)
+SELECT city, CAST(riders AS BIGINT) AS riders, CAST(active AS BIGINT) AS active_riders,
+  CAST(deliveries AS BIGINT) AS deliveries, {ratio('deliveries', 'active')} AS deliveries_per_active_rider,
+  {pct('riders - active', 'riders')} AS idle_rider_pct FROM g
+"""
+
 # Query name -> SQL, for every report whose result the SQL states exactly.
 BY_QUERY: dict[str, str] = {
     "cancellation_rollup": CANCELLATION_ROLLUP,
@@ -709,6 +735,8 @@ BY_QUERY: dict[str, str] = {
     "payment_mode_cancellations": PAYMENT_MODE_CANCELLATIONS,
     "rating_band_performance": RATING_BAND_PERFORMANCE,
     "hourly_delivery_performance": HOURLY_DELIVERY_PERFORMANCE,
+    "funnel_dropoff": FUNNEL_DROPOFF,
+    "rider_city_load": RIDER_CITY_LOAD,
 }
 
 # Single steps of the reports (dabba.plans.steps).

@@ -140,6 +140,16 @@ def rider_monthly_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return operations.rider_monthly_deliveries(_ledger(Marketplace(spark, folder)))
 
 
+def funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return operations.funnel_dropoff(m.sessions, m.raw("app_pageviews"), _ledger(m))
+
+
+def rider_city_load(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return operations.rider_city_load(_ledger(m), m.agents)
+
+
 def hourly_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     return operations.hourly_delivery_performance(_ledger(Marketplace(spark, folder)))
 

@@ -33,7 +33,8 @@ def test_report_matches_sql(spark, sf001, name):
                                   "membership_comparison", "restaurant_shares", "session_summary", "busiest_hours",
                                   "raw_table_profile", "orphan_reference_report", "order_integrity_check",
                                   "dedupe_raw_tables", "streaming_daily_revenue", "payment_mode_cancellations",
-                                  "rating_band_performance", "hourly_delivery_performance"])
+                                  "rating_band_performance", "hourly_delivery_performance", "funnel_dropoff",
+                                  "rider_city_load"])
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     df = _job(name)(spark, odd)
     got = [tuple(r) for r in df.collect()]
