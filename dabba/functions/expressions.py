@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Exact operands for rates: wide enough for any count or money sum we divide,
@@ -68,6 +68,15 @@ def sum_if(test: Column, value: Column | str) -> Column:
     return F.sum(F.when(test, _col(value)))
 
 
+def one_row(df: DataFrame) -> Column:
+    """The only row of the global aggregate ``df`` as a struct value, read with ``one_row(df)["name"]``.
+
+    It is a scalar subquery: Spark computes it once and uses the value in every
+    row, so attaching totals to rows needs no join.
+    """
+    return df.select(F.struct(*df.columns)).scalar()
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of ``ts``."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -59,7 +59,7 @@ def approx_top_dishes(ledger: DataFrame, order_items: DataFrame, menu: DataFrame
     names = menu.where(F.col("fooditem_name").isNotNull()).select("food_item_id", "fooditem_name")
     lines = order_items.join(completed, "order_id", "left_semi").join(names, "food_item_id", "inner")
     per_name = lines.groupBy("fooditem_name").agg(F.sum("quantity").alias("units"))
-    total = per_name.agg(F.sum("units").alias("_total"))
-    return per_name.crossJoin(F.broadcast(total)).where(F.col("units") >= F.lit(share) * F.col("_total")).select(
+    total = per_name.select(F.sum("units")).scalar()
+    return per_name.where(F.col("units") >= F.lit(share) * total).select(
         "fooditem_name", F.col("units").cast("bigint").alias("approx_units")
     ).orderBy(F.col("approx_units").desc(), "fooditem_name")

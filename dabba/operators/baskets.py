@@ -32,12 +32,12 @@ def _model(b: DataFrame, min_support: float, min_confidence: float):
 
 def frequent_itemsets(b: DataFrame, min_support: float = 0.005) -> DataFrame:
     """Every name set in at least ``min_support`` of the baskets: ``items`` (sorted), ``freq``, ``support``."""
-    n = b.agg(F.count("*").alias("_baskets"))
+    n = b.select(F.count("*")).scalar()
     sets = _model(b, min_support, 1.0).freqItemsets
-    return sets.crossJoin(F.broadcast(n)).select(
+    return sets.select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("bigint"),
-        (F.col("freq") / F.col("_baskets")).alias("support"),
+        (F.col("freq") / n).alias("support"),
     ).orderBy(F.col("freq").desc(), F.col("items"))
 
 

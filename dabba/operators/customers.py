@@ -111,25 +111,25 @@ def customer_rfm_scores(users: DataFrame, sessions: DataFrame, ledger: DataFrame
     sharing the lowest rank, and the score is ``1 + floor(scores * (r - 1) / n)``.
     """
     buyers = buyer_values(users, sessions, ledger)
-    as_of = buyers.agg(F.date_add(F.max("last_order_placed"), 1).alias("_as_of"))
-    b = buyers.crossJoin(F.broadcast(as_of)).select(
-        "user_id", F.datediff("_as_of", "last_order_placed").cast("int").alias("recency_days"),
+    # Materialise the buyers once in the shared checkpoint folder: the as-of day,
+    # the buyer count and three ranks all read them, and it cuts the lineage of
+    # the ledger joins.
+    work_root(buyers.sparkSession)
+    buyers = buyers.checkpoint()
+    as_of = buyers.select(F.date_add(F.max("last_order_placed"), 1)).scalar()
+    n = buyers.select(F.count("*")).scalar()
+    b = buyers.select(
+        "user_id", F.datediff(as_of, "last_order_placed").cast("int").alias("recency_days"),
         "frequency", "platform_clv",
     )
-    # Materialise the buyers once in the shared checkpoint folder: three ranks and
-    # the buyer count all read them, and it cuts the lineage of the ledger joins.
-    work_root(b.sparkSession)
-    b = b.checkpoint()
-    n = b.agg(F.count("*").alias("_n"))
     # Recency is bounded by the days in the data and frequency by sqrt(2 * orders),
     # so their distinct values are ranked in one task; value needs the range pass.
     b = rank_values(b, "recency_days", ascending=False, nulls_first=True, out="_r_rank", ranges=1)
     b = rank_values(b, "frequency", ascending=True, nulls_first=True, out="_f_rank", ranges=1)
     b = rank_values(b, "platform_clv", ascending=True, nulls_first=True, out="_m_rank")
-    b = b.crossJoin(F.broadcast(n))
 
     def score(rank: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(scores) * (F.col(rank) - 1) / F.col("_n"))).cast("int")
+        return (F.lit(1) + F.floor(F.lit(scores) * (F.col(rank) - 1) / n)).cast("int")
 
     out = b.select(
         "user_id", "recency_days", F.col("frequency").cast("bigint"), F.col("platform_clv").cast("double"),

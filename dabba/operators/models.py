@@ -18,7 +18,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dabba.functions.expressions import whole_minutes
@@ -50,9 +50,16 @@ def _split(df: DataFrame, ts: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col(ts) < cut), df.where(F.col(ts) >= cut)
 
 
-def _log_loss(scored: DataFrame, label: str, prob: str) -> DataFrame:
-    p = F.least(F.greatest(F.col(prob), F.lit(1e-15)), F.lit(1 - 1e-15))
-    return scored.agg(F.avg(-(F.col(label) * F.log(p) + (1 - F.col(label)) * F.log(1 - p))).alias("log_loss"))
+def _log_loss(label: str, prob: Column) -> Column:
+    """Mean log loss of probabilities ``prob`` against 0/1 ``label`` (an aggregate expression)."""
+    p = F.least(F.greatest(prob, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return F.avg(-(F.col(label) * F.log(p) + (1 - F.col(label)) * F.log(1 - p)))
+
+
+def _log_losses(scored: DataFrame, label: str, prob: str, base_rate: Column) -> DataFrame:
+    """One row: the model's log loss and that of always predicting the training base rate."""
+    return scored.agg(_log_loss(label, F.col(prob)).alias("log_loss"),
+                      _log_loss(label, base_rate).alias("baseline_log_loss"))
 
 
 def order_features(ledger: DataFrame, sessions: DataFrame, users: DataFrame, restaurants: DataFrame,
@@ -109,11 +116,8 @@ def cancellation_risk(features: DataFrame, cutoff: str = CUTOFF, model_path: str
     scored = model.transform(test).select(
         "order_id", "label", vector_to_array("probability")[1].alias("cancel_probability")
     )
-    base_rate = train.agg(F.avg("label").alias("_r"))
-    metrics_row = _log_loss(scored, "label", "cancel_probability").crossJoin(
-        _log_loss(scored.crossJoin(F.broadcast(base_rate)).withColumn("_p", F.col("_r")), "label", "_p")
-        .withColumnRenamed("log_loss", "baseline_log_loss")
-    ).first()
+    base_rate = train.select(F.avg("label")).scalar()
+    metrics_row = _log_losses(scored, "label", "cancel_probability", base_rate).first()
     metrics = {"log_loss": metrics_row["log_loss"], "baseline_log_loss": metrics_row["baseline_log_loss"]}
     return ModelRun(scored.select("order_id", "cancel_probability"), metrics)
 
@@ -158,11 +162,8 @@ def session_conversion(features: DataFrame, cutoff: str = CUTOFF, model_path: st
     scored = model.transform(test).select(
         "app_session_id", "label", vector_to_array("probability")[1].alias("conversion_probability")
     )
-    base_rate = train.agg(F.avg("label").alias("_r"))
-    row = _log_loss(scored, "label", "conversion_probability").crossJoin(
-        _log_loss(scored.crossJoin(F.broadcast(base_rate)).withColumn("_p", F.col("_r")), "label", "_p")
-        .withColumnRenamed("log_loss", "baseline_log_loss")
-    ).first()
+    base_rate = train.select(F.avg("label")).scalar()
+    row = _log_losses(scored, "label", "conversion_probability", base_rate).first()
     return ModelRun(scored.select("app_session_id", "conversion_probability"),
                     {"log_loss": row["log_loss"], "baseline_log_loss": row["baseline_log_loss"]})
 
@@ -210,24 +211,25 @@ def delivery_time(features: DataFrame, cutoff: str = CUTOFF, model_path: str | N
     fit_part, valid_part = train.where(F.col("order_time") < valid_from), train.where(F.col("order_time") >= valid_from)
     model = Pipeline(stages=idx + [assembler, gbt]).fit(fit_part)
 
-    def median_of(df: DataFrame) -> DataFrame:
-        return df.agg(F.percentile_approx("minutes", 0.5, 10000).cast("double").alias("_median"))
+    def median_of(df: DataFrame) -> Column:
+        return df.select(F.percentile_approx("minutes", 0.5, 10000).cast("double")).scalar()
 
     def predict(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("_tree", F.greatest(F.expm1("prediction"), F.lit(0.0)))
 
-    check = predict(valid_part).crossJoin(F.broadcast(median_of(fit_part))).agg(
+    fit_median = median_of(fit_part)
+    check = predict(valid_part).agg(
         F.avg(F.abs(F.col("_tree") - F.col("minutes"))).alias("tree"),
-        F.avg(F.abs(F.col("_median") - F.col("minutes"))).alias("median"),
+        F.avg(F.abs(fit_median - F.col("minutes"))).alias("median"),
     ).first()
     use_trees = check["tree"] is not None and check["median"] is not None and check["tree"] < check["median"]
     if model_path:
         model.write().overwrite().save(f"{model_path}/trees")
     median = median_of(train)
-    scored = predict(test).crossJoin(F.broadcast(median)).select(
+    scored = predict(test).select(
         "order_id", "minutes",
-        (F.col("_tree") if use_trees else F.col("_median")).alias("predicted_minutes"),
-        F.col("_median"),
+        (F.col("_tree") if use_trees else median).alias("predicted_minutes"),
+        median.alias("_median"),
     )
     row = scored.agg(
         F.avg(F.abs(F.col("predicted_minutes") - F.col("minutes"))).alias("mae"),
@@ -280,10 +282,8 @@ def monthly_order_forecast(ledger: DataFrame, horizon: int = 3, exclude: tuple[s
     ts = F.col("order_time")
     done = ledger.where((F.col("order_status") == COMPLETED) & ts.isNotNull())
     monthly = done.groupBy(F.trunc(F.to_date(ts), "month").alias("month_start")).agg(F.count("*").alias("orders"))
-    first = monthly.agg(F.min("month_start").alias("_first"))
-    indexed = monthly.crossJoin(F.broadcast(first)).withColumn(
-        "t", F.months_between("month_start", "_first").cast("double")
-    )
+    first = monthly.select(F.min("month_start")).scalar()
+    indexed = monthly.withColumn("t", F.months_between("month_start", first).cast("double"))
     keep = _exclude_months(F.col("month_start").cast("timestamp_ntz"), exclude)
     train = indexed.where(keep)
     vec = VectorAssembler(inputCols=["t"], outputCol="features")

@@ -170,10 +170,8 @@ def rider_underutilisation(agents: DataFrame, ledger: DataFrame, fraction: float
     share is usually well under it.
     """
     ranks = rider_delivery_ranks(agents, ledger)
-    top = ranks.agg(F.max("count_rank").alias("_max_rank"))
-    with_top = ranks.crossJoin(F.broadcast(top))
-    threshold = F.lit(fraction) * F.col("_max_rank")
-    agg = with_top.agg(
+    threshold = F.lit(fraction) * ranks.select(F.max("count_rank")).scalar()
+    agg = ranks.agg(
         count_if(F.col("count_rank") <= threshold).alias("below"),
         F.count("*").alias("ranked"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dabba.functions.expressions import count_if, dec, pct
+from dabba.functions.expressions import count_if, dec, one_row, pct
 from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED
 
 SHARE_COLUMNS = ["city_commission_share_pct", "national_commission_share_pct",
@@ -41,7 +41,9 @@ def restaurant_shares(ledger: DataFrame, restaurants: DataFrame, commission: str
         F.sum("commission").alias("_city_commission"), F.sum("orders").alias("_city_orders")
     )
     nation = groups.agg(F.sum("commission").alias("_nation_commission"), F.sum("orders").alias("_nation_orders"))
-    joined = groups.join(city_totals, "city", "left").crossJoin(F.broadcast(nation))
+    totals = one_row(nation)
+    joined = groups.join(city_totals, "city", "left").withColumns(
+        {"_nation_commission": totals["_nation_commission"], "_nation_orders": totals["_nation_orders"]})
     return joined.select(
         "city", "restaurant_id",
         pct("commission", "_city_commission").alias("city_commission_share_pct"),
@@ -76,8 +78,8 @@ def top_rated_restaurants(restaurants: DataFrame, n: int = 10) -> DataFrame:
     Only the review count is filtered.  Ordered by rating (NULL last), then
     reviews, both descending, then id; a top-k sort, not a global window.
     """
-    mean = restaurants.agg(F.avg("number_of_reviews").alias("_mean"))
-    popular = restaurants.crossJoin(F.broadcast(mean)).where(F.col("number_of_reviews") > F.col("_mean"))
+    mean = restaurants.select(F.avg("number_of_reviews")).scalar()
+    popular = restaurants.where(F.col("number_of_reviews") > mean)
     order = [F.col("rating").desc_nulls_last(), F.col("number_of_reviews").desc(), F.col("restaurant_id").asc()]
     top = popular.orderBy(*order).limit(n)
     return top.select(

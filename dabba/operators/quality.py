@@ -54,10 +54,11 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     )
     order = {c: i for i, c in enumerate(cols)}
     position = F.element_at(F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(order[c]))]), F.col("column_name"))
-    return per_column.crossJoin(F.broadcast(repeats)).select(
+    return per_column.select(
         F.lit(name).alias("table_name"), "column_name",
         F.col("row_count").cast("bigint"), F.col("null_count").cast("bigint"),
-        F.col("distinct_count").cast("bigint"), F.col("repeated_rows").cast("bigint"),
+        F.col("distinct_count").cast("bigint"),
+        repeats.select("repeated_rows").scalar().cast("bigint").alias("repeated_rows"),
         position.alias("_pos"),
     )
 

@@ -66,15 +66,15 @@ def dedupe_raw_tables(spark: SparkSession, folder: str, out: str | None = None)
         key = ROW_IDS[name]
         conflicts = quality.key_conflicts(clean, key)
         clean.join(conflicts, key, "left_semi").write.mode("errorifexists").parquet(f"{out}/quarantine/{name}.parquet")
-        rows_in = raw.agg(F.count("*").alias("rows_in"))
-        rows_out = clean.agg(F.count("*").alias("rows_out"))
-        n_conflicts = conflicts.agg(F.count("*").alias("key_conflicts"))
+        rows_in = raw.select(F.count("*")).scalar()
+        rows_out = clean.select(F.count("*")).scalar()
+        n_conflicts = conflicts.select(F.count("*")).scalar()
         parts.append(
-            rows_in.crossJoin(rows_out).crossJoin(n_conflicts).select(
+            spark.range(1).select(
                 F.lit(name).alias("table_name"),
-                F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"),
-                (F.col("rows_in") - F.col("rows_out")).cast("bigint").alias("rows_dropped"),
-                F.col("key_conflicts").cast("bigint"),
+                rows_in.cast("bigint").alias("rows_in"), rows_out.cast("bigint").alias("rows_out"),
+                (rows_in - rows_out).cast("bigint").alias("rows_dropped"),
+                n_conflicts.cast("bigint").alias("key_conflicts"),
             )
         )
     summary = reduce(DataFrame.unionByName, parts)

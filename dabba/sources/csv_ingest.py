@@ -113,11 +113,11 @@ def ingest_csv_tables(spark: SparkSession, csv_folder: str, out: str) -> DataFra
         table_out, quarantine_out = f"{out}/tables/{name}.parquet", f"{out}/quarantine/{name}"
         loaded.write.mode("errorifexists").parquet(table_out)
         rejected.write.mode("errorifexists").parquet(quarantine_out)
-        n_loaded = spark.read.parquet(table_out).agg(F.count("*").alias("rows_loaded"))
-        n_rejected = spark.read.parquet(quarantine_out).agg(F.count("*").alias("rows_rejected"))
-        parts.append(n_loaded.crossJoin(n_rejected).select(
+        n_loaded = spark.read.parquet(table_out).select(F.count("*")).scalar()
+        n_rejected = spark.read.parquet(quarantine_out).select(F.count("*")).scalar()
+        parts.append(spark.range(1).select(
             F.lit(name).alias("table_name"),
-            (F.col("rows_loaded") + F.col("rows_rejected")).cast("bigint").alias("rows_read"),
-            F.col("rows_loaded").cast("bigint"), F.col("rows_rejected").cast("bigint"),
+            (n_loaded + n_rejected).cast("bigint").alias("rows_read"),
+            n_loaded.cast("bigint").alias("rows_loaded"), n_rejected.cast("bigint").alias("rows_rejected"),
         ))
     return reduce(DataFrame.unionByName, parts)
