@@ -264,6 +264,9 @@ def session_summary(sessions: DataFrame, pageviews: DataFrame, ledger: DataFrame
 
     Pageviews are rolled up per session before the join (a session with a huge
     number of views is aggregated map-side), and the session's orders likewise.
+    Spark plans the distinct page count as a shuffle on (session, page) followed
+    by a map-side merge per session, so even the distinct pages of the busiest
+    session are spread over all tasks.
     """
     url = F.col("pageview_url")
     views = pageviews.groupBy("app_session_id").agg(
