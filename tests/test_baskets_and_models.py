@@ -37,6 +37,14 @@ def test_frequent_itemsets_equal_brute_force(spark, sf001):
         assert abs(r.confidence - want[xy] / want[x]) < 1e-12
         assert r.confidence >= 0.2
         assert abs(r.lift - r.confidence / (want[(r.consequent,)] / n)) < 1e-9
+    # Every rule the frequent sets allow is reported: X -> y for each frequent set X + y with enough confidence.
+    expected = set()
+    for items, freq in want.items():
+        for y in items if len(items) > 1 else ():
+            x = tuple(i for i in items if i != y)
+            if freq / want[x] >= 0.2:
+                expected.add((x, y))
+    assert {(tuple(r.antecedent), r.consequent) for r in rules} == expected
 
 
 def test_baskets_hold_distinct_names_of_completed_orders(spark):
