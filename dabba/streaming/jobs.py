@@ -13,6 +13,8 @@ with the same query.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -22,9 +24,11 @@ from dabba.operators.sessions import DEFAULT_STAGES
 from dabba.session import work_dir
 from dabba.sources import storage
 from dabba.sources.tables import SCHEMAS, table_path
-from dabba.streaming.upsert_log import UpsertLog
+from dabba.streaming.upsert_log import UpsertLog, is_batch_folder
 
 _ORDER_FIELDS = [c for c in ORDER_COLUMNS if c != "order_id"]
+# Folder name Spark gives the partition of a NULL value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 LEDGER_SCHEMA = ("order_id bigint, app_session_id bigint, order_time timestamp_ntz, delivery_time timestamp_ntz, "
                  "sales_quantity int, payment_mode string, restaurant_id bigint, primary_product_id bigint, "
@@ -174,20 +178,27 @@ def streaming_daily_revenue(spark: SparkSession, folder: str, checkpoint: str |
 
     Each micro-batch upserts the orders it changed into a ledger log, then
     recomputes the totals of only the days those orders belong to (an order's
-    day never changes) from the current ledger rows of those days.
+    day never changes) from the current ledger rows of those days.  The log is
+    partitioned by day, the touched days are read off the partition folders the
+    batch just wrote, and only those days' partitions of the history are read,
+    so a batch costs its days' orders, not everything received so far.
     """
     default_ck, default_sink = _folders(spark, "daily_revenue", folder)
     base = sink or default_sink
-    orders_log = UpsertLog(f"{base}/ledger", ["order_id"])
+    orders_log = UpsertLog(f"{base}/ledger", ["order_id"], partition_by=["order_date"])
     days_log = UpsertLog(f"{base}/days", ["order_date"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = ledger_rows(batch)
-        orders_log.write_batch(rows, batch_id)
-        days = rows.select("order_date").distinct()
-        hist = orders_log.history(spark)
-        touched = orders_log.current(spark, LEDGER_SCHEMA + ", order_date date",
-                                     hist.join(F.broadcast(days), "order_date", "left_semi"))
+        written = orders_log.write_batch(ledger_rows(batch), batch_id)
+        parts = [n.split("=", 1)[1] for n in storage.child_names(spark, written) if n.startswith("order_date=")]
+        if not parts:
+            return
+        days = [dt.date.fromisoformat(p) for p in parts if p != _NULL_PARTITION]
+        touched_days = F.col("order_date").isin(days)
+        if _NULL_PARTITION in parts:
+            touched_days = touched_days | F.col("order_date").isNull()
+        hist = orders_log.history(spark).where(touched_days)
+        touched = orders_log.current(spark, LEDGER_SCHEMA + ", order_date date", hist)
         days_log.write_batch(daily_totals(touched), batch_id)
 
     stream = order_state_stream(stream_table(spark, folder, "food_orders", files_per_trigger),
@@ -200,4 +211,4 @@ def streaming_daily_revenue(spark: SparkSession, folder: str, checkpoint: str |
 
 def committed_batches(spark: SparkSession, sink: str) -> int:
     """Number of committed micro-batch folders in a sink (for monitoring)."""
-    return len([n for n in storage.child_names(spark, sink) if n[:12].isdigit()])
+    return len([n for n in storage.child_names(spark, sink) if is_batch_folder(n)])
