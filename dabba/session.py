@@ -52,17 +52,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables: ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new temporary folder, which
-    is then set as its checkpoint folder.  On a cluster the setting is required.
+    That setting is fixed once a session runs.  A local-mode session without it
+    gets a new temporary folder, remembered under ``dabba.work.dir`` and used
+    for checkpoints too.  On a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("dabba.work.dir", None)
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="dabba-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    spark.conf.set("dabba.work.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -5,13 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import tempfile
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-from dabba.session import local_session
+from dabba.session import local_session, work_root
 from dabba.sources.tables import TABLE_NAMES, table_path
 
 
@@ -22,10 +21,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="dabba-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="dabba-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    work_root(session)
     yield session
 
 
