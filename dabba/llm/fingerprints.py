@@ -127,10 +127,11 @@ def edited_likeness(docs: DataFrame, ranges: int, *, id_col: str = "doc_id", tex
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
     pairs = near.withColumn("other", edited)
-    prints = stored(fingerprint_pairs(pairs), "fingerprints")
-    facts = stored(pairs.select("id", "next_id", "n_chars", F.sha2("other", 256).alias("edited_sha256")), "edits")
+    facts = pairs.select("id", "next_id", "n_chars", F.sha2("other", 256).alias("edited_sha256"))
+    # In one job, both sides read the same shuffled texts.
+    prints = stored(facts.join(fingerprint_pairs(pairs), "id"), "fingerprints")
     after = prints.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    out = facts.join(prints, "id").join(after, "next_id")
+    out = prints.join(after, "next_id")
     return out.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", "fingerprint", F.col("other_fingerprint").alias("edited_fingerprint"),
         likeness("fingerprint", "other_fingerprint").alias("near_edited"),
