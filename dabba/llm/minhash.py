@@ -9,10 +9,11 @@ ranks of one shingle under all shifts lie next to each other in memory.
 The signature is cut into bands.  Documents that share a band are candidates:
 
 1. documents with equal sets collapse into one representative;
-2. within a shared band every representative is compared with the smallest
-   one, and the links that hold are joined into components;
-3. representatives that share a band but not a component are compared with
-   each other.
+2. within a shared band representatives are compared with the smallest one,
+   first in one band each and then wherever that left two components, and the
+   links that hold are joined into components;
+3. where a band still holds more than one component, its representatives are
+   compared with each other, a block of sets at a time.
 
 Every pair that shares a band ends up compared or already connected, so large
 groups of copies cost a row per member and band and not a row per pair.  Links
@@ -28,11 +29,13 @@ are ignored.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,7 @@ BANDS = 64
 ROWS = 8
 CIRCLE = 1 << 20
 CACHED_WORDS = 400_000
+BLOCK = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,6 +148,73 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, threshold: float)
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def common_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every set of ``one`` with every set of ``two`` (sorted arrays)."""
+    shared = np.intersect1d(np.concatenate(one), np.concatenate(two))
+    total = np.zeros((len(one), len(two)), np.int64)
+    for at in range(0, len(shared), 4096):
+        part = shared[at:at + 4096]
+        held = []
+        for sets in (one, two):
+            rows = np.zeros((len(sets), len(part)), np.float32)
+            for row, items in zip(rows, sets):
+                items = items[np.searchsorted(items, part[0]):np.searchsorted(items, part[-1], "right")]
+                place = np.searchsorted(part, items)
+                row[place[part[place] == items]] = 1
+            held.append(rows)
+        total += (held[0] @ held[1].T).astype(np.int64)
+    return total
+
+
+def _links_in_blocks(mixed: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """A spanning forest (a, b) of all links among representatives that share a band of ``mixed``.
+
+    Representatives connected by shared bands form a group.  Groups are dealt
+    into blocks of about ``BLOCK`` sets, and each pair of a group's blocks is
+    compared at once, so the pairs themselves never become rows.
+    """
+    least = Fraction(str(threshold))
+    kind = mixed.schema["rep"].dataType.simpleString()
+    bands = mixed.where(F.col("rep") != F.col("hub")).select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
+    groups = connected_components(bands).withColumnRenamed("component", "family")
+    members = mixed.select(F.col("rep").alias("id")).distinct().join(groups, "id", "left").withColumn("family", F.coalesce("family", "id"))
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
+    dealt = members.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "_blocks")).join(texts, "id")
+
+    def gather(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        held = pickle.dumps((rows["id"].tolist(), [shingle_set(t, words) for t in rows["text"]]))
+        return pd.DataFrame({"family": [key[0]], "block": [key[1]], "sets": [held]})
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for one, two in zip(frame["sets_a"], frame["sets_b"]):
+                (ids, first), (others, second) = pickle.loads(one), pickle.loads(two)
+                common = common_counts(first, second)
+                union = np.add.outer([len(s) for s in first], [len(s) for s in second]) - common
+                parent = {i: i for i in ids + others}
+                links = []
+                for i, j in np.argwhere(common * least.denominator >= union * least.numerator):
+                    a, b = (_root(parent, x) for x in (ids[i], others[j]))
+                    if a != b:
+                        parent[max(a, b)] = min(a, b)
+                        links.append((ids[i], others[j]))
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+    blocks = stored(dealt.select("family", "block", "id", "text").groupBy("family", "block").applyInPandas(
+        gather, f"family {kind}, block long, sets binary"), "set-blocks")
+    one, two = (blocks.select("family", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "sets")]) for side in "ab")
+    keys = one.select("family", "block_a").join(two.select("family", "block_b"), "family").where(F.col("block_a") <= F.col("block_b"))
+    pairs = keys.join(one, ["family", "block_a"]).join(two, ["family", "block_b"]).select("sets_a", "sets_b")
+    return stored(pairs.mapInPandas(compare, f"a {kind}, b {kind}"), "links")
+
+
+def _root(parent: dict, i):
+    while parent[i] != i:
+        parent[i] = parent[parent[i]]
+        i = parent[i]
+    return i
+
+
 def _alike_sizes(a: str, b: str, threshold: float):
     """Sets whose sizes differ by more than the threshold cannot be similar enough (with room for rounding)."""
     return F.least(a, b) >= F.greatest(a, b) * F.lit(threshold - 1e-9)
@@ -163,21 +234,31 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, threshold: float = 0.8,
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
-    sizes = shared.groupBy("rep").agg(F.first("n").alias("n"))
-    spokes = shared.where(F.col("rep") != F.col("hub")).select(F.col("rep").alias("a"), F.col("hub").alias("b"), "n").distinct()
-    spokes = spokes.join(sizes.select(F.col("rep").alias("b"), F.col("n").alias("n_b")), "b")
-    spokes = spokes.where(_alike_sizes("n", "n_b", threshold)).select("a", "b")
-    links = stored(confirmed(spokes, texts, words, threshold), "links")
-    found = connected_components(links).withColumnRenamed("id", "rep")
+    sizes = stored(shared.select("rep", "n").distinct(), "set-sizes")
 
-    placed = shared.join(found, "rep", "left").select("band", "rep", "n", F.coalesce("component", "rep").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    mixed = stored(placed.join(mixed.where(F.col("_low") != F.col("_high")).select("band"), "band"), "mixed-bands")
-    one, two = (mixed.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("rep", "n", "component")]) for side in "ab")
-    across = one.join(two, "band").where(
-        (F.col("component_a") < F.col("component_b")) & _alike_sizes("n_a", "n_b", threshold))
-    across = across.select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")).distinct()
-    more = stored(confirmed(across, texts, words, threshold), "links")
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The confirmed links among pairs (a, b), after leaving out those of too different sizes."""
+        for side in "ab":
+            pairs = pairs.join(sizes.select(F.col("rep").alias(side), F.col("n").alias(f"n_{side}")), side)
+        return stored(confirmed(pairs.where(_alike_sizes("n_a", "n_b", threshold)).select("a", "b"), texts, words, threshold), "links")
+
+    def placed(found: DataFrame) -> DataFrame:
+        """The rows of bands whose representatives are in more than one component so far."""
+        rows = shared.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+        mixed = rows.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+        return stored(rows.join(mixed.where(F.col("_low") != F.col("_high")).select("band"), "band"), "mixed-bands")
+
+    # One spoke per representative joins most of a large group; the other bands' spokes are only needed between components.
+    spokes = shared.groupBy(F.col("rep").alias("a")).agg(F.min("hub").alias("b")).where(F.col("a") != F.col("b"))
+    links = linked(spokes)
+    found = connected_components(links).withColumnRenamed("id", "rep")
+    mixed = placed(found)
+    hubs = found.select(F.col("rep").alias("hub"), F.col("component").alias("_hub_component"))
+    spokes = mixed.join(hubs, "hub", "left").where(F.col("component") != F.coalesce("_hub_component", "hub"))
+    links = links.unionByName(linked(spokes.select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()))
+    found = connected_components(links).withColumnRenamed("id", "rep")
+    mixed = placed(found)
+    more = _links_in_blocks(mixed, texts, words, threshold)
     if not more.isEmpty():
         found = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
 
