@@ -18,17 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dabba.functions.ranges import range_cuts, range_number
+
 
 def _range_ids(values: DataFrame, value: str, ranges: int) -> Column:
     """A range number that is a monotone function of ``value`` (NULL values get their own number)."""
-    non_null = values.where(F.col(value).isNotNull())
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(non_null.approxQuantile(value, probs, 0.001))) if probs else []
-    as_double = F.col(value).cast("double")
-    rid = F.lit(0)
-    for c in cuts:
-        rid = rid + F.when(as_double > F.lit(c), 1).otherwise(0)
-    return F.when(F.col(value).isNull(), F.lit(len(cuts) + 1)).otherwise(rid)
+    cuts = range_cuts(values, value, ranges)
+    return F.when(F.col(value).isNull(), F.lit(len(cuts) + 1)).otherwise(range_number(value, cuts))
 
 
 def rank_values(df: DataFrame, value: str, *, ascending: bool, nulls_first: bool,

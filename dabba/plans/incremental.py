@@ -1,8 +1,9 @@
 """Keep a stored order ledger current from daily batches of orders and cancelled lines.
 
-Batch ``n`` is the n-th day that has data: the orders whose ``order_time`` and
-the cancelled lines whose ``created_at`` fall on that day.  Batches are applied
-in date order.  A cancelled line may arrive days after its order (the order's
+A batch is one day's data: the orders whose ``order_time`` and the cancelled
+lines whose ``created_at`` fall on that day.  Batches are numbered as they are
+applied, in date order.  A day whose rows have changed since, because some
+arrived late, is merged again as a new batch.  A cancelled line may arrive days after its order (the order's
 status, revenue and loss change) or before it (the mark waits for the order).
 
 Storage is an append-only state log keyed by ``order_id``::
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.operators.ledger import LEDGER_COLUMNS, ORDER_COLUMNS, status_columns
-from dabba.session import work_dir
+from dabba.session import state_dir
 from dabba.sources import storage
 from dabba.sources.tables import Marketplace
 
@@ -41,12 +42,21 @@ _ORDER_FIELDS = [c for c in ORDER_COLUMNS if c != "order_id"]
 _STATE_COLUMNS = ORDER_COLUMNS + ["_has_order", "_cancel_seen", "_rescued"]
 
 
-def batch_days(orders: DataFrame, cancelled: DataFrame) -> list[dt.date]:
-    """The days that have orders or cancelled lines, in order (one small row per day)."""
-    days = orders.select(F.to_date("order_time").alias("d")).union(
-        cancelled.select(F.to_date("created_at").alias("d"))
-    ).where(F.col("d").isNotNull()).distinct()
-    return sorted(r["d"] for r in days.collect())
+def batch_days(orders: DataFrame, cancelled: DataFrame) -> dict[dt.date, str]:
+    """Each day that has orders or cancelled lines, in order, with a digest of its rows (one small row per day)."""
+    rows = [t.select(F.to_date(c).alias("d"), F.xxhash64(*t.columns).cast("decimal(38,0)").alias("h"))
+            for t, c in ((orders, "order_time"), (cancelled, "created_at"))]
+    days = rows[0].unionByName(rows[1]).where(F.col("d").isNotNull()).groupBy("d").agg(F.count("*").alias("n"), F.sum("h").alias("h"))
+    return {r["d"]: f"{r['n']}:{r['h']}" for r in sorted(days.collect(), key=lambda r: r["d"])}
+
+
+def _applied_days(spark: SparkSession, state: str) -> dict[dt.date, str]:
+    """The digest each day had when it was last merged."""
+    names = [n for n in storage.child_names(spark, state) if n.startswith("days-") and storage.is_complete(spark, f"{state}/{n}")]
+    if not names:
+        return {}
+    rows = spark.read.parquet(*[f"{state}/{n}" for n in names]).groupBy("d").agg(F.max_by("digest", "batch").alias("digest"))
+    return {r["d"]: r["digest"] for r in rows.collect()}
 
 
 def _committed(spark: SparkSession, state: str, kind: str) -> dict[int, str]:
@@ -145,7 +155,7 @@ def upsert_daily(spark: SparkSession, folder: str, store: str | None = None,
     current state is written as a new snapshot.  Returns the stored ledger
     after the last applied batch.
     """
-    store = store or work_dir(spark, "incremental_ledger_upsert", folder)
+    store = store or state_dir(spark, "incremental_ledger_upsert", folder)
     state = f"{store}/state"
     m = Marketplace(spark, folder)
     orders, cancelled = m.raw("food_orders"), m.raw("order_items_cancelled")
@@ -154,7 +164,9 @@ def upsert_daily(spark: SparkSession, folder: str, store: str | None = None,
     snaps = _committed(spark, state, "snapshot")
     snapshot = (max(snaps), snaps[max(snaps)]) if snaps else None
     applied = max(chunks) if chunks else 0
-    pending = list(enumerate(days, start=1))[applied:]
+    merged_days = _applied_days(spark, state)
+    changed = [d for d, digest in days.items() if merged_days.get(d) != digest]
+    pending = list(enumerate(changed, start=applied + 1))
     if stop_after is not None:
         pending = pending[:stop_after]
     if pending:
@@ -172,6 +184,9 @@ def upsert_daily(spark: SparkSession, folder: str, store: str | None = None,
         out = f"{state}/chunk={last}/attempt-{uuid.uuid4().hex[:8]}"
         merged.write.partitionBy("batch").mode("errorifexists").parquet(out)
         chunks[last] = out
+        # Written after the chunk: a stop in between merges these days again, which changes nothing.
+        spark.createDataFrame([(d, days[d], n) for n, d in pending], "d date, digest string, batch int").coalesce(1).write.parquet(
+            f"{state}/days-{last}-{uuid.uuid4().hex[:8]}")
         since = snapshot[0] if snapshot else 0
         if sum(1 for n in chunks if n > since) >= compact_after:
             snap_out = f"{state}/snapshot={last}/attempt-{uuid.uuid4().hex[:8]}"

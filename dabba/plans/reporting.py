@@ -26,7 +26,12 @@ from pyspark.sql import functions as F
 from dabba.operators import customers, growth, ledger, operations, partners
 from dabba.session import work_dir
 from dabba.sources import storage
-from dabba.sources.tables import Marketplace
+from dabba.sources.tables import TABLE_NAMES, Marketplace, table_path
+
+
+def tables_version(spark: SparkSession, folder: str) -> str:
+    """Changes whenever a file of the tables in ``folder`` does, so stored results are rebuilt for new data."""
+    return "\n".join(storage.version(spark, table_path(folder, name)) for name in TABLE_NAMES)
 
 
 def store_ledger(spark: SparkSession, m: Marketplace, path: str) -> DataFrame:
@@ -45,7 +50,7 @@ def store_ledger(spark: SparkSession, m: Marketplace, path: str) -> DataFrame:
 
 def order_ledger_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build and store the order ledger; returns the stored table."""
-    out = out or f"{work_dir(spark, 'order_ledger_build', folder)}/ledger"
+    out = out or f"{work_dir(spark, 'order_ledger_build', folder, tables_version(spark, folder))}/ledger"
     return store_ledger(spark, Marketplace(spark, folder), out)
 
 
@@ -83,7 +88,7 @@ def run_reports(spark: SparkSession, folder: str, run_folder: str | None = None,
     the published result).  ``only`` limits this call to some reports, which
     is how a run is split or interrupted on purpose.
     """
-    run = run_folder or work_dir(spark, "marketplace_report_run", folder)
+    run = run_folder or work_dir(spark, "marketplace_report_run", folder, tables_version(spark, folder))
     m = Marketplace(spark, folder)
     stored = store_ledger(spark, m, f"{run}/ledger")
     plan = report_plan(m, stored)

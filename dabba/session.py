@@ -85,6 +85,11 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_root(spark)}/dabba/{job}/{key}"
 
 
+def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder for state that outlives code changes: stream checkpoints and incrementally kept tables."""
+    return f"{work_root(spark)}/dabba/state/{job}/{hashlib.sha1(chr(0).join(inputs).encode()).hexdigest()[:12]}"
+
+
 def size_shuffle_partitions(spark: SparkSession, folder: str, bytes_per_partition: int = 1 << 30,
                             most_per_core: int = 20) -> int:
     """Set ``spark.sql.shuffle.partitions`` from the size of the tables in ``folder`` and return it.

@@ -50,3 +50,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(p):
         return 0
     return int(fs.getContentSummary(p).getLength())
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files under ``path``: changes whenever its data does."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return "|".join(sorted(found))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dabba.operators.ledger import CANCELLED, COMPLETED, LEDGER_COLUMNS, ORDER_COLUMNS, RESCUED, status_columns
 from dabba.operators.sessions import DEFAULT_STAGES
-from dabba.session import work_dir
+from dabba.session import state_dir
 from dabba.sources import storage
 from dabba.sources.tables import SCHEMAS, table_path
 from dabba.streaming.upsert_log import UpsertLog, is_batch_folder
@@ -65,7 +65,7 @@ def _run(stream: DataFrame, checkpoint: str, sink) -> None:
 
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = work_dir(spark, f"streaming/{job}", source)
+    base = state_dir(spark, f"streaming/{job}", source)
     return f"{base}/checkpoint", f"{base}/sink"
 
 
