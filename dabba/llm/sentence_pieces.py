@@ -9,8 +9,10 @@ word is encoded once:
 3. a higher-order fold over them merges neighbouring symbols, as the byte-pair
    vocabulary defines: an edge joins exactly two symbols that stand side by side.
 
-The piece table's size is the vocabulary's, so it is broadcast.  The encoded
-words are joined back to their places in the texts.
+The piece table's size is the vocabulary's, so it is broadcast.  So are the ids
+of common words, those that make up at least ``COMMON_SHARE`` of all words:
+there can be only ``1 / COMMON_SHARE`` of them.  They take their places in the
+texts without a shuffle, and only the places of other words are joined.
 
 Defined cases: null and empty texts have no ids; characters outside the
 vocabulary become one id per UTF-8 byte; repeated rows are encoded alike; other
@@ -19,6 +21,10 @@ columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,6 +33,9 @@ from dabba.llm.stored import stored
 from dabba.llm.tokenizing import tokenizer_path
 
 BLANK = "▁"
+COMMON_SHARE = 1 / 50_000
+# Longer words are never broadcast, which bounds the size of the common ones.
+COMMON_LENGTH = 64
 
 
 def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
@@ -80,15 +89,43 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame
 
 def encode(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the ``ids`` of every row's whole text."""
-    text = F.col(text_col)
-    rows = docs.select(F.struct(F.col(id_col), F.monotonically_increasing_id().alias("n")).alias("row"),
-                       F.when(F.length(text) > 0, _words(text)).alias("words"))
-    places = rows.select("row", F.posexplode_outer("words").alias("at", "word"))
-    words = places.where(F.length("word") > 0).select("word").distinct()
-    known = stored(encode_words(words, piece_table(docs.sparkSession, model_file), first_byte_id(model_file)), "encoded-words")
-    parts = places.join(known, "word", "left").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.when(F.col("ids").isNotNull(), F.struct("at", "ids")))).alias("parts"))
-    return parts.select(F.col("row")[id_col].alias(id_col), F.flatten(F.col("parts")["ids"]).alias("ids"))
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_col).alias("id"), F.when(F.length(text_col) > 0, _words(F.col(text_col))).alias("words"))
+    words = stored(rows.select(F.explode("words").alias("word")).where(F.length("word") > 0)
+                   .groupBy("word").agg(F.count("*").alias("times")), "words")
+    known = stored(encode_words(words.select("word"), piece_table(spark, model_file), first_byte_id(model_file)), "encoded-words")
+    least = (words.agg(F.sum("times")).first()[0] or 0) * COMMON_SHARE
+    common = words.where((F.col("times") >= least) & (F.length("word") <= COMMON_LENGTH)).join(known, "word")
+    shipped = spark.sparkContext.broadcast({r["word"]: r["ids"] for r in common.select("word", "ids").collect()})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids of common words in their places, and -1, -2, ... for the first, second, ... other word."""
+        ids_of = shipped.value.get
+        for batch in batches:
+            ids, others = [], []
+            for cut in batch.column("words"):
+                found, other = [], []
+                for word in filter(None, cut.as_py() or ()):
+                    known_ids = ids_of(word)
+                    if known_ids is None:
+                        other.append(word)
+                        found.append(-len(other))
+                    else:
+                        found += known_ids
+                ids.append(np.array(found, np.int32))
+                others.append(other)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("n"), batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.string()))],
+                ["n", "id", "ids", "others"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    placed = stored(rows.withColumn("n", F.monotonically_increasing_id()).mapInArrow(
+        place, f"n long, id {kind}, ids array<int>, others array<string>"), "placed-words")
+    rest = (placed.select("n", F.posexplode("others").alias("at", "word")).join(known.withColumnRenamed("ids", "found"), "word")
+            .groupBy("n").agg(F.sort_array(F.collect_list(F.struct("at", "found")))["found"].alias("found")))
+    filled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("found", -i - 1)).otherwise(F.array(i))))
+    done = placed.where(F.size("others") == 0).select(F.col("id").alias(id_col), "ids")
+    return done.unionByName(placed.where(F.size("others") > 0).join(rest, "n").select(F.col("id").alias(id_col), filled.alias("ids")))
 
 
 def decode(encoded: DataFrame, model_file: str, *, id_col: str = "doc_id") -> DataFrame:
