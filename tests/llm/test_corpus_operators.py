@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from dabba.llm import (cover_tree, feistel, fingerprints, language, minhash, packing, pseudonyms, quality, sentence_pieces,
                        token_counts, vector_links, warc_fixity)
 from dabba.llm.components import connected_components
+from dabba.llm.sampling import labelled_sample
 from dabba.llm.tokenizing import TextEncoder, tokenizer_json, tokenizer_path
 
 # Made-up texts; the extra columns clash with names that the operators use inside.
@@ -51,7 +52,9 @@ def test_token_counts_come_from_the_cache_on_a_second_run(docs, tmp_path):
     assert run() == first
 
 
-def test_sentence_pieces_equal_the_library_and_decode_back(docs):
+@pytest.mark.parametrize("longest_common", [64, 3])
+def test_sentence_pieces_equal_the_library_and_decode_back(docs, monkeypatch, longest_common):
+    monkeypatch.setattr(sentence_pieces, "COMMON_LENGTH", longest_common)  # at 3, most words are joined
     model = tokenizer_path("piece_bpe_32k.model")
     short = docs.where(F.length("text") < 1000)
     encoded = sentence_pieces.encode(short, model)
@@ -129,6 +132,12 @@ def test_audit_finds_exactly_the_damage(spark):
     assert warc_fixity.damaged_records(tree, tree).count() == 0
 
 
+def test_samples_are_bounded_for_each_label(spark):
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 500 > 0, "most").otherwise("few").alias("label"))
+    counts = {r.label: r["count"] for r in labelled_sample(labels.select("doc_id"), labels, 640).groupBy("label").count().collect()}
+    assert counts == {"most": 640, "few": 40}
+
+
 def test_quality_and_language_on_held_out_texts(spark):
     # Invented words: good texts against texts with symbols after every word, in two invented languages.
     random = np.random.default_rng(3)
