@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dabba.functions.expressions import change_pct, count_if, dec, half_open, pct, ratio
-from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED, user_orders
+from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED
 from dabba.operators.sessions import session_facts
 
 DEFAULT_CHANNELS: dict[str, tuple[str, ...]] = {
@@ -69,11 +69,11 @@ def city_performance(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -
     ).orderBy(F.col("gross_platform_revenue").desc_nulls_last(), F.col("city").asc_nulls_last())
 
 
-def rescue_impact(ledger: DataFrame, launch: str = "2024-11-01 00:00:00", rescue_loss: str = "0.50") -> DataFrame:
+def rescue_impact(ledger: DataFrame, launch: str = "2024-11-01 00:00:00") -> DataFrame:
     """Cancellation loss and loss avoided by food rescue, before and after the feature launch.
 
-    ``rescue_loss`` is the share of a rescued order's gross that is still lost;
-    the rest is the avoided loss.  ``pct_loss_avoided`` is NULL, not 0, for a
+    The avoided loss is what the ledger does not count as lost of a rescued
+    order's gross.  ``pct_loss_avoided`` is NULL, not 0, for a
     period without rescued orders.
     """
     ts = F.col("order_time")
@@ -84,7 +84,7 @@ def rescue_impact(ledger: DataFrame, launch: str = "2024-11-01 00:00:00", rescue
     )
     status = F.col("order_status")
     gross = F.col("total_price") + F.col("delivery_fee_paid")
-    avoided = (dec(1) - dec(rescue_loss)) * gross
+    avoided = gross - F.col("loss_per_order")
     agg = ledger.groupBy(frame.alias("time_frame")).agg(
         F.sum("loss_per_order").alias("loss"),
         F.sum(F.when(status == RESCUED, avoided)).alias("avoided"),
@@ -151,15 +151,17 @@ def monthly_buyers(users: DataFrame, sessions: DataFrame, orders: DataFrame,
     """Each order of any status in the period with its registered buyer and calendar month.
 
     Cancellation plays no part: a user whose only order was cancelled is a buyer.
-    The period is a half-open timestamp range so that it reaches the Parquet scan.
+    ``orders`` may hold repeated rows: they are removed after the period's
+    filter, a half-open timestamp range that so reaches the Parquet scan.
+    Registered users are joined last, so sessions are not shuffled by user.
     """
     _, start, end = _month_bounds(first, months)
-    o = orders.where(half_open("order_time", start, end)).select("order_id", "app_session_id", "order_time")
+    o = orders.where(half_open("order_time", start, end)).select("order_id", "app_session_id", "order_time").dropDuplicates(["order_id"])
     s = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id")
-    known = users.select("user_id")
+    known = users.select("user_id").distinct()
     return (
         o.join(s, "app_session_id", "inner")
-        .join(known, "user_id", "left_semi")
+        .join(known, "user_id", "inner")
         .select(
             "user_id", "order_id",
             F.year("order_time").alias("order_year"),
@@ -207,7 +209,9 @@ def growth_averages(growth: DataFrame, weights: tuple[int, ...] = (1, 2, 3), pla
     ``places`` rounds the averages for display only; pass ``None`` to keep them
     exact for forecasting.
     """
-    rates = [F.col(c).cast("decimal(20,2)") for c in _rate_columns(growth)]
+    # A decimal quotient keeps few places; for forecasting the means are doubles.
+    kind = "double" if places is None else "decimal(20,2)"
+    rates = [F.col(c).cast(kind) for c in _rate_columns(growth)]
     users = [c for c in growth.columns if c.endswith("_users")]
     if len(weights) != len(rates):
         raise ValueError(f"{len(rates)} growth rates need as many weights, got {len(weights)}")
@@ -302,12 +306,12 @@ def city_monthly_revenue(users: DataFrame, sessions: DataFrame, ledger: DataFram
     ).orderBy(F.col("city").asc_nulls_first(), "year", "month")
 
 
-def rescue_monthly_savings(ledger: DataFrame, rescue_loss: str = "0.50") -> DataFrame:
+def rescue_monthly_savings(ledger: DataFrame) -> DataFrame:
     """Monthly cancelled and rescued orders, cancellation loss and loss avoided through food rescue."""
     ts = F.col("order_time")
     status = F.col("order_status")
     gross = F.col("total_price") + F.col("delivery_fee_paid")
-    avoided = (dec(1) - dec(rescue_loss)) * gross
+    avoided = gross - F.col("loss_per_order")
     agg = ledger.where(ts.isNotNull()).groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
         count_if(status == CANCELLED).alias("cancelled_orders"),
         count_if(status == RESCUED).alias("rescued_orders"),
@@ -325,11 +329,6 @@ def rescue_monthly_savings(ledger: DataFrame, rescue_loss: str = "0.50") -> Data
     ).orderBy("year", "month")
 
 
-def registered_orders(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Ledger rows of registered users with ``user_id`` (and the user's columns)."""
-    return user_orders(users, sessions, ledger)
-
-
 def payment_mode_cancellations(ledger: DataFrame) -> DataFrame:
     """Orders, cancellations, rescues, cancellation rate and loss per payment mode as stored (NULL is one group).
 

@@ -9,6 +9,9 @@ Business rules (first match wins):
 * otherwise (``No``, NULL or anything else) -> ``Cancelled``; revenue 0, loss is
   price plus fee.
 
+The commission and the share of a rescued order that is still lost are
+parameters of :func:`net_orders`.
+
 A single cancelled line cancels the whole order.  Cancelled lines are rolled up
 to one row per order before they meet the orders, so the join never multiplies
 order rows; both sides are hash-partitioned on ``order_id`` and the join reuses
@@ -65,15 +68,16 @@ def rescue_marks(cancelled: DataFrame) -> DataFrame:
     )
 
 
-def status_columns(cancel_seen: F.Column, rescued: F.Column) -> list[F.Column]:
+def status_columns(cancel_seen: F.Column, rescued: F.Column, commission: str = "0.25",
+                   rescue_loss: str = "0.50") -> list[F.Column]:
     """``order_status``, revenue and loss from whether the order has cancelled lines and a rescue."""
     price, fee = F.col("total_price"), F.col("delivery_fee_paid")
     gross = price + fee
     status = F.when(~cancel_seen, F.lit(COMPLETED)).when(rescued, F.lit(RESCUED)).otherwise(F.lit(CANCELLED))
-    revenue = F.when(~cancel_seen, dec("0.25") * price + fee).otherwise(dec("0"))
+    revenue = F.when(~cancel_seen, dec(commission) * price + fee).otherwise(dec("0"))
     loss = (
         F.when(~cancel_seen, dec("0"))
-        .when(rescued, dec("0.50") * gross)
+        .when(rescued, dec(rescue_loss) * gross)
         .otherwise(gross)
     )
     return [
@@ -83,9 +87,12 @@ def status_columns(cancel_seen: F.Column, rescued: F.Column) -> list[F.Column]:
     ]
 
 
-def net_orders(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
+def net_orders(orders: DataFrame, cancelled: DataFrame, commission: str = "0.25", rescue_loss: str = "0.50") -> DataFrame:
     """The order ledger: the eleven order columns plus status, revenue and loss.
 
+    ``commission`` is the platform's share of a completed order's price, and
+    ``rescue_loss`` the share of a rescued order's gross that is lost.
+
     ``orders`` must hold one row per ``order_id`` (see ``Marketplace.orders``).
     ``cancelled`` may hold repeated rows: it only sets per-order marks.
     Cancelled lines of unknown orders are ignored by the left join.
@@ -93,7 +100,8 @@ def net_orders(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
     marks = rescue_marks(cancelled)
     joined = orders.join(marks, "order_id", "left")
     cancel_seen = F.col("_rescued").isNotNull()
-    return joined.select(*[F.col(c) for c in ORDER_COLUMNS], *status_columns(cancel_seen, F.col("_rescued")))
+    return joined.select(*[F.col(c) for c in ORDER_COLUMNS],
+                         *status_columns(cancel_seen, F.col("_rescued"), commission, rescue_loss))
 
 
 def user_session_orders(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -102,13 +110,14 @@ def user_session_orders(users: DataFrame, sessions: DataFrame, ledger: DataFrame
     Built as (sessions of known users) union (users without sessions) rather than
     one outer join from users: an inner join lets adaptive execution split a
     user with a very large number of sessions, and the anti join only sees one
-    row per session user.
+    row per session user.  Orders are joined first, on the key that the sessions
+    are already partitioned by.
     """
     u = users.select("user_id", "city", "gold_member")
     s = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id")
     l = ledger.select("app_session_id", "order_id", "order_status",
                       "gross_platform_revenue_per_order", "loss_per_order")
-    with_sessions = s.join(u, "user_id", "inner").join(l, "app_session_id", "left")
+    with_sessions = s.join(l, "app_session_id", "left").join(u, "user_id", "inner")
     without = (
         u.join(s.select("user_id").distinct(), "user_id", "left_anti")
         .select(

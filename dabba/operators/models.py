@@ -9,13 +9,12 @@ linear models, per-partition statistics for trees and k-means).
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -39,10 +38,9 @@ class ModelRun:
 
 
 def _categorical_stages(cols: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in cols]
+    idx = StringIndexer(inputCols=cols, outputCols=[f"{c}__i" for c in cols], handleInvalid="keep", stringOrderType="alphabetAsc")
     ohe = OneHotEncoder(inputCols=[f"{c}__i" for c in cols], outputCols=[f"{c}__v" for c in cols], handleInvalid="keep")
-    return idx + [ohe], [f"{c}__v" for c in cols]
+    return [idx, ohe], [f"{c}__v" for c in cols]
 
 
 def _split(df: DataFrame, ts: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -196,10 +194,12 @@ def delivery_time(features: DataFrame, cutoff: str = CUTOFF, model_path: str | N
     compared on those days with the constant training median.  When the trees do
     not beat the median there (the features carry no signal), the median is the
     model: a learned model that only fits noise would be worse than the constant.
+    The winner is fitted again on the whole training period, stored in
+    ``model_path`` and used for the predictions.
     """
     data = features.withColumn("label", F.log1p(F.greatest(F.col("minutes"), F.lit(0.0))))
     cats = ["restaurant_city", "cuisine"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in cats]
+    idx = StringIndexer(inputCols=cats, outputCols=[f"{c}__i" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}__i" for c in cats] + ["hour", "weekday", "sales_quantity", "total_price"],
         outputCol="features",
@@ -209,28 +209,23 @@ def delivery_time(features: DataFrame, cutoff: str = CUTOFF, model_path: str | N
     train, test = _split(data, "order_time", cutoff)
     valid_from = F.date_sub(F.lit(cutoff).cast("date"), validation_days).cast("timestamp_ntz")
     fit_part, valid_part = train.where(F.col("order_time") < valid_from), train.where(F.col("order_time") >= valid_from)
-    model = Pipeline(stages=idx + [assembler, gbt]).fit(fit_part)
+    minutes = SQLTransformer(statement="SELECT *, GREATEST(EXPM1(prediction), 0D) AS predicted_minutes FROM __THIS__")
+    trees = Pipeline(stages=[idx, assembler, gbt, minutes])
 
-    def median_of(df: DataFrame) -> Column:
-        return df.select(F.percentile_approx("minutes", 0.5, 10000).cast("double")).scalar()
+    def median_of(df: DataFrame) -> float | None:
+        return df.select(F.percentile_approx("minutes", 0.5, 10000).cast("double")).first()[0]
 
-    def predict(df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("_tree", F.greatest(F.expm1("prediction"), F.lit(0.0)))
-
-    fit_median = median_of(fit_part)
-    check = predict(valid_part).agg(
-        F.avg(F.abs(F.col("_tree") - F.col("minutes"))).alias("tree"),
-        F.avg(F.abs(fit_median - F.col("minutes"))).alias("median"),
+    check = trees.fit(fit_part).transform(valid_part).agg(
+        F.avg(F.abs(F.col("predicted_minutes") - F.col("minutes"))).alias("tree"),
+        F.avg(F.abs(F.lit(median_of(fit_part)) - F.col("minutes"))).alias("median"),
     ).first()
     use_trees = check["tree"] is not None and check["median"] is not None and check["tree"] < check["median"]
-    if model_path:
-        model.write().overwrite().save(f"{model_path}/trees")
     median = median_of(train)
-    scored = predict(test).select(
-        "order_id", "minutes",
-        (F.col("_tree") if use_trees else median).alias("predicted_minutes"),
-        median.alias("_median"),
-    )
+    constant = SQLTransformer(statement=f"SELECT *, CAST({'NULL' if median is None else median} AS DOUBLE) AS predicted_minutes FROM __THIS__")
+    model = (trees if use_trees else Pipeline(stages=[constant])).fit(train)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    scored = model.transform(test).select("order_id", "minutes", "predicted_minutes", F.lit(median).alias("_median"))
     row = scored.agg(
         F.avg(F.abs(F.col("predicted_minutes") - F.col("minutes"))).alias("mae"),
         F.avg(F.abs(F.col("_median") - F.col("minutes"))).alias("baseline_mae"),
@@ -303,7 +298,3 @@ def monthly_order_forecast(ledger: DataFrame, horizon: int = 3, exclude: tuple[s
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_orders"),
         F.col("orders").isNull().alias("is_forecast"),
     ).orderBy("year", "month")
-
-
-def metrics_json(metrics: dict[str, float]) -> str:
-    return json.dumps({k: (None if v is None else float(v)) for k, v in metrics.items()}, sort_keys=True)

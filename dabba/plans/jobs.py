@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dabba.operators import approximate, baskets, customers, growth, ledger, models, operations, partners
 from dabba.operators import sessions as sessions_ops
 from dabba.plans.maintenance import new_run_folder
+from dabba.session import work_root
 from dabba.sources.tables import Marketplace
 
 
-def _ledger(m: Marketplace) -> DataFrame:
+def _ledger(m: Marketplace, **rates: str) -> DataFrame:
     # Cancelled lines only set per-order marks (logical ORs), which repeated
     # rows cannot change, so they are rolled up as stored.
-    return ledger.net_orders(m.orders, m.raw("order_items_cancelled"))
+    return ledger.net_orders(m.orders, m.raw("order_items_cancelled"), **rates)
 
 
 # -- ledger -----------------------------------------------------------------
@@ -28,9 +29,12 @@ def cancellation_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.cancellation_rollup(m.raw("order_items_cancelled"))
 
 
-def order_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger computed on the fly (:func:`dabba.plans.reporting.store_ledger` writes the stored table)."""
-    return _ledger(Marketplace(spark, folder))
+def order_ledger(spark: SparkSession, folder: str, **rates: str) -> DataFrame:
+    """The ledger computed on the fly (:func:`dabba.plans.reporting.store_ledger` writes the stored table).
+
+    ``rates`` may set ``commission`` and ``rescue_loss``.
+    """
+    return _ledger(Marketplace(spark, folder), **rates)
 
 
 def user_session_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +49,8 @@ def city_performance(spark: SparkSession, folder: str) -> DataFrame:
     return growth.city_performance(m.users, m.sessions, _ledger(m))
 
 
-def rescue_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return growth.rescue_impact(_ledger(Marketplace(spark, folder)))
+def rescue_impact(spark: SparkSession, folder: str, **rates: str) -> DataFrame:
+    return growth.rescue_impact(_ledger(Marketplace(spark, folder), **rates))
 
 
 def payment_mode_cancellations(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +63,12 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    return growth.monthly_buyers(m.users, m.sessions, m.orders)
+    return growth.monthly_buyers(m.users, m.sessions, m.raw("food_orders"))
 
 
 def active_user_growth(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    return growth.active_user_growth(m.users, m.sessions, m.orders)
+    return growth.active_user_growth(m.users, m.sessions, m.raw("food_orders"))
 
 
 def growth_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,6 +313,12 @@ def dish_association_rules(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.association_rules(baskets.baskets(_ledger(m), m.raw("order_items"), m.menu))
 
 
+def _kept(features: DataFrame) -> DataFrame:
+    """Features stored once in the shared checkpoint folder; training and scoring read them many times."""
+    work_root(features.sparkSession)
+    return features.checkpoint()
+
+
 def _model_folder(spark: SparkSession, name: str, folder: str) -> str:
     return new_run_folder(spark, f"models/{name}", folder)
 
@@ -320,7 +330,7 @@ def _save_metrics(spark: SparkSession, run: models.ModelRun, path: str) -> None:
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on orders before the cut-off, store the model and its held-out log loss, return the scores."""
     m = Marketplace(spark, folder)
-    feats = models.order_features(_ledger(m), m.sessions, m.users, m.restaurants, m.order_items)
+    feats = _kept(models.order_features(_ledger(m), m.sessions, m.users, m.restaurants, m.order_items))
     out = _model_folder(spark, "cancellation_risk", folder)
     run = models.cancellation_risk(feats, model_path=f"{out}/model")
     _save_metrics(spark, run, f"{out}/metrics")
@@ -329,7 +339,7 @@ def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    feats = models.session_features(m.sessions, m.pageviews, _ledger(m))
+    feats = _kept(models.session_features(m.sessions, m.pageviews, _ledger(m)))
     out = _model_folder(spark, "session_conversion", folder)
     run = models.session_conversion(feats, model_path=f"{out}/model")
     _save_metrics(spark, run, f"{out}/metrics")
@@ -338,7 +348,7 @@ def session_conversion_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    feats = models.delivery_features(_ledger(m), m.restaurants)
+    feats = _kept(models.delivery_features(_ledger(m), m.restaurants))
     out = _model_folder(spark, "delivery_time", folder)
     run = models.delivery_time(feats, model_path=f"{out}/model")
     _save_metrics(spark, run, f"{out}/metrics")

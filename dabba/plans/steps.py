@@ -9,7 +9,7 @@ of the tables, like the jobs in :mod:`dabba.plans.jobs`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.functions.expressions import dec
@@ -19,7 +19,7 @@ from dabba.operators.ledger import COMPLETED, net_orders
 from dabba.operators.operations import cart_band
 from dabba.operators.partners import primary_products
 from dabba.operators.sessions import cart_sessions
-from dabba.sources.tables import Marketplace, read_table
+from dabba.sources.tables import Marketplace, distinct_rows, read_table
 
 RESCUE_LAUNCH = "2024-11-01 00:00:00"
 
@@ -28,6 +28,11 @@ def _ledger(m: Marketplace) -> DataFrame:
     return net_orders(m.orders, m.raw("order_items_cancelled"))
 
 
+def _filtered(m: Marketplace, name: str, test: Column) -> DataFrame:
+    """Distinct rows of a table that pass ``test``, which runs first so that it reaches the Parquet scan."""
+    return distinct_rows(m.raw(name).where(test), name)
+
+
 def _completed(m: Marketplace) -> DataFrame:
     return _ledger(m).where(F.col("order_status") == COMPLETED)
 
@@ -55,9 +60,9 @@ def project_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_compare(spark: SparkSession, folder: str, launch: str = RESCUE_LAUNCH) -> DataFrame:
     """Orders placed before the food-rescue launch (a comparison that reaches the Parquet scan)."""
-    ledger = _ledger(Marketplace(spark, folder))
-    return ledger.where(F.col("order_time") < F.lit(launch).cast("timestamp_ntz")).select(
-        "order_id", "order_time", "order_status")
+    m = Marketplace(spark, folder)
+    early = _filtered(m, "food_orders", F.col("order_time") < F.lit(launch).cast("timestamp_ntz"))
+    return net_orders(early, m.raw("order_items_cancelled")).select("order_id", "order_time", "order_status")
 
 
 def filter_boolean(spark: SparkSession, folder: str, year: int = 2025, month: int = 7) -> DataFrame:
@@ -69,8 +74,8 @@ def filter_boolean(spark: SparkSession, folder: str, year: int = 2025, month: in
 
 def filter_in_list(spark: SparkSession, folder: str, sources: tuple[str, ...] = DEFAULT_CHANNELS["paid_traffic"]) -> DataFrame:
     """Sessions whose traffic source is one of ``sources`` (exact, case-sensitive)."""
-    sessions = Marketplace(spark, folder).sessions
-    return sessions.where(F.col("utm_source").isin(*sources)).select("app_session_id", "utm_source")
+    paid = _filtered(Marketplace(spark, folder), "app_sessions", F.col("utm_source").isin(*sources))
+    return paid.select("app_session_id", "utm_source")
 
 
 def filter_between(spark: SparkSession, folder: str, low: int = 2, high: int = 4) -> DataFrame:
@@ -81,8 +86,8 @@ def filter_between(spark: SparkSession, folder: str, low: int = 2, high: int = 4
 
 def filter_null(spark: SparkSession, folder: str) -> DataFrame:
     """Guest sessions: sessions without a user id."""
-    sessions = Marketplace(spark, folder).sessions
-    return sessions.where(F.col("user_id").isNull()).select("app_session_id", "created_at", "utm_source", "device_type")
+    guests = _filtered(Marketplace(spark, folder), "app_sessions", F.col("user_id").isNull())
+    return guests.select("app_session_id", "created_at", "utm_source", "device_type")
 
 
 def case_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +119,7 @@ def join_existence_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _side_lines(m: Marketplace) -> DataFrame:
-    return m.order_items.where(F.col("is_primary_item") == "No").select(
+    return _filtered(m, "order_items", F.col("is_primary_item") == "No").select(
         "order_id", F.col("food_item_id").alias("side_food_item_id"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark.ml import PipelineModel
+
 from dabba.operators import baskets, models
 from dabba.plans import jobs
 from dabba.sources.tables import Marketplace
@@ -77,6 +79,14 @@ def test_models_beat_their_baselines(spark, sf001):
     assert delivery.predictions.where("predicted_minutes < 0").count() == 0
 
 
+def test_stored_delivery_model_makes_the_predictions(spark, sf001, tmp_path):
+    m = Marketplace(spark, sf001)
+    features = models.delivery_features(jobs._ledger(m), m.restaurants)
+    run = models.delivery_time(features, model_path=str(tmp_path / "model"))
+    again = PipelineModel.load(str(tmp_path / "model")).transform(features).select("order_id", "predicted_minutes")
+    assert run.predictions.count() > 0 and run.predictions.exceptAll(again).count() == 0
+
+
 def test_scored_rows_are_the_held_out_period(spark, sf001):
     scored = jobs.cancellation_risk_model(spark, sf001)
     m = Marketplace(spark, sf001)

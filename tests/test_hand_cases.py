@@ -71,6 +71,15 @@ def city_case(spark):
     return users, sessions.dropDuplicates(["app_session_id"]), orders.dropDuplicates(["order_id"]), cancelled
 
 
+def test_ledger_rates_are_parameters(spark, city_case):
+    _, _, orders, cancelled = city_case
+    led = ledger.net_orders(orders, cancelled, commission="0.10", rescue_loss="0.20")
+    rows = {r.order_id: r for r in led.collect()}
+    assert rows[100].gross_platform_revenue_per_order == D("60") and rows[102].loss_per_order == D("126")
+    impact = growth.rescue_impact(led).where("time_frame like 'Post%'").first()
+    assert (impact.total_loss, impact.total_loss_avoided, impact.pct_loss_avoided) == (386.0, 504.0, 56.63)
+
+
 def test_ledger_statuses_revenue_and_loss(spark, city_case):
     _, _, orders, cancelled = city_case
     rows = {r.order_id: r for r in ledger.net_orders(orders, cancelled).collect()}

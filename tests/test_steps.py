@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from dabba.operators.sql_definitions import STEPS
-from dabba.plans import steps
+from dabba.plans import jobs, steps
 
 from .conftest import duck_for, rows_equal
 
@@ -18,6 +18,13 @@ def test_step_matches_sql(spark, sf001, name):
     rows_equal([tuple(r) for r in df.collect()], rel.fetchall())
 
 
+@pytest.mark.parametrize("job, column", [(jobs.monthly_buyers, "order_time"), (steps.filter_compare, "order_time"),
+                                         (steps.filter_in_list, "utm_source")])
+def test_filters_reach_the_scan(spark, sf001, capsys, job, column):
+    job(spark, sf001).explain("formatted")
+    assert any("PushedFilters" in line and f"({column}," in line for line in capsys.readouterr().out.splitlines())
+
+
 @pytest.mark.parametrize("name", ["filter_null", "join_preaggregated", "join_existence_flag", "join_left_on_filter",
                                   "join_inequality_residual", "scalar_subquery_filter"])
 def test_step_matches_sql_on_odd_rows(spark, odd, name):
