@@ -33,6 +33,8 @@ from dabba.llm.stored import stored
 from dabba.llm.tokenizing import tokenizer_path
 
 BLANK = "▁"
+WORDS_A_TASK = 40_000
+CUT = "\x1f"
 COMMON_SHARE = 1 / 50_000
 # Longer words are never broadcast, which bounds the size of the common ones.
 COMMON_LENGTH = 64
@@ -51,16 +53,27 @@ def first_byte_id(model_file: str) -> int:
 
 
 def _words(text: Column) -> Column:
+    """The words of a text, with some empty strings between them.
+
+    No piece goes on from another character into a blank, or across a line break.
+    """
     marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    # No piece goes on from another character into a blank, or across a line break.
-    return F.split(marked, f"(?<=[^{BLANK}])(?={BLANK})|(?<=\n)|(?=\n)")
+    exact = F.split(marked, f"(?<=[^{BLANK}])(?={BLANK})|(?<=\n)|(?=\n)")
+    # The same cuts by plain replacements, several times faster, for texts without the characters these use.
+    cut = F.concat(F.lit(" "), text)
+    for old, new in ((" ", CUT + BLANK), (BLANK + CUT, BLANK), ("\n", f"{CUT}\n{CUT}")):
+        cut = F.replace(cut, F.lit(old), F.lit(new))
+    return F.when(text.contains(CUT) | text.contains(BLANK), exact).otherwise(F.split(cut, CUT))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame:
     """``word`` and its ``ids`` for distinct words."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     n = F.length("word")
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
+    # Words are dealt out before their spans are made, so the lattice is grouped without another shuffle, and a task's
+    # share of it fits into memory.
+    parts = words.count() // WORDS_A_TASK + 1
+    starts = words.repartition(parts, "word").select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     spans = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), n - F.col("start")))).alias("size"))
     spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
     found = spans.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (F.col("size") == 1))

@@ -16,7 +16,7 @@ from dabba.llm.tokenizing import TextEncoder, tokenizer_json, tokenizer_path
 
 # Made-up texts; the extra columns clash with names that the operators use inside.
 LONG = " ".join(f"word{i % 700} tail{i % 13}," for i in range(6000))
-TEXTS = [None, "", "  \n", "one", "The cat sat.", "The cat sat.", "It's 3 <|endoftext|> naïve café ½ 日本\n\nend ", LONG, LONG + " more", "a  b"]
+TEXTS = [None, "", "  \n", "one", "The cat sat.", "The cat sat.", "It's 3 <|endoftext|> naïve café ½ 日本\n\nend ", LONG, LONG + " more", "a  b", "a   \n\n  b \x1f▁ c"]
 SCHEMA = "doc_id long, text string, id long, n long, row string, rank int"
 
 
@@ -60,7 +60,8 @@ def test_sentence_pieces_equal_the_library_and_decode_back(docs, monkeypatch, lo
     encoded = sentence_pieces.encode(short, model)
     library = SentencePieceProcessor(model_file=model)
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t) for i, t in enumerate(TEXTS) if t is not None and len(t) < 1000}
-    assert all(r.text == TEXTS[r.doc_id] for r in sentence_pieces.decode(encoded, model).collect() if TEXTS[r.doc_id])
+    # The vocabulary writes a blank as "▁", so the library cannot tell the two apart either.
+    assert all(r.text == TEXTS[r.doc_id].replace("▁", " ") for r in sentence_pieces.decode(encoded, model).collect() if TEXTS[r.doc_id])
 
 
 def test_near_duplicates_equal_brute_force(spark, docs):
