@@ -351,3 +351,11 @@ def payment_mode_monthly(ledger: DataFrame) -> DataFrame:
         "year", "month", "payment_mode", F.col("orders").cast("bigint"),
         pct(F.col("orders"), month_total).alias("share_pct"),
     ).orderBy("year", "month", F.col("payment_mode").asc_nulls_first())
+
+
+def gold_prospects(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Buyers who bring more platform revenue than the average buyer and are not gold members."""
+    buyers = buyer_values(users, sessions, ledger)
+    mean = buyers.select(F.avg("platform_clv")).scalar()
+    return buyers.where(~is_exactly("gold_member", "Yes") & (F.col("platform_clv") > mean)).select(
+        "user_id", "name", "frequency", F.col("platform_clv").cast("double"), F.col("total_spent").cast("double"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dabba.functions.expressions import count_if, dec, one_row, pct
+from dabba.functions.expressions import count_if, dec, one_row, pct, whole_minutes
 from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED
 
 SHARE_COLUMNS = ["city_commission_share_pct", "national_commission_share_pct",
@@ -231,3 +231,36 @@ def rating_band_performance(ledger: DataFrame, restaurants: DataFrame, commissio
         F.coalesce("commission", dec(0)).cast("double").alias("commission"),
         pct("lost", "orders").alias("cancellation_rate"),
     ).orderBy("rating_band")
+
+
+def dish_cancellations(ledger: DataFrame, menu: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Cancellation rate and typical time to cancellation per restaurant city and dish.
+
+    Orders count for their primary dish, by its name without outer blanks.
+    Rescued orders count as cancelled.  The median is approximate and leaves out
+    cancellations without a time or timed before the order.
+    """
+    lost = F.col("order_status").isin(CANCELLED, RESCUED)
+    waited = F.when(lost & (F.col("delivery_time") >= F.col("order_time")), whole_minutes("order_time", "delivery_time"))
+    dishes = menu.select(F.col("food_item_id").alias("primary_product_id"), F.trim("fooditem_name").alias("dish"))
+    cities = restaurants.select("restaurant_id", "city")
+    agg = ledger.join(dishes, "primary_product_id").join(cities, "restaurant_id").groupBy("city", "dish").agg(
+        F.count("*").alias("total_orders"), count_if(lost).alias("cancelled_orders"),
+        F.percentile_approx(waited, 0.5, 10000).alias("median_minutes_to_cancel"),
+    )
+    return agg.select("city", "dish", "total_orders", "cancelled_orders",
+                      pct("cancelled_orders", "total_orders").alias("cancellation_rate"), "median_minutes_to_cancel")
+
+
+def weekly_top_cuisine(ledger: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The cuisine with the most completed orders of each week (from Monday); equal counts go to the first name."""
+    done = ledger.where((F.col("order_status") == COMPLETED) & F.col("order_time").isNotNull())
+    per_partner = done.groupBy("restaurant_id", F.trunc(F.to_date("order_time"), "week").alias("week_start")).agg(
+        F.count("*").alias("orders"), F.sum("gross_platform_revenue_per_order").alias("revenue"))
+    cuisines = restaurants.where(F.col("cuisine").isNotNull()).select("restaurant_id", "cuisine")
+    weekly = per_partner.join(cuisines, "restaurant_id").groupBy("week_start", "cuisine").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    best = weekly.groupBy("week_start").agg(
+        F.min_by(F.struct("cuisine", "orders", "revenue"), F.struct(-F.col("orders"), "cuisine")).alias("best"))
+    return best.select("week_start", "best.cuisine", F.col("best.orders").alias("completed_orders"),
+                       F.col("best.revenue").cast("double").alias("gross_platform_revenue"))

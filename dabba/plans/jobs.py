@@ -287,6 +287,21 @@ def payment_mode_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return customers.payment_mode_monthly(_ledger(Marketplace(spark, folder)))
 
 
+def dish_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return partners.dish_cancellations(_ledger(m), m.menu, m.restaurants)
+
+
+def weekly_top_cuisine(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return partners.weekly_top_cuisine(_ledger(m), m.restaurants)
+
+
+def gold_prospects(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return customers.gold_prospects(m.users, m.sessions, _ledger(m))
+
+
 # -- approximate reports, baskets and models --------------------------------
 
 def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:

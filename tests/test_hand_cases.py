@@ -274,3 +274,19 @@ def test_repeat_order_gaps_cross_days(spark):
     led = ledger.net_orders(orders, table(spark, "order_items_cancelled", []))
     r = customers.repeat_order_gaps(users, sessions, led).first()
     assert (r.completed_orders, r.mean_gap_days, r.max_gap_days) == (4, 1.0, 2.5)
+
+
+def test_dish_cancellations_and_weekly_cuisine(spark, city_case):
+    _, _, orders, cancelled = city_case
+    led = ledger.net_orders(orders, cancelled)
+    menu = table(spark, "menu", [(10, 1, "Curry ", D("1"))])
+    restaurants = table(spark, "restaurants", [(1, "Thai", D("100"), "Goa", "LIC0000001", D("4.0"), 5)])
+    assert [tuple(r) for r in partners.dish_cancellations(led, menu, restaurants).collect()] == [("Goa", "Curry", 5, 2, 40.0, 30)]
+    assert [tuple(r) for r in partners.weekly_top_cuisine(led, restaurants).collect()] == [(dt.date(2025, 1, 6), "Thai", 3, 200.25)]
+
+
+def test_gold_prospects_are_above_the_average_buyer(spark, city_case):
+    users, sessions, _, cancelled = city_case
+    orders = table(spark, "food_orders", [order(100, 10, 400, 20), order(105, 13, 800, 0), order(106, 14, 40, 0)])
+    found = customers.gold_prospects(users, sessions, ledger.net_orders(orders, cancelled)).collect()
+    assert [tuple(r) for r in found] == [(2, "B", 1, 200.0, 800.0)]
