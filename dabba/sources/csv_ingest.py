@@ -3,8 +3,8 @@
 Each table is read with its declared schema (nothing inferred).  A record is
 rejected when its field count is wrong, a value does not parse as its column
 type, or its first column is empty; rejected records go to a quarantine table
-with the file name and record number.  A file whose header does not name the
-schema's columns in order stops that table: nothing of it is loaded.
+with the file name and the line they start on.  A file whose header does not
+name the schema's columns in order stops its whole table: nothing is loaded.
 
 CSV dialect: comma separated, a header line, values in double quotes when they
 hold commas, quotes (doubled), blanks or line breaks, an empty unquoted field
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,15 @@ def header_matches(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return first.select("file", (F.regexp_replace("first_line", "\r$", "") == F.lit(expected)).alias("header_ok"))
 
 
+def _line_breaks(schema: T.StructType) -> Column:
+    """How many line breaks a parsed record holds."""
+    def breaks(text: Column) -> Column:
+        return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))), F.lit(0))
+
+    texts = [breaks(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return F.when(F.col(_CORRUPT).isNotNull(), breaks(F.col(_CORRUPT))).otherwise(sum(texts, F.lit(0)))
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse one table's CSV files: (loaded rows, rejected records, per-file header check)."""
     schema = SCHEMAS[name]
@@ -81,17 +90,20 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> tuple[DataFrame
     headers = header_matches(spark, path, schema)
     key = schema.fields[0].name
     bad = F.col(_CORRUPT).isNotNull() | F.col(key).isNull()
-    checked = parsed.join(F.broadcast(headers), parsed["_file"] == headers["file"], "left")
-    stopped = ~F.coalesce(F.col("header_ok"), F.lit(False))
-    loaded = checked.where(~bad & ~stopped).select(*[f.name for f in schema.fields])
+    stopped = ~F.coalesce(headers.select(F.bool_and("header_ok")).scalar(), F.lit(False))
+    loaded = parsed.where(~bad & ~stopped).select(*[f.name for f in schema.fields])
     # A file is parsed by one task (multi-line records), so ids within a file are
     # consecutive: the record number is the id less the file's first id, plus one.
+    # Its line is further down by the header and the line breaks inside earlier
+    # records, so only records with such breaks meet the rejected ones.
     # The per-file table has one row per file, which the driver already lists.
     starts = parsed.groupBy(F.col("_file").alias("_f")).agg(F.min("_id").alias("_first"))
-    record = (F.col("_id") - F.col("_first") + 1).cast("bigint")
-    rejected = checked.where(bad | stopped).join(F.broadcast(starts), F.col("_file") == F.col("_f")).withColumn(
-        "record", record).select(
-        F.col("_file").alias("file"), "record",
+    noted = parsed.withColumns({"_breaks": _line_breaks(schema), "_rejected": bad | stopped}).where("_rejected or _breaks > 0")
+    earlier = Window.partitionBy("_file").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    noted = noted.withColumn("_shift", F.coalesce(F.sum("_breaks").over(earlier), F.lit(0)))
+    line = (F.col("_id") - F.col("_first") + 2 + F.col("_shift")).cast("bigint")
+    rejected = noted.where("_rejected").join(F.broadcast(starts), F.col("_file") == F.col("_f")).select(
+        F.col("_file").alias("file"), line.alias("line"),
         F.when(stopped, F.lit("header does not match the schema"))
         .when(F.col(_CORRUPT).isNotNull(), F.lit("wrong field count or unparsable value"))
         .otherwise(F.lit(f"{key} is empty")).alias("reason"),

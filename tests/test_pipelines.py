@@ -41,6 +41,7 @@ def test_csv_records_are_typed_or_quarantined(spark):
         f.write("x,12,Bad id,10.00\n")
         f.write(",13,No id,10.00\n")
         f.write('5,14,"Two\nlines",20.00\n')
+        f.write("y,15,Bad id,10.00\n")
     loaded, rejected, headers = read_csv_table(spark, path, "menu")
     assert sorted(_rows(loaded)) == [
         (1, 10, "Paneer, Tikka", D("120.50")),
@@ -48,8 +49,9 @@ def test_csv_records_are_typed_or_quarantined(spark):
         (3, 11, "", D("50.00")),
         (5, 14, "Two\nlines", D("20.00")),
     ]
-    bad = sorted((r["record"], r["reason"]) for r in rejected.collect())
-    assert bad == [(4, "wrong field count or unparsable value"), (5, "food_item_id is empty")]
+    bad = sorted((r["line"], r["reason"]) for r in rejected.collect())
+    assert bad == [(5, "wrong field count or unparsable value"), (6, "food_item_id is empty"),
+                   (9, "wrong field count or unparsable value")]
     assert [r["header_ok"] for r in headers.collect()] == [True]
 
 
@@ -66,6 +68,16 @@ def test_csv_file_with_wrong_header_loads_nothing(spark):
     assert rejected.count() == 2
 
 
+def test_one_wrong_header_stops_the_whole_table(spark):
+    path = os.path.join(_new_folder(), "menu.csv")
+    os.mkdir(path)
+    for name, header in (("a.csv", "food_item_id,restaurant_id,fooditem_name,price"), ("b.csv", "id,restaurant_id,fooditem_name,price")):
+        with open(os.path.join(path, name), "w", encoding="utf-8") as f:
+            f.write(f"{header}\n1,10,Dosa,99.00\n")
+    loaded, rejected, _ = read_csv_table(spark, path, "menu")
+    assert loaded.count() == 0 and rejected.count() == 2
+
+
 def _success_mtime(folder: str) -> float:
     return os.path.getmtime(os.path.join(folder, "_SUCCESS"))
 
