@@ -1,9 +1,9 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of weighted terms: its phrases, each weighing the characters it
-covers.  Phrases end at white space after punctuation or after one of a few
-letters, so where they end depends only on the text around, and an edit changes
-only the phrases it touches.  For each of ``SAMPLES`` coordinates, a term
+A text is a set of weighted terms: its words, each weighing as often as it
+occurs.  Scripts without blanks between words give overlapping pairs of
+characters instead, so in every script an edit changes only the terms it
+touches.  For each of ``SAMPLES`` coordinates, a term
 of weight w draws r and c from Gamma(2, 1) and b from (0, 1), all from its hash:
 
     t = floor(ln w / r + b)          ln a = ln c - r (t - b + 1)
@@ -16,8 +16,8 @@ coordinates estimates it.
 Everything is Spark SQL.  Texts move once, into ranges of ids; terms are
 counted and sampled where they are.
 
-Defined cases: a null or empty text has one empty term, so empty texts equal
-each other; equal texts have equal fingerprints; of rows with one id, any may
+Defined cases: a text without words, or a null one, has one empty term, so such
+texts equal each other; equal texts have equal fingerprints; of rows with one id, any may
 follow the other; a single document is its own next document; other columns
 are ignored.
 """
@@ -34,7 +34,9 @@ from dabba.llm.stored import stored
 from dabba.sources import storage
 
 SAMPLES = 32
-PHRASE_END = r"(?<=[^\p{L}\p{N}\s]|[gyz])\s+"
+BLANKS = r"[\s\p{Z}]+"
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Han are written without blanks between words.
+UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 BLOCK = 4
 RANGE_BYTES = 4 << 20
 _ID_BITS = 24
@@ -60,6 +62,14 @@ def with_next_text(docs: DataFrame, ranges: int) -> DataFrame:
         F.coalesce("next_text", "first_text").alias("next_text"))
 
 
+def words(text: str) -> Column:
+    """The words of a text, with repeats; in scripts without blanks, the overlapping pairs of characters."""
+    pairs = F.regexp_replace(text, f"({UNSPACED})(?=({UNSPACED}?))", " $1$2 ")
+    # The search for a single range is much faster, and most texts end there.
+    spaced = F.when(F.col(text).rlike(r"[\u0E00-\x{10FFFF}]"), pairs).otherwise(F.col(text))
+    return F.array_remove(F.split(spaced, BLANKS), "")
+
+
 def _uniform(bits: Column, shift: int) -> Column:
     """A number in (0, 1) from 31 bits of a hash."""
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 31) - 1)) + F.lit(0.5)) * F.lit(2.0 ** -31)
@@ -103,9 +113,9 @@ def likeness(one: str, two: str) -> Column:
 def fingerprint_pairs(pairs: DataFrame) -> DataFrame:
     """``id``, ``fingerprint`` of ``text`` and ``other_fingerprint`` of ``other`` for rows dealt by ``range``."""
     sides = pairs.select("range", "id", F.posexplode(F.array("text", "other")).alias("side", "text"))
-    phrases = sides.select("range", "id", "side", F.explode(F.split("text", PHRASE_END)).alias("phrase"))
-    terms = phrases.select("range", "id", F.xxhash64("phrase").alias("term"), "side", (F.length("phrase") + 1).alias("size"))
-    weight = [F.sum(F.when(F.col("side") == i, F.col("size")).otherwise(0)).alias(f"w{i}") for i in (0, 1)]
+    terms = sides.select("range", "id", "side", F.explode_outer(words("text")).alias("word")).select(
+        "range", "id", F.xxhash64("word").alias("term"), "side")
+    weight = [F.sum((F.col("side") == i).cast("int")).alias(f"w{i}") for i in (0, 1)]
     weighted = terms.groupBy("range", "id", "term").agg(*weight).select(
         "range", "id", "term", *[F.when(F.col(f"w{i}") > 0, F.log(f"w{i}")).alias(f"s{i}") for i in (0, 1)])
     # A block of coordinates per row keeps the generated code small enough for the JVM to compile.

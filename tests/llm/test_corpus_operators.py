@@ -108,6 +108,15 @@ def test_fingerprints_follow_the_text(docs):
     assert rows[5].near_next == 1.0 and rows[8].near_next > 0.9 and rows[7].near_next < 0.2
 
 
+def test_one_changed_word_costs_only_that_word(spark):
+    plain = [f"word{i}" for i in range(200)]  # no punctuation anywhere
+    han = [chr(0x4E00 + i) for i in range(200)]  # no blanks either
+    changed = lambda parts: parts[:100] + ["龍"] + parts[101:]
+    rows = [(0, 1, " ".join(plain), " ".join(changed(plain))), (0, 2, "".join(han), "".join(changed(han)))]
+    found = fingerprints.fingerprint_pairs(spark.createDataFrame(rows, "range int, id long, text string, other string"))
+    assert all(r.near > 0.85 for r in found.select(fingerprints.likeness("fingerprint", "other_fingerprint").alias("near")).collect())
+
+
 def test_pseudonyms_keep_format_and_links(docs):
     key = b"a key made up for this test"
     assert sorted(feistel.permuted(i, 1000, key) for i in range(1000)) == list(range(1000))
