@@ -52,6 +52,8 @@ _NUMBER = re.compile(
     r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ().-]{0,2}\d){7,14})(?!\w)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r")")
+_GAP = re.compile(r"[ -]")
+_LATER_GROUP = re.compile(r"(?<=[ -])\d{4}")
 
 
 def _mixed(text: str, key: bytes, kind: str) -> str:
@@ -84,7 +86,7 @@ def luhn_digit(digits: str) -> int:
 
 def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
-    if luhn_digit(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
+    if len(digits) < 13 or luhn_digit(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
         return None
     n = len(digits) - 2
     fresh = digits[0] + str(permuted(int(digits[1:-1]), 10 ** n, key, b"card " + digits[0].encode())).zfill(n)
@@ -169,6 +171,32 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
     return _CHECKED[kind](value, key) or value
 
 
+def _numbers_replaced(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with the values of ``_NUMBER`` replaced, and their number.
+
+    Cards and account numbers may run into the next word or number.  If one fails
+    its checks, its shorter parts up to a separator are tried, the longest first,
+    and then the search goes on at its next group of four digits.
+    """
+    parts, done, at = [], 0, 0
+    while match := _NUMBER.search(text, at):
+        kind, start, at = match.lastgroup, match.start(), match.end()
+        grouped = kind in ("card", "iban")
+        ends = [at]
+        if kind == "iban" or grouped and text[start:start + 4].isdigit():
+            ends += [gap.start() for gap in _GAP.finditer(text, start, at)][::-1]
+        for end in ends:
+            new = pseudonym(kind, text[start:end], key)
+            if new != text[start:end]:
+                parts += [text[done:start], new]
+                done = at = end
+                break
+        else:
+            later = _LATER_GROUP.search(text, start + 1, at) if grouped else None
+            at = later.start() if later else at
+    return "".join(parts) + text[done:], len(parts) // 2
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with its personal data replaced, and the number of values replaced."""
     found = 0
@@ -185,7 +213,8 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     if "@" in text:
         text = _EMAIL.sub(swap, text)
     if _DIGIT.search(text):
-        text = _NUMBER.sub(swap, _SECRET.sub(swap, text))
+        text, numbers = _numbers_replaced(_SECRET.sub(swap, text), key)
+        found += numbers
     return text, found
 
 

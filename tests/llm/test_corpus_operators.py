@@ -130,6 +130,23 @@ def test_pseudonyms_keep_format_and_links(docs):
     assert kept.columns == docs.columns and [r.text for r in kept.orderBy("doc_id").collect()] == TEXTS
 
 
+@pytest.mark.parametrize("text, hidden, n", [  # made-up payment texts with well-known test numbers
+    ("4111 1111 1111 1111 12/25", ["4111 1111 1111 1111"], 1),
+    ("4111111111111111 123", ["4111111111111111"], 1),
+    ("4111111111111111 28.2.2021", ["4111111111111111", "28.2.2021"], 2),
+    ("order 1234 4111 1111 1111 1111", ["4111 1111 1111 1111"], 1),
+    ("DE89370400440532013000 EUR", ["DE89370400440532013000"], 1),
+])
+def test_numbers_are_found_next_to_others(text, hidden, n):
+    key = b"a key made up for this test"
+    want = text
+    for value in hidden:
+        alone, _ = pseudonyms.pseudonymised(value, key)
+        assert alone != value
+        want = want.replace(value, alone)
+    assert pseudonyms.pseudonymised(text, key) == (want, n)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int") % 90).alias("html"))
     records = warc_fixity.warc_records(pages)
