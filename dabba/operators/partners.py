@@ -233,23 +233,36 @@ def rating_band_performance(ledger: DataFrame, restaurants: DataFrame, commissio
     ).orderBy("rating_band")
 
 
-def dish_cancellations(ledger: DataFrame, menu: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Cancellation rate and typical time to cancellation per restaurant city and dish.
-
-    Orders count for their primary dish, by its name without outer blanks.
-    Rescued orders count as cancelled.  The median is approximate and leaves out
-    cancellations without a time or timed before the order.
+def dish_cancellations(orders: DataFrame, order_items: DataFrame, order_items_cancelled: DataFrame, menu: DataFrame,
+                       restaurants: DataFrame) -> DataFrame:
+    """Orders and cancellation rate of every dish, set against its city, with the city's median minutes to cancellation.
+
+    An order counts for each dish on its lines, and as cancelled only for the
+    dishes on its cancelled lines.  ``likely_cancelled`` marks dishes whose
+    unrounded rate exceeds that of all the city's dishes together.  The median
+    is exact, over the cancelled orders of the city's restaurants.
     """
-    lost = F.col("order_status").isin(CANCELLED, RESCUED)
-    waited = F.when(lost & (F.col("delivery_time") >= F.col("order_time")), whole_minutes("order_time", "delivery_time"))
-    dishes = menu.select(F.col("food_item_id").alias("primary_product_id"), F.trim("fooditem_name").alias("dish"))
+    lines = order_items.select("order_id", "food_item_id", F.lit(False).alias("lost")).unionAll(
+        order_items_cancelled.select("order_id", "food_item_id", F.lit(True)))
+    per_order = lines.join(orders.select("order_id"), "order_id", "left_semi").groupBy("food_item_id", "order_id").agg(
+        F.max("lost").alias("lost"))
+    per_dish = per_order.groupBy("food_item_id").agg(
+        F.count("*").alias("orders"), count_if(F.col("lost")).cast("bigint").alias("cancelled_orders"))
     cities = restaurants.select("restaurant_id", "city")
-    agg = ledger.join(dishes, "primary_product_id").join(cities, "restaurant_id").groupBy("city", "dish").agg(
-        F.count("*").alias("total_orders"), count_if(lost).alias("cancelled_orders"),
-        F.percentile_approx(waited, 0.5, 10000).alias("median_minutes_to_cancel"),
-    )
-    return agg.select("city", "dish", "total_orders", "cancelled_orders",
-                      pct("cancelled_orders", "total_orders").alias("cancellation_rate"), "median_minutes_to_cancel")
+    dishes = per_dish.join(menu.select("food_item_id", "restaurant_id"), "food_item_id").join(cities, "restaurant_id")
+    per_city = dishes.groupBy(F.col("city").alias("_city")).agg(
+        F.sum("orders").alias("_orders"), F.sum("cancelled_orders").alias("_cancelled"))
+    timed = orders.join(order_items_cancelled.select("order_id"), "order_id", "left_semi").join(cities, "restaurant_id")
+    waits = timed.select(F.col("city").alias("_wait_city"), whole_minutes("order_time", "delivery_time").alias("_wait"))
+    medians = waits.groupBy("_wait_city").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _wait)").cast("bigint").alias("city_cancel_minutes"))
+    joined = dishes.join(per_city, F.col("city").eqNullSafe(F.col("_city"))).join(
+        medians, F.col("city").eqNullSafe(F.col("_wait_city")), "left")
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("orders", "cancelled_orders", "_orders", "_cancelled")}
+    return joined.select(
+        "food_item_id", "city", "orders", "cancelled_orders", pct("cancelled_orders", "orders").alias("cancellation_rate"),
+        (exact["cancelled_orders"] * exact["_orders"] > exact["_cancelled"] * exact["orders"]).alias("likely_cancelled"),
+        "city_cancel_minutes")
 
 
 def weekly_top_cuisine(ledger: DataFrame, restaurants: DataFrame) -> DataFrame:

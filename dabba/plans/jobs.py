@@ -289,7 +289,8 @@ def payment_mode_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def dish_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    return partners.dish_cancellations(_ledger(m), m.menu, m.restaurants)
+    # Lines only name the dishes of an order, so repeated ones change nothing.
+    return partners.dish_cancellations(m.orders, m.raw("order_items"), m.raw("order_items_cancelled"), m.menu, m.restaurants)
 
 
 def weekly_top_cuisine(spark: SparkSession, folder: str) -> DataFrame:

@@ -276,12 +276,22 @@ def test_repeat_order_gaps_cross_days(spark):
     assert (r.completed_orders, r.mean_gap_days, r.max_gap_days) == (4, 1.0, 2.5)
 
 
-def test_dish_cancellations_and_weekly_cuisine(spark, city_case):
+def test_dish_cancellations_count_every_dish_of_an_order(spark, city_case):
+    _, _, orders, _ = city_case
+    items = spark.createDataFrame(
+        [(100, 10), (101, 10), (102, 10), (102, 10), (103, 10), (104, 10), (104, 11), (999, 10)], "order_id long, food_item_id long")
+    cancelled = spark.createDataFrame([(102, 10), (100, 11), (103, 12), (999, 11)], "order_id long, food_item_id long")
+    menu = table(spark, "menu", [(10, 1, "Curry ", D("1")), (11, 1, "Rice", D("1")), (12, 1, "Naan", D("1")), (13, 1, "Tea", D("1"))])
+    restaurants = table(spark, "restaurants", [(1, "Thai", D("100"), "Goa", "LIC0000001", D("4.0"), 5)])
+    # Dishes 11 and 12 are only sold as sides; dish 10 is the primary dish of every order.
+    assert sorted(map(tuple, partners.dish_cancellations(orders, items, cancelled, menu, restaurants).collect())) == [
+        (10, "Goa", 5, 1, 20.0, False, 30), (11, "Goa", 2, 1, 50.0, True, 30), (12, "Goa", 1, 1, 100.0, True, 30)]
+
+
+def test_weekly_top_cuisine(spark, city_case):
     _, _, orders, cancelled = city_case
     led = ledger.net_orders(orders, cancelled)
-    menu = table(spark, "menu", [(10, 1, "Curry ", D("1"))])
     restaurants = table(spark, "restaurants", [(1, "Thai", D("100"), "Goa", "LIC0000001", D("4.0"), 5)])
-    assert [tuple(r) for r in partners.dish_cancellations(led, menu, restaurants).collect()] == [("Goa", "Curry", 5, 2, 40.0, 30)]
     assert [tuple(r) for r in partners.weekly_top_cuisine(led, restaurants).collect()] == [(dt.date(2025, 1, 6), "Thai", 3, 200.25)]
 
 
