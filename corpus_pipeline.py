@@ -13,8 +13,9 @@ from dabba.llm import language, minhash, packing, pseudonyms, quality
 from dabba.llm.stored import stored
 from dabba.llm.tokenizing import tokenizer_path
 
-# A text goes when no language holds this share of its positions.
-LEAST_LANGUAGE_SHARE = 0.3
+# A text goes when no language holds this share of its positions.  Of held-out
+# texts, 99% in learned languages reach it, and 6 to 16% in a language left out.
+LEAST_LANGUAGE_SHARE = 0.9
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

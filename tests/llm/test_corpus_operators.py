@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dabba.llm import (cover_tree, feistel, fingerprints, language, minhash, packing, pseudonyms, quality, sentence_pieces,
                        token_counts, vector_links, warc_fixity)
 from dabba.llm.components import connected_components
@@ -183,3 +184,15 @@ def test_quality_and_language_on_held_out_texts(spark):
     found = {r.doc_id: r for r in language.with_language(test, network, languages).collect()}
     assert np.mean([r.lang_pred == r.lang for i, r in found.items() if i < 900]) > 0.98
     assert all(found[i].lang_pred == "und" for i in (900, 901, 902))
+
+
+def test_texts_without_a_clear_language_are_dropped(spark):
+    # Two invented languages, and unlabelled texts that fit neither.
+    random = np.random.default_rng(4)
+    words = {"aa": "ka mo ti lu".split(), "bb": "zzr xqu wyr vvx".split()}
+    text = lambda *langs: " ".join("".join(random.choice(words[lang], 2)) for lang in langs * (30 // len(langs)))
+    rows = [(i, text(lang), lang) for i in range(200) for lang in [("aa", "bb")[i % 2]]]
+    rows += [(900 + i, text("aa", "bb"), None) for i in range(20)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    ids = [r.doc_id for r in kept.collect()]
+    assert sum(i < 900 for i in ids) >= 196 and sum(i >= 900 for i in ids) <= 1
