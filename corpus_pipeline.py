@@ -21,8 +21,8 @@ LEAST_LANGUAGE_SHARE = 0.9
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    model = quality.train(docs, labels.select("doc_id", F.col("quality").cast("int").alias("label")))
-    scored = quality.with_quality(docs, model, "_score")
+    model = quality.train(docs, labels.select("doc_id", F.col("quality").cast("int").alias("label")), metadata=quality.METADATA)
+    scored = quality.with_quality(docs, model, "_score", metadata=quality.METADATA)
     return scored.where(F.col("_score") >= quality.THRESHOLD).select(*docs.columns)
 
 

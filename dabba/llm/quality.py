@@ -39,6 +39,8 @@ THRESHOLD = 0.3
 # Rejecting a good document costs more than keeping a bad one.
 GOOD_WEIGHT = 4
 CACHED_WORDS = 300_000
+# The numeric columns of the documents table.
+METADATA = ("n_chars",)
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -175,6 +177,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = crc_remainder("doc_id", 5) == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    model = train(docs, labels.select("doc_id", F.col("quality").cast("int").alias("label")))
-    return with_quality(docs, model).select(
+    model = train(docs, labels.select("doc_id", F.col("quality").cast("int").alias("label")), metadata=METADATA)
+    return with_quality(docs, model, metadata=METADATA).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

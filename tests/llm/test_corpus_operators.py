@@ -196,3 +196,12 @@ def test_texts_without_a_clear_language_are_dropped(spark):
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     ids = [r.doc_id for r in kept.collect()]
     assert sum(i < 900 for i in ids) >= 196 and sum(i >= 900 for i in ids) <= 1
+
+
+def test_document_quality_uses_the_metadata(spark, tmp_path):
+    # Made-up rows with one text, so that only the metadata tells them apart.
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("one text").alias("text"), (F.col("id") % 2 * 9000).alias("n_chars"))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    rows.select("doc_id", (F.col("doc_id") % 2).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    scores = {r.doc_id: r.score for r in quality.document_quality(spark, str(tmp_path)).collect()}
+    assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if i % 2 == 0)
