@@ -87,27 +87,31 @@ def pivots(prefix: list[tuple[int, int]]) -> tuple[int, int]:
 def gram_keys(words: DataFrame, order: dict[str, int]) -> DataFrame:
     """``word``, ``n``, ``last`` (the end of its prefix), ``pivot`` and ``key`` for each way to meet a near word.
 
-    A key holds the word up to and with a bigram, or from it on, behind a mark for the side.
+    A key is a hash of the word up to and with a bigram, or from it on, with the
+    word's length.  A pivot has a key for each length that a near word can have.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple[int, int, bool, str]] = []
+            rows: list[tuple[int, int, bool, str, int]] = []
             for i, word in enumerate(batch.column("word").to_pylist()):
-                ranks = [order[word[p:p + 2]] for p in range(len(word) - 1)]
+                size = len(word)
+                ranks = [order[word[p:p + 2]] for p in range(size - 1)]
                 last = sorted(ranks)[PREFIX - 1]
                 # With every place of a bigram as rare as the last one, ties need no further rule.
                 prefix = [(p, rank) for p, rank in enumerate(ranks) if rank <= last]
                 left, right = pivots(prefix)
-                rows += [(i, last, True, f"<{word[:left + 2]}"), (i, last, True, f">{word[right:]}")]
-                rows += [(i, last, False, key) for p, _ in prefix for key in (f"<{word[:p + 2]}", f">{word[p:]}")]
-            at, last, pivot, key = zip(*rows) if rows else ((), (), (), ())
+                rows += [(i, last, True, side, near) for side in (f"<{word[:left + 2]}", f">{word[right:]}")
+                         for near in (size - 1, size, size + 1)]
+                rows += [(i, last, False, side, size) for p, _ in prefix for side in (f"<{word[:p + 2]}", f">{word[p:]}")]
+            at, last, pivot, side, size = zip(*rows) if rows else ((), (), (), (), ())
             of = pa.array(at, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word").take(of), batch.column("n").take(of), pa.array(last, pa.int32()), pa.array(pivot, pa.bool_()),
-                 pa.array(key, pa.string())], ["word", "n", "last", "pivot", "key"])
+                 pa.array(side, pa.string()), pa.array(size, pa.int32())], ["word", "n", "last", "pivot", "side", "size"])
 
-    return words.select("word", "n").mapInArrow(keys, "word string, n long, last int, pivot boolean, key string")
+    rows = words.select("word", "n").mapInArrow(keys, "word string, n long, last int, pivot boolean, side string, size int")
+    return rows.select("word", "n", "last", "pivot", F.xxhash64("side", "size").alias("key"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -115,9 +119,7 @@ def near_words(words: DataFrame) -> DataFrame:
     keys = stored(gram_keys(words, gram_order(words)), "grams")
     probes = keys.where("pivot").select("key", F.col("word").alias("a"), F.col("n").alias("n_a"), F.col("last").alias("last_a"))
     index = keys.where("not pivot").select("key", F.col("word").alias("b"), F.col("n").alias("n_b"), F.col("last").alias("last_b"))
-    met = probes.join(index, "key").where(
-        (F.col("last_a") <= F.col("last_b")) & (F.abs(F.char_length("a") - F.char_length("b")) <= 1)
-        & (F.levenshtein("a", "b", 1) == 1))
+    met = probes.join(index, "key").where((F.col("last_a") <= F.col("last_b")) & (F.levenshtein("a", "b", 1) == 1))
     swap = F.col("a") > F.col("b")
     one, other = F.struct(F.col("a").alias("w"), F.col("n_a").alias("n")), F.struct(F.col("b").alias("w"), F.col("n_b").alias("n"))
     pairs = met.select(F.when(swap, other).otherwise(one).alias("x"), F.when(swap, one).otherwise(other).alias("y")).distinct()
