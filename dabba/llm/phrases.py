@@ -45,8 +45,9 @@ RANKED_PHRASES = 1 << 20
 TILE = 256
 BITMAP_BITS = 1 << 25
 
+MOST_BYTES = 1 << 20  # of text that a task splits into words at a time
 # How much a task gathers before it hands on its counts.
-MOST_PAIRS = 4_000_000
+MOST_PAIRS = 2_000_000
 MOST_TEXTS = 400_000
 
 COUNT_SCHEMA = "code long, lang string, phrase string, n long"
@@ -64,7 +65,7 @@ class Ranks:
     others: dict[int, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.order = np.argsort(self.codes)
+        self.order = np.argsort(self.codes).astype(np.int32)
         self.sorted = self.codes[self.order]
 
     def of(self, codes: np.ndarray) -> np.ndarray:
@@ -83,14 +84,18 @@ class Ranks:
 
 @dataclass
 class Lexicon:
-    """The ranked words, and the ranks of the phrases of one word, two words, and so on."""
+    """The ranked words (``lang``, ``phrase``) in order, and the ranks of the phrases of one word, two words, and so on."""
 
-    words: list[tuple[str, bytes]]
+    words: pa.Table
     levels: list[Ranks]
 
+    def listed(self) -> Iterator[tuple[str, bytes]]:
+        for part in self.words.to_batches(max_chunksize=10_000):
+            yield from zip(part.column("lang").to_pylist(), part.column("phrase").cast(pa.binary()).to_pylist())
+
     def by_language(self) -> dict[str, dict[bytes, int]]:
         out: dict[str, dict[bytes, int]] = {}
-        for rank, (lang, word) in enumerate(self.words):
+        for rank, (lang, word) in enumerate(self.listed()):
             out.setdefault(lang, {})[word] = rank
         return out
 
@@ -100,12 +105,18 @@ def _tokens(texts: Iterable[bytes]) -> list[bytes]:
     return b".".join(t.translate(_FOLD) for t in texts).replace(b".", b" . ").split()
 
 
-def _texts_by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
-    out: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-        if text:
-            out.setdefault(lang, []).append(text)
-    return out
+def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
+    """Each language with some of its texts, about ``MOST_BYTES`` at a time."""
+    held: dict[str, list[bytes]] = {}
+    sizes: Counter = Counter()
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
+        if size := len(text.as_py() or b""):
+            held.setdefault(lang, []).append(text.as_py())
+            sizes[lang] += size
+            if sizes[lang] >= MOST_BYTES:
+                yield lang, held.pop(lang)
+                sizes[lang] = 0
+    yield from held.items()
 
 
 def _rows(codes: np.ndarray | None, texts: Counter | None, n: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
@@ -126,7 +137,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every word, and under the phrase NULL those of all words of the language."""
     counts: Counter = Counter()
     for batch in batches:
-        for lang, texts in _texts_by_language(batch).items():
+        for lang, texts in _texts_by_language(batch):
             found = Counter(_tokens(texts))
             found.pop(b".", None)
             counts[lang, None] += found.total()
@@ -189,17 +200,18 @@ def phrase_counter(lexicon: Lexicon):
         words = lexicon.by_language()
         pairs: list[tuple[np.ndarray, np.ndarray]] = []
         texts: Counter = Counter()
+        held = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             if pairs:
-                codes, n = tile_counts(*map(np.concatenate, zip(*pairs)))
+                codes, n = tile_counts(*(np.concatenate(p).astype(np.int64) for p in zip(*pairs)))
                 yield from _rows(codes, None, n)
             yield from _rows(None, texts)
             pairs.clear()
             texts.clear()
 
         for batch in batches:
-            for lang, own in _texts_by_language(batch).items():
+            for lang, own in _texts_by_language(batch):
                 tokens = _tokens(own)
                 if len(tokens) <= more:
                     continue
@@ -207,10 +219,12 @@ def phrase_counter(lexicon: Lexicon):
                 before, last = ranks[:-more], word_ranks[more:]
                 possible = (before != -1) & (ranks[1:len(ranks) - more + 1] != -1) & (last != -1)
                 ranked = possible & (before >= 0) & (last >= 0)
-                pairs.append((before[ranked], last[ranked]))
+                pairs.append((before[ranked].astype(np.int32), last[ranked].astype(np.int32)))
+                held += len(pairs[-1][0])
                 texts.update((lang, b" ".join(tokens[i:i + more + 1])) for i in np.flatnonzero(possible & ~ranked).tolist())
-                if sum(len(p[0]) for p in pairs) > MOST_PAIRS or len(texts) > MOST_TEXTS:
+                if held > MOST_PAIRS or len(texts) > MOST_TEXTS:
                     yield from counted()
+                    held = 0
         yield from counted()
 
     return count
@@ -220,6 +234,7 @@ def phrase_writer(lexicon: Lexicon):
     """A task that fills in the language and the phrase of coded counts."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = list(lexicon.listed())
         for batch in batches:
             langs, phrases = [], []
             for code, lang, phrase in zip(*(batch.column(c).to_pylist() for c in ("code", "lang", "phrase"))):
@@ -230,8 +245,8 @@ def phrase_writer(lexicon: Lexicon):
                         parts.append(last)
                         code = int(level.codes[code])
                     parts.append(code)
-                    lang = lexicon.words[code][0]
-                    phrase = b" ".join(lexicon.words[i][1] for i in reversed(parts)).decode()
+                    lang = words[code][0]
+                    phrase = b" ".join(words[i][1] for i in reversed(parts)).decode()
                 langs.append(lang)
                 phrases.append(phrase)
             yield pa.RecordBatch.from_arrays(
@@ -277,17 +292,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, at_least: int = 10, *, t
     words = stored(_added_up(texts.mapInArrow(count_words, COUNT_SCHEMA), at_least), "words")
     tables = [words.withColumn("words", F.when(F.col("phrase").isNotNull(), F.lit(1)))]
     top, others = _most_frequent(words.where(F.col("phrase").isNotNull()), ranked_words)
-    ranked = sorted(top.select("lang", "phrase", "n").collect(), key=lambda r: (-r["n"], r["lang"], r["phrase"]))
-    lexicon = Lexicon([(r["lang"], r["phrase"].encode()) for r in ranked], [Ranks(np.arange(len(ranked)), _bitmap(others))])
+    ranked = top.select("lang", "phrase", "n").toArrow().sort_by([("n", "descending"), ("lang", "ascending"), ("phrase", "ascending")])
+    lexicon = Lexicon(ranked.drop(["n"]), [Ranks(np.arange(len(ranked)), _bitmap(others))])
     for length in range(2, longest + 1):
         summed = _added_up(texts.mapInArrow(phrase_counter(lexicon), COUNT_SCHEMA), at_least)
         found = stored(summed.mapInArrow(phrase_writer(lexicon), COUNT_SCHEMA), "phrases")
         tables.append(found.withColumn("words", F.lit(length)))
         if length < longest:
             top, others = _most_frequent(found.where(F.col("code").isNotNull()), ranked_phrases)
-            codes = top.select("code", "n").toPandas().sort_values(["n", "code"], ascending=[False, True])["code"]
+            codes = top.select("code", "n").toArrow().sort_by([("n", "descending"), ("code", "ascending")])["code"]
             rest = others.unionByName(found.where(F.col("code").isNull()))
-            lexicon = Lexicon(lexicon.words, [*lexicon.levels, Ranks(codes.to_numpy(np.int64), _bitmap(rest))])
+            lexicon = Lexicon(lexicon.words, [*lexicon.levels, Ranks(codes.to_numpy(), _bitmap(rest))])
     out = tables[0]
     for table in tables[1:]:
         out = out.unionByName(table)
