@@ -265,15 +265,19 @@ def dish_cancellations(orders: DataFrame, order_items: DataFrame, order_items_ca
         "city_cancel_minutes")
 
 
-def weekly_top_cuisine(ledger: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The cuisine with the most completed orders of each week (from Monday); equal counts go to the first name."""
-    done = ledger.where((F.col("order_status") == COMPLETED) & F.col("order_time").isNotNull())
-    per_partner = done.groupBy("restaurant_id", F.trunc(F.to_date("order_time"), "week").alias("week_start")).agg(
-        F.count("*").alias("orders"), F.sum("gross_platform_revenue_per_order").alias("revenue"))
+def weekly_top_cuisine(ledger: DataFrame, restaurants: DataFrame, commission: str = "0.25") -> DataFrame:
+    """The cuisine that earned the most commission in each week (from Monday), and its share of the week's commission.
+
+    Equal commissions go to the cuisine with more orders, then to the first name.
+    """
+    per_partner = ledger.where(F.col("order_status") == COMPLETED).groupBy(
+        "restaurant_id", F.trunc(F.to_date("order_time"), "week").alias("week_start")).agg(
+        F.count("*").alias("orders"), F.sum(dec(commission) * F.col("total_price")).alias("commission"))
     cuisines = restaurants.where(F.col("cuisine").isNotNull()).select("restaurant_id", "cuisine")
     weekly = per_partner.join(cuisines, "restaurant_id").groupBy("week_start", "cuisine").agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+        F.sum("orders").alias("orders"), F.sum("commission").alias("commission"))
     best = weekly.groupBy("week_start").agg(
-        F.min_by(F.struct("cuisine", "orders", "revenue"), F.struct(-F.col("orders"), "cuisine")).alias("best"))
-    return best.select("week_start", "best.cuisine", F.col("best.orders").alias("completed_orders"),
-                       F.col("best.revenue").cast("double").alias("gross_platform_revenue"))
+        F.min_by(F.struct("cuisine", "orders", "commission"), F.struct(-F.col("commission"), -F.col("orders"), "cuisine")).alias("best"),
+        F.sum("commission").alias("total"))
+    return best.select("week_start", "best.cuisine", F.col("best.commission").cast("double").alias("commission"),
+                       F.col("best.orders").alias("completed_orders"), pct("best.commission", "total").alias("commission_share_pct"))

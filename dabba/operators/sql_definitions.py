@@ -675,8 +675,94 @@ SELECT city, CAST(riders AS BIGINT) AS riders, CAST(active AS BIGINT) AS active_
   {pct('riders - active', 'riders')} AS idle_rider_pct FROM g
 """
 
+PAGE_TRANSITIONS = f"""
+WITH v AS (
+  SELECT DISTINCT app_pageview_id, app_session_id, created_at,
+    regexp_replace(lower(split_part(pageview_url, '?', 1)), '/+$', '') AS page
+  FROM app_pageviews WHERE pageview_url IS NOT NULL),
+m AS (
+  SELECT app_session_id, page AS from_page,
+    lead(page) OVER (PARTITION BY app_session_id ORDER BY created_at, app_pageview_id) AS to_page FROM v),
+g AS (SELECT from_page, to_page, count(*) AS n, count(DISTINCT app_session_id) AS sessions FROM m GROUP BY ALL),
+t AS (SELECT *, sum(n) OVER (PARTITION BY from_page) AS total FROM g)
+SELECT from_page, to_page, n AS transitions, sessions, {pct('n', 'total')} AS share_pct FROM t
+"""
+
+CHANNEL_ATTRIBUTION = LEDGER_CTE + """
+, d AS (SELECT app_session_id, coalesce(sum(gross_platform_revenue_per_order), 0) AS rev FROM ledger
+        WHERE order_status = 'Completed' GROUP BY app_session_id),
+v AS (
+  SELECT s.app_session_id, s.user_id, s.created_at, d.rev,
+    CASE WHEN utm_source IN ('facebook', 'instagram', 'google') THEN 'paid_traffic'
+         WHEN utm_source IN ('email', 'notification') THEN 'brand_driven' ELSE 'organic' END AS traffic_source,
+    count(d.app_session_id) OVER (PARTITION BY s.user_id ORDER BY s.created_at, s.app_session_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS path
+  FROM s LEFT JOIN d ON s.app_session_id = d.app_session_id WHERE s.user_id IS NOT NULL),
+p AS (SELECT *, sum(rev) OVER w AS path_rev, count(*) OVER w AS path_n, count(rev) OVER w AS closing FROM v
+      WINDOW w AS (PARTITION BY user_id, path))
+SELECT traffic_source, count(rev) AS closing_sessions, count(*) - count(rev) AS assisting_sessions,
+  CAST(coalesce(sum(rev), 0) AS DOUBLE) AS closing_revenue, sum(CAST(path_rev AS DOUBLE) / path_n) AS shared_revenue
+FROM p WHERE closing > 0 GROUP BY traffic_source
+"""
+
+CROSS_RESTAURANT_COMBOS = LEDGER_CTE + """
+, i AS (SELECT DISTINCT * FROM order_items),
+l AS (SELECT i.food_item_id, i.quantity, ledger.app_session_id FROM i JOIN ledger ON i.order_id = ledger.order_id
+      WHERE order_status = 'Completed'),
+u AS (SELECT l.food_item_id, m.restaurant_id, r.city, sum(quantity) AS units
+      FROM l JOIN menu m ON l.food_item_id = m.food_item_id JOIN restaurants r ON m.restaurant_id = r.restaurant_id GROUP BY ALL),
+b AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY restaurant_id ORDER BY units DESC, food_item_id) = 1),
+x AS (SELECT DISTINCT b.city, b.food_item_id, s.user_id FROM b JOIN l ON b.food_item_id = l.food_item_id
+      JOIN s ON l.app_session_id = s.app_session_id WHERE s.user_id IS NOT NULL),
+p AS (SELECT x.city, x.food_item_id AS food_item_id_1, y.food_item_id AS food_item_id_2, count(*) AS customers
+      FROM x JOIN x AS y ON x.city = y.city AND x.user_id = y.user_id AND x.food_item_id < y.food_item_id GROUP BY ALL)
+SELECT city, row_number() OVER (PARTITION BY city ORDER BY customers DESC, food_item_id_1, food_item_id_2) AS combo_rank,
+  food_item_id_1, food_item_id_2, customers FROM p QUALIFY combo_rank <= 10
+"""
+
+# States the order's status at every time at which it could have changed, and keeps the changes.
+ORDER_STATUS_HISTORY = """
+WITH o AS (SELECT DISTINCT * FROM food_orders),
+c AS (SELECT o.order_id, greatest(c.created_at, o.order_time) AS since, coalesce(c.food_rescue_availed = 'Yes', false) AS yes
+      FROM order_items_cancelled c JOIN o ON c.order_id = o.order_id),
+t AS (SELECT order_id, order_time AS since FROM o UNION SELECT order_id, since FROM c),
+st AS (SELECT t.order_id, t.since, CASE WHEN count(c.order_id) = 0 THEN 'Completed' WHEN bool_or(c.yes) THEN 'Food Rescue Availed'
+                                ELSE 'Cancelled' END AS status
+       FROM t LEFT JOIN c ON t.order_id = c.order_id AND c.since <= t.since GROUP BY t.order_id, t.since),
+ch AS (SELECT * FROM st QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY since))
+SELECT ch.order_id, since AS valid_from, lead(since) OVER (PARTITION BY ch.order_id ORDER BY since) AS valid_to, status AS order_status,
+  CAST(CASE status WHEN 'Completed' THEN 0.25 * total_price + delivery_fee_paid ELSE 0 END AS DECIMAL(16,4))
+    AS gross_platform_revenue_per_order,
+  CAST(CASE status WHEN 'Completed' THEN 0 WHEN 'Cancelled' THEN total_price + delivery_fee_paid
+                   ELSE 0.50 * (total_price + delivery_fee_paid) END AS DECIMAL(16,4)) AS loss_per_order
+FROM ch JOIN o ON ch.order_id = o.order_id
+"""
+
+STREAMING_CART_REMINDERS = """
+WITH c AS (SELECT app_session_id, min(created_at) AS at FROM app_pageviews WHERE pageview_url = '/cart' GROUP BY app_session_id)
+SELECT DISTINCT s.app_session_id, s.user_id, c.at AS cart_viewed_at, c.at + INTERVAL 30 MINUTE AS reminder_at
+FROM app_sessions s JOIN c ON s.app_session_id = c.app_session_id WHERE s.user_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM food_orders o WHERE o.app_session_id = s.app_session_id AND o.order_time <= c.at + INTERVAL 30 MINUTE)
+"""
+
+WEEKLY_TOP_CUISINE = LEDGER_CTE + f"""
+, w AS (SELECT CAST(date_trunc('week', order_time) AS DATE) AS week_start, cuisine, sum(0.25 * total_price) AS commission, count(*) AS n
+        FROM ledger JOIN restaurants r ON ledger.restaurant_id = r.restaurant_id
+        WHERE order_status = 'Completed' AND cuisine IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, sum(commission) OVER (PARTITION BY week_start) AS total FROM w)
+SELECT week_start, cuisine, CAST(commission AS DOUBLE) AS commission, n AS completed_orders,
+  {pct('commission', 'total')} AS commission_share_pct
+FROM t QUALIFY row_number() OVER (PARTITION BY week_start ORDER BY commission DESC, n DESC, cuisine) = 1
+"""
+
 # Query name -> SQL, for every report whose result the SQL states exactly.
 BY_QUERY: dict[str, str] = {
+    "page_transitions": PAGE_TRANSITIONS,
+    "channel_attribution": CHANNEL_ATTRIBUTION,
+    "cross_restaurant_combos": CROSS_RESTAURANT_COMBOS,
+    "order_status_history": ORDER_STATUS_HISTORY,
+    "streaming_cart_reminders": STREAMING_CART_REMINDERS,
+    "weekly_top_cuisine": WEEKLY_TOP_CUISINE,
     "cancellation_rollup": CANCELLATION_ROLLUP,
     "order_ledger": ORDER_LEDGER,
     "user_session_orders": USER_SESSION_ORDERS,

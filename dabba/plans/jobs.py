@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.operators import approximate, baskets, customers, growth, ledger, models, operations, partners
+from dabba.operators import (approximate, baskets, combos, customers, growth, journeys, ledger, models, operations, partners,
+                             recommendations)
 from dabba.operators import sessions as sessions_ops
 from dabba.plans.maintenance import new_run_folder
 from dabba.session import work_root
@@ -303,6 +304,22 @@ def gold_prospects(spark: SparkSession, folder: str) -> DataFrame:
     return customers.gold_prospects(m.users, m.sessions, _ledger(m))
 
 
+def cross_restaurant_combos(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return combos.cross_restaurant_combos(_ledger(m), m.order_items, m.sessions, m.menu, m.restaurants)
+
+
+# -- journeys ---------------------------------------------------------------
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.page_transitions(Marketplace(spark, folder).raw("app_pageviews"))
+
+
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return journeys.channel_attribution(m.sessions, _ledger(m))
+
+
 # -- approximate reports, baskets and models --------------------------------
 
 def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,6 +388,16 @@ def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return run.predictions
 
 
+def restaurant_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new restaurants for every buyer; the model and its held-out share of hits are stored."""
+    m = Marketplace(spark, folder)
+    orders = _kept(recommendations.buyer_orders(_ledger(m), m.sessions, m.users, m.restaurants))
+    out = _model_folder(spark, "restaurant_recommendations", folder)
+    run = recommendations.recommend(orders, m.restaurants, model_path=f"{out}/model")
+    _save_metrics(spark, run, f"{out}/metrics")
+    return run.predictions
+
+
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     rfm = customer_rfm_scores(spark, folder).select("user_id", "recency_days", "frequency", "platform_clv")
     out = _model_folder(spark, "customer_segments", folder)

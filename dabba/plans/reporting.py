@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.operators import customers, growth, ledger, operations, partners
+from dabba.operators import customers, growth, history, ledger, operations, partners
 from dabba.session import work_dir
 from dabba.sources import storage
 from dabba.sources.tables import TABLE_NAMES, Marketplace, table_path
@@ -54,6 +54,26 @@ def order_ledger_build(spark: SparkSession, folder: str, out: str | None = None)
     return store_ledger(spark, Marketplace(spark, folder), out)
 
 
+def order_status_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build and store every order's status periods; returns the stored table.
+
+    :func:`dabba.operators.history.statuses_at` reads it as of a date.  The
+    table is partitioned by the month a period begins, so later months are
+    not read for that.
+    """
+    out = out or f"{work_dir(spark, 'order_status_history', folder, tables_version(spark, folder))}/history"
+    if not storage.is_complete(spark, out):
+        m = Marketplace(spark, folder)
+        periods = history.order_status_history(m.orders, m.raw("order_items_cancelled"))
+        month = F.trunc(F.to_date("valid_from"), "month")
+        staging = f"{out}.staging-{uuid.uuid4().hex[:8]}"
+        # Each month is split by order, so that its files are few and no month is one task.
+        dealt = periods.withColumn("valid_month", month).repartition("valid_month", F.pmod("order_id", F.lit(8)))
+        dealt.sortWithinPartitions("valid_from").write.partitionBy("valid_month").mode("errorifexists").parquet(staging)
+        storage.publish(spark, staging, out)
+    return spark.read.parquet(out).drop("valid_month")
+
+
 def report_plan(m: Marketplace, stored: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Every report of the standard run, each reading the stored ledger."""
     pv = m.raw("app_pageviews")

@@ -209,6 +209,49 @@ def streaming_daily_revenue(spark: SparkSession, folder: str, checkpoint: str |
         "order_date", "completed_orders", "revenue", "cancelled_orders", "loss").orderBy("order_date")
 
 
+# -- cart reminders ----------------------------------------------------------
+
+def cart_state_stream(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per session: its user, its first view of the cart and its first order, as far as they have arrived.
+
+    Minima don't depend on the order of arrival, and repeated rows don't change
+    them.  Only cart views enter the state, not all pageviews.
+    """
+    none = F.lit(None)
+    s = sessions.where(F.col("user_id").isNotNull()).select(
+        "app_session_id", "user_id", none.cast("timestamp_ntz").alias("cart"), none.cast("timestamp_ntz").alias("ordered"))
+    v = pageviews.where(F.col("pageview_url") == DEFAULT_STAGES["viewed_cart"]).select(
+        "app_session_id", none.cast("bigint").alias("user_id"), F.col("created_at").alias("cart"), none.cast("timestamp_ntz").alias("ordered"))
+    o = orders.select("app_session_id", none.cast("bigint").alias("user_id"), none.cast("timestamp_ntz").alias("cart"),
+                      F.col("order_time").alias("ordered"))
+    return s.unionByName(v).unionByName(o).groupBy("app_session_id").agg(
+        F.max("user_id").alias("user_id"), F.min("cart").alias("cart_viewed_at"), F.min("ordered").alias("first_order_at"))
+
+
+def due_reminders(state: DataFrame, now: dt.datetime | None = None, wait: str = "30 minutes") -> DataFrame:
+    """Sessions whose cart has not led to an order within ``wait``; with ``now``, only those whose wait is over."""
+    due = state.withColumn("reminder_at", F.col("cart_viewed_at") + F.expr(f"interval {wait}")).where(
+        F.col("user_id").isNotNull() & F.col("cart_viewed_at").isNotNull()
+        & (F.col("first_order_at").isNull() | (F.col("first_order_at") > F.col("reminder_at"))))
+    if now:
+        due = due.where(F.col("reminder_at") <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return due.select("app_session_id", "user_id", "cart_viewed_at", "reminder_at")
+
+
+def streaming_cart_reminders(spark: SparkSession, folder: str, checkpoint: str | None = None, sink: str | None = None,
+                             files_per_trigger: int | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Signed-in sessions that deserve a reminder of their cart, from the three event streams.
+
+    A late order withdraws its session's reminder, and a late cart view moves it.
+    """
+    default_ck, default_sink = _folders(spark, "cart_reminders", folder)
+    log = UpsertLog(sink or default_sink, ["app_session_id"])
+    stream = cart_state_stream(*(stream_table(spark, folder, t, files_per_trigger) for t in ("app_sessions", "app_pageviews", "food_orders")))
+    _run(stream, checkpoint or default_ck, log.write_batch)
+    state = "app_session_id bigint, user_id bigint, cart_viewed_at timestamp_ntz, first_order_at timestamp_ntz"
+    return due_reminders(log.current(spark, state), now)
+
+
 def committed_batches(spark: SparkSession, sink: str) -> int:
     """Number of committed micro-batch folders in a sink (for monitoring)."""
     return len([n for n in storage.child_names(spark, sink) if is_batch_folder(n)])

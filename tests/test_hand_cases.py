@@ -288,11 +288,16 @@ def test_dish_cancellations_count_every_dish_of_an_order(spark, city_case):
         (10, "Goa", 5, 1, 20.0, False, 30), (11, "Goa", 2, 1, 50.0, True, 30), (12, "Goa", 1, 1, 100.0, True, 30)]
 
 
-def test_weekly_top_cuisine(spark, city_case):
-    _, _, orders, cancelled = city_case
-    led = ledger.net_orders(orders, cancelled)
-    restaurants = table(spark, "restaurants", [(1, "Thai", D("100"), "Goa", "LIC0000001", D("4.0"), 5)])
-    assert [tuple(r) for r in partners.weekly_top_cuisine(led, restaurants).collect()] == [(dt.date(2025, 1, 6), "Thai", 3, 200.25)]
+def test_weekly_top_cuisine_goes_by_commission(spark):
+    orders = table(spark, "food_orders", [
+        order(1, 1, 100, 0), order(2, 2, 100, 0), order(3, 3, 900, 50, rest=2), order(4, 4, 5000, 0, rest=3), order(5, 5, 5000, 0, rest=9),
+        order(6, 6, 40, 0, when="2025-01-13 00:00:00"), order(7, 7, 40, 0, when="2025-01-13 00:00:00", rest=2)])
+    restaurants = table(spark, "restaurants", [
+        (i, cuisine, D("100"), "Goa", f"LIC000000{i}", D("4.0"), 5) for i, cuisine in ((1, "Thai"), (2, "Dosa"), (3, None))])
+    led = ledger.net_orders(orders, table(spark, "order_items_cancelled", []))
+    # Thai has more orders in the first week, Dosa earns more; in the second they are equal.
+    assert sorted(map(tuple, partners.weekly_top_cuisine(led, restaurants).collect())) == [
+        (dt.date(2025, 1, 6), "Dosa", 225.0, 1, 81.82), (dt.date(2025, 1, 13), "Dosa", 10.0, 1, 50.0)]
 
 
 def test_gold_prospects_are_above_the_average_buyer(spark, city_case):

@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 
 from dabba.operators.sql_definitions import BY_QUERY
-from dabba.plans import jobs, maintenance
+from dabba.plans import jobs, maintenance, reporting
 from dabba.streaming import jobs as streaming
 
 from .conftest import duck_for, rows_equal
 
 
 def _job(name: str):
-    for module in (jobs, maintenance, streaming):
+    for module in (jobs, maintenance, streaming, reporting):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
@@ -34,7 +34,8 @@ def test_report_matches_sql(spark, sf001, name):
                                   "raw_table_profile", "orphan_reference_report", "order_integrity_check",
                                   "dedupe_raw_tables", "streaming_daily_revenue", "payment_mode_cancellations",
                                   "rating_band_performance", "hourly_delivery_performance", "funnel_dropoff",
-                                  "rider_city_load"])
+                                  "rider_city_load", "page_transitions", "channel_attribution", "cross_restaurant_combos",
+                                  "order_status_history", "streaming_cart_reminders", "weekly_top_cuisine"])
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     df = _job(name)(spark, odd)
     got = [tuple(r) for r in df.collect()]
