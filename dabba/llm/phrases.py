@@ -24,7 +24,7 @@ columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
@@ -119,34 +119,42 @@ def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]
     yield from held.items()
 
 
-def _rows(codes: np.ndarray | None, texts: Counter | None, n: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Counts as batches of ``COUNT_SCHEMA``: of codes, or of (language, phrase)."""
-    names = ["code", "lang", "phrase", "n"]
-    for at in range(0, len(codes) if codes is not None else 0, 500_000):
+_NAMES = ["code", "lang", "phrase", "n"]
+
+
+def _coded(codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of codes as batches of ``COUNT_SCHEMA``."""
+    for at in range(0, len(codes), 500_000):
         part = pa.array(codes[at:at + 500_000], pa.int64())
         none = pa.nulls(len(part), pa.string())
-        yield pa.RecordBatch.from_arrays([part, none, none, pa.array(n[at:at + 500_000], pa.int64())], names)
-    if texts:
-        langs, phrases = zip(*texts)
+        yield pa.RecordBatch.from_arrays([part, none, none, pa.array(n[at:at + 500_000], pa.int64())], _NAMES)
+
+
+def _spelt(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    """Counts of each language's phrases as batches of ``COUNT_SCHEMA``."""
+    for lang, own in counts.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(texts), pa.int64()), pa.array(langs, pa.string()),
-             pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(texts.values(), pa.int64())], names)
+            [pa.nulls(len(own), pa.int64()), pa.array([lang], pa.string()).take(pa.array(np.zeros(len(own), np.int64))),
+             pa.array(own.keys(), pa.binary()).cast(pa.string()), pa.array(own.values(), pa.int64())], _NAMES)
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every word, and under the phrase NULL those of all words of the language."""
-    counts: Counter = Counter()
+    counts: defaultdict[str, Counter] = defaultdict(Counter)
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for own in counts.values():
+            own.pop(b".", None)
+            own[None] = own.total()
+        yield from _spelt(counts)
+        counts.clear()
+
     for batch in batches:
         for lang, texts in _texts_by_language(batch):
-            found = Counter(_tokens(texts))
-            found.pop(b".", None)
-            counts[lang, None] += found.total()
-            for word, n in found.items():
-                counts[lang, word] += n
-        if len(counts) > MOST_TEXTS:
-            yield from _rows(None, counts)
-            counts = Counter()
-    yield from _rows(None, counts)
+            counts[lang].update(_tokens(texts))
+            if sum(map(len, counts.values())) > MOST_TEXTS:
+                yield from counted()
+    yield from counted()
 
 
 def tile_counts(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,14 +207,14 @@ def phrase_counter(lexicon: Lexicon):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = lexicon.by_language()
         pairs: list[tuple[np.ndarray, np.ndarray]] = []
-        texts: Counter = Counter()
+        texts: defaultdict[str, Counter] = defaultdict(Counter)
         held = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             if pairs:
                 codes, n = tile_counts(*(np.concatenate(p).astype(np.int64) for p in zip(*pairs)))
-                yield from _rows(codes, None, n)
-            yield from _rows(None, texts)
+                yield from _coded(codes, n)
+            yield from _spelt(texts)
             pairs.clear()
             texts.clear()
 
@@ -221,8 +229,9 @@ def phrase_counter(lexicon: Lexicon):
                 ranked = possible & (before >= 0) & (last >= 0)
                 pairs.append((before[ranked].astype(np.int32), last[ranked].astype(np.int32)))
                 held += len(pairs[-1][0])
-                texts.update((lang, b" ".join(tokens[i:i + more + 1])) for i in np.flatnonzero(possible & ~ranked).tolist())
-                if held > MOST_PAIRS or len(texts) > MOST_TEXTS:
+                if len(others := np.flatnonzero(possible & ~ranked)):
+                    texts[lang].update(b" ".join(tokens[i:i + more + 1]) for i in others.tolist())
+                if held > MOST_PAIRS or sum(map(len, texts.values())) > MOST_TEXTS:
                     yield from counted()
                     held = 0
         yield from counted()
