@@ -48,7 +48,7 @@ def _split(df: DataFrame, ts: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return df.where(F.col(ts) < cut), df.where(F.col(ts) >= cut)
 
 
-def _log_loss(label: str, prob: Column) -> Column:
+def log_loss(label: str, prob: Column) -> Column:
     """Mean log loss of probabilities ``prob`` against 0/1 ``label`` (an aggregate expression)."""
     p = F.least(F.greatest(prob, F.lit(1e-15)), F.lit(1 - 1e-15))
     return F.avg(-(F.col(label) * F.log(p) + (1 - F.col(label)) * F.log(1 - p)))
@@ -56,8 +56,8 @@ def _log_loss(label: str, prob: Column) -> Column:
 
 def _log_losses(scored: DataFrame, label: str, prob: str, base_rate: Column) -> DataFrame:
     """One row: the model's log loss and that of always predicting the training base rate."""
-    return scored.agg(_log_loss(label, F.col(prob)).alias("log_loss"),
-                      _log_loss(label, base_rate).alias("baseline_log_loss"))
+    return scored.agg(log_loss(label, F.col(prob)).alias("log_loss"),
+                      log_loss(label, base_rate).alias("baseline_log_loss"))
 
 
 def order_features(ledger: DataFrame, sessions: DataFrame, users: DataFrame, restaurants: DataFrame,

@@ -21,12 +21,12 @@ MORE = 20  # candidates from the buyer's own city beyond those that are recommen
 TASTE = 1.0  # weight of the learned taste against popularity
 
 
-def buyer_orders(ledger: DataFrame, sessions: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """``user_id``, ``restaurant_id``, ``city`` and ``order_time`` of completed orders by registered users at known restaurants."""
-    done = ledger.where(F.col("order_status") == COMPLETED).select("app_session_id", "restaurant_id", "order_time")
+def buyer_orders(ledger: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """``user_id``, ``restaurant_id``, ``order_time`` and ``revenue`` of the completed orders of registered users."""
+    done = ledger.where(F.col("order_status") == COMPLETED).select(
+        "app_session_id", "restaurant_id", "order_time", F.col("gross_platform_revenue_per_order").alias("revenue"))
     signed_in = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id")
-    return (done.join(signed_in, "app_session_id").join(users.select("user_id"), "user_id")
-            .join(restaurants.select("restaurant_id", "city"), "restaurant_id").select("user_id", "restaurant_id", "city", "order_time"))
+    return done.join(signed_in, "app_session_id").join(users.select("user_id"), "user_id").drop("app_session_id")
 
 
 def popular_restaurants(visits: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def recommend(orders: DataFrame, restaurants: DataFrame, wanted: int = 10, cutof
               model_path: str | None = None) -> ModelRun:
     """``wanted`` new restaurants for every buyer before ``cutoff``, best first, with the share of buyers who later went to one.
 
-    ``orders`` comes from :func:`buyer_orders` and is read several times.  The
+    ``orders`` comes from :func:`buyer_orders`, with each restaurant's ``city``, and is read several times.  The
     comparison recommends each buyer's most popular new restaurants, those of
     their main city first.
     """

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.operators import (approximate, baskets, combos, customers, growth, journeys, ledger, models, operations, partners,
-                             recommendations)
+from dabba.operators import (approximate, baskets, churn, combos, customers, forecasts, growth, journeys, ledger, models,
+                             operations, partners, recommendations)
 from dabba.operators import sessions as sessions_ops
 from dabba.plans.maintenance import new_run_folder
 from dabba.session import work_root
@@ -391,13 +391,34 @@ def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
 def restaurant_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten new restaurants for every buyer; the model and its held-out share of hits are stored."""
     m = Marketplace(spark, folder)
-    orders = _kept(recommendations.buyer_orders(_ledger(m), m.sessions, m.users, m.restaurants))
+    cities = m.restaurants.select("restaurant_id", "city")
+    orders = _kept(recommendations.buyer_orders(_ledger(m), m.sessions, m.users).join(cities, "restaurant_id"))
     out = _model_folder(spark, "restaurant_recommendations", folder)
     run = recommendations.recommend(orders, m.restaurants, model_path=f"{out}/model")
     _save_metrics(spark, run, f"{out}/metrics")
     return run.predictions
 
 
+def city_hour_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected orders per city and hour of the coming week; the model and its held-out error are stored."""
+    m = Marketplace(spark, folder)
+    features = _kept(forecasts.demand_features(forecasts.hourly_demand(m.orders, m.restaurants)))
+    out = _model_folder(spark, "city_hour_demand", folder)
+    run = forecasts.demand_forecast(features, model_path=f"{out}/model")
+    _save_metrics(spark, run, f"{out}/metrics")
+    return run.predictions
+
+
+def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer's probability of not ordering again for two months; the model and its held-out log loss are stored."""
+    m = Marketplace(spark, folder)
+    orders = _kept(recommendations.buyer_orders(_ledger(m), m.sessions, m.users))
+    out = _model_folder(spark, "churn_risk", folder)
+    run = churn.churn_risk(orders, m.sessions, model_path=f"{out}/model")
+    _save_metrics(spark, run, f"{out}/metrics")
+    return run.predictions
+
+
 def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     rfm = customer_rfm_scores(spark, folder).select("user_id", "recency_days", "frequency", "platform_clv")
     out = _model_folder(spark, "customer_segments", folder)

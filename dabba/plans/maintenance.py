@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.operators import quality
+from dabba.operators import labels, quality
 from dabba.session import work_dir
 from dabba.sources.tables import ROW_IDS, TABLE_NAMES, Marketplace
 
@@ -48,6 +48,23 @@ def order_integrity_check(spark: SparkSession, folder: str, out: str | None = No
     return spark.read.parquet(out)
 
 
+def standardise_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the tables with one spelling per label, and report every replaced value.
+
+    The replacements are stored first, so the report and all tables follow the
+    same list.  A run over the stored tables finds nothing to replace.
+    """
+    m = Marketplace(spark, folder)
+    out = out or new_run_folder(spark, "standardise_labels", folder)
+    names = list(dict.fromkeys(table for columns in labels.LABEL_GROUPS.values() for table, _ in columns))
+    labels.replacements(labels.label_counts({name: m.raw(name) for name in names})).write.parquet(f"{out}/replacements")
+    changes = spark.read.parquet(f"{out}/replacements")
+    sizes = {(r["table_name"], r["column_name"]): r["count"] for r in changes.groupBy("table_name", "column_name").count().collect()}
+    for name in names:
+        labels.with_clean_labels(m.raw(name), name, changes, sizes).write.parquet(f"{out}/tables/{name}.parquet")
+    return changes
+
+
 def dedupe_raw_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write a copy of each table with every distinct row once, quarantine rows of conflicting keys,
     and report rows in, rows out, rows dropped and key conflicts per table.
