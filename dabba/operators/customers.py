@@ -359,3 +359,22 @@ def gold_prospects(users: DataFrame, sessions: DataFrame, ledger: DataFrame) ->
     mean = buyers.select(F.avg("platform_clv")).scalar()
     return buyers.where(~is_exactly("gold_member", "Yes") & (F.col("platform_clv") > mean)).select(
         "user_id", "name", "frequency", F.col("platform_clv").cast("double"), F.col("total_spent").cast("double"))
+
+
+def gold_trial_candidates(users: DataFrame, sessions: DataFrame, ledger: DataFrame, free_above: int = 199) -> DataFrame:
+    """Repeat buyers without gold membership, ranked by platform revenue, with the fees that a membership would have saved.
+
+    Members pay no fee on orders above ``free_above``.  Orders are summed per
+    user before the users are joined.
+    """
+    done = ledger.where(F.col("order_status") == COMPLETED)
+    signed_in = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id")
+    waived = F.when(F.col("total_price") > free_above, F.col("delivery_fee_paid"))
+    buyers = done.join(signed_in, "app_session_id").groupBy("user_id").agg(
+        F.count("*").alias("completed_orders"), F.sum("gross_platform_revenue_per_order").alias("platform_clv"),
+        F.coalesce(F.sum(waived), dec(0)).cast("double").alias("waivable_fees")).where("completed_orders > 1")
+    others = users.where(~is_exactly("gold_member", "Yes")).select("user_id")
+    work_root(users.sparkSession)
+    found = buyers.join(others, "user_id").checkpoint()  # ranking reads the buyers several times
+    ranked = rank_values(found, "platform_clv", ascending=False, nulls_first=False, out="ranking")
+    return ranked.select("ranking", "user_id", "completed_orders", F.col("platform_clv").cast("double").alias("platform_clv"), "waivable_fees")

@@ -104,6 +104,32 @@ def net_orders(orders: DataFrame, cancelled: DataFrame, commission: str = "0.25"
                          *status_columns(cancel_seen, F.col("_rescued"), commission, rescue_loss))
 
 
+def rate_scenarios(orders: DataFrame, cancelled: DataFrame, commissions: tuple[str, ...] = ("0.20", "0.25", "0.30"),
+                   rescue_losses: tuple[str, ...] = ("0.40", "0.50", "0.60")) -> DataFrame:
+    """Revenue, loss and avoided loss of the whole ledger for every pair of a commission and a rescue loss rate.
+
+    A ledger under other rates differs only by factors on three sums, so the
+    orders are read and summed once for all pairs.
+    """
+    led = net_orders(orders, cancelled)
+    gross, done = F.col("total_price") + F.col("delivery_fee_paid"), F.col("order_status") == COMPLETED
+    known = gross.isNotNull()
+
+    def total(test: F.Column, value: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(test & known, value)), dec(0))
+
+    sums = led.agg(
+        total(done, F.col("total_price")).alias("price"), total(done, F.col("delivery_fee_paid")).alias("fees"),
+        total(F.col("order_status") == RESCUED, gross).alias("rescued"), total(F.col("order_status") == CANCELLED, gross).alias("cancelled"))
+    rates = F.array(*[F.struct(dec(c).cast("decimal(3,2)").alias("commission_rate"), dec(r).cast("decimal(3,2)").alias("rescue_loss_rate"))
+                      for c in commissions for r in rescue_losses])
+    commission, kept = F.col("commission_rate"), F.col("rescue_loss_rate")
+    return sums.select("*", F.inline(rates)).select(
+        "commission_rate", "rescue_loss_rate", (commission * F.col("price") + F.col("fees")).cast("double").alias("gross_platform_revenue"),
+        (F.col("cancelled") + kept * F.col("rescued")).cast("double").alias("total_loss"),
+        ((1 - kept) * F.col("rescued")).cast("double").alias("loss_avoided"))
+
+
 def user_session_orders(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Users with their sessions and each session's orders, keeping users without sessions.
 

@@ -755,8 +755,31 @@ SELECT week_start, cuisine, CAST(commission AS DOUBLE) AS commission, n AS compl
 FROM t QUALIFY row_number() OVER (PARTITION BY week_start ORDER BY commission DESC, n DESC, cuisine) = 1
 """
 
+GOLD_TRIAL_CANDIDATES = LEDGER_CTE + """
+, b AS (SELECT user_id, count(DISTINCT order_id) AS n, sum(rev) AS clv,
+          coalesce(sum(CASE WHEN total_price > 199 THEN delivery_fee_paid END), 0) AS fees
+        FROM uso WHERE order_status = 'Completed' AND gold_member IS DISTINCT FROM 'Yes' GROUP BY user_id HAVING n > 1)
+SELECT CAST(rank() OVER (ORDER BY clv DESC NULLS LAST) AS INT) AS ranking, user_id, n AS completed_orders,
+  CAST(clv AS DOUBLE) AS platform_clv, CAST(fees AS DOUBLE) AS waivable_fees FROM b
+"""
+
+LEDGER_RATE_SCENARIOS = LEDGER_CTE + """
+, c3 AS (SELECT CAST(unnest([0.20, 0.25, 0.30]) AS DECIMAL(3,2)) AS commission_rate),
+r3 AS (SELECT CAST(unnest([0.40, 0.50, 0.60]) AS DECIMAL(3,2)) AS rescue_loss_rate),
+x AS (SELECT *, total_price + delivery_fee_paid AS gross FROM ledger, c3, r3)
+SELECT commission_rate, rescue_loss_rate,
+  CAST(coalesce(sum(CASE WHEN order_status = 'Completed' THEN commission_rate * total_price + delivery_fee_paid END), 0) AS DOUBLE)
+    AS gross_platform_revenue,
+  CAST(coalesce(sum(CASE order_status WHEN 'Cancelled' THEN gross WHEN 'Completed' THEN 0 ELSE rescue_loss_rate * gross END), 0) AS DOUBLE)
+    AS total_loss,
+  CAST(coalesce(sum(CASE WHEN order_status = 'Food Rescue Availed' THEN (1 - rescue_loss_rate) * gross END), 0) AS DOUBLE) AS loss_avoided
+FROM x GROUP BY ALL
+"""
+
 # Query name -> SQL, for every report whose result the SQL states exactly.
 BY_QUERY: dict[str, str] = {
+    "gold_trial_candidates": GOLD_TRIAL_CANDIDATES,
+    "ledger_rate_scenarios": LEDGER_RATE_SCENARIOS,
     "page_transitions": PAGE_TRANSITIONS,
     "channel_attribution": CHANNEL_ATTRIBUTION,
     "cross_restaurant_combos": CROSS_RESTAURANT_COMBOS,

@@ -309,6 +309,16 @@ def cross_restaurant_combos(spark: SparkSession, folder: str) -> DataFrame:
     return combos.cross_restaurant_combos(_ledger(m), m.order_items, m.sessions, m.menu, m.restaurants)
 
 
+def gold_trial_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return customers.gold_trial_candidates(m.users, m.sessions, _ledger(m))
+
+
+def ledger_rate_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    m = Marketplace(spark, folder)
+    return ledger.rate_scenarios(m.orders, m.raw("order_items_cancelled"))
+
+
 # -- journeys ---------------------------------------------------------------
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,9 @@ type, or its first column is empty; rejected records go to a quarantine table
 with the file name and the line they start on.  A file whose header does not
 name the schema's columns in order stops its whole table: nothing is loaded.
 
+A file is parsed once, in splits, unless a value of the table holds a line
+break.  Only then is a line no longer a record, and each file needs one task.
+
 CSV dialect: comma separated, a header line, values in double quotes when they
 hold commas, quotes (doubled), blanks or line breaks, an empty unquoted field
 for NULL (a quoted empty field is the empty string), timestamps as
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +36,6 @@ CSV_OPTIONS: dict[str, str] = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": _NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -62,13 +65,18 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
-def header_matches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One row per file under ``path``: ``file`` and whether its first line is the schema's header."""
+def file_facts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One row per file under ``path``: ``file``, whether its first line is the schema's header, and whether values hold line breaks.
+
+    A line with an odd number of quotes begins or ends such a value.
+    """
     expected = ",".join(f.name for f in schema.fields)
-    first = spark.read.text(path).where(F.input_file_block_start() == 0).select(
-        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_id"), F.col("value")
-    ).groupBy("file").agg(F.min_by("value", "_id").alias("first_line"))
-    return first.select("file", (F.regexp_replace("first_line", "\r$", "") == F.lit(expected)).alias("header_ok"))
+    value = F.col("value")
+    quotes = F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"), F.monotonically_increasing_id().alias("id"),
+        (F.regexp_replace(value, "\r$", "") == F.lit(expected)).alias("named"), (quotes % 2 == 1).alias("open"))
+    return lines.groupBy("file").agg(F.min_by("named", F.struct("block", "id")).alias("header_ok"), F.bool_or("open").alias("line_breaks"))
 
 
 def _line_breaks(schema: T.StructType) -> Column:
@@ -80,36 +88,50 @@ def _line_breaks(schema: T.StructType) -> Column:
     return F.when(F.col(_CORRUPT).isNotNull(), breaks(F.col(_CORRUPT))).otherwise(sum(texts, F.lit(0)))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse one table's CSV files: (loaded rows, rejected records, per-file header check)."""
+def parsed_records(spark: SparkSession, path: str, name: str, facts: DataFrame) -> DataFrame:
+    """All records of one table's files in its declared types, with the file, the split and a number that follows their order.
+
+    They are kept on the executors' disks.  So a file is parsed once for several
+    results, and every column is checked, whatever a result reads.
+    """
+    breaks = facts.agg(F.bool_or("line_breaks")).first()[0]
+    schema = T.StructType(SCHEMAS[name].fields + [T.StructField(_CORRUPT, T.StringType())])
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(bool(breaks)).lower()).schema(schema)
+    records = reader.csv(path).select("*", F.input_file_name().alias("_file"), F.input_file_block_start().alias("_block"),
+                                      F.monotonically_increasing_id().alias("_id"))
+    return records.persist(StorageLevel.DISK_ONLY)
+
+
+def loaded_and_rejected(parsed: DataFrame, name: str, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid rows of :func:`parsed_records`, and the others with their file, line and reason."""
     schema = SCHEMAS[name]
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = spark.read.options(**CSV_OPTIONS).schema(with_corrupt).csv(path).select(
-        "*", F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_id")
-    )
-    headers = header_matches(spark, path, schema)
     key = schema.fields[0].name
     bad = F.col(_CORRUPT).isNotNull() | F.col(key).isNull()
-    stopped = ~F.coalesce(headers.select(F.bool_and("header_ok")).scalar(), F.lit(False))
+    stopped = ~F.coalesce(facts.select(F.bool_and("header_ok")).scalar(), F.lit(False))
     loaded = parsed.where(~bad & ~stopped).select(*[f.name for f in schema.fields])
-    # A file is parsed by one task (multi-line records), so ids within a file are
-    # consecutive: the record number is the id less the file's first id, plus one.
-    # Its line is further down by the header and the line breaks inside earlier
-    # records, so only records with such breaks meet the rejected ones.
-    # The per-file table has one row per file, which the driver already lists.
-    starts = parsed.groupBy(F.col("_file").alias("_f")).agg(F.min("_id").alias("_first"))
+    # One task parses a split, so ids within it are consecutive: a record's place in its file is the id less the
+    # split's first id, plus the records of the splits before.  Its line is further down by the header and the line
+    # breaks inside earlier records, so only records with such breaks meet the rejected ones.
+    splits = parsed.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier_splits = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_block", (F.coalesce(F.sum("_n").over(earlier_splits), F.lit(0)) - F.col("_first")).alias("_offset"))
     noted = parsed.withColumns({"_breaks": _line_breaks(schema), "_rejected": bad | stopped}).where("_rejected or _breaks > 0")
-    earlier = Window.partitionBy("_file").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_file").orderBy("_block", "_id").rowsBetween(Window.unboundedPreceding, -1)
     noted = noted.withColumn("_shift", F.coalesce(F.sum("_breaks").over(earlier), F.lit(0)))
-    line = (F.col("_id") - F.col("_first") + 2 + F.col("_shift")).cast("bigint")
-    rejected = noted.where("_rejected").join(F.broadcast(starts), F.col("_file") == F.col("_f")).select(
-        F.col("_file").alias("file"), line.alias("line"),
+    rejected = noted.where("_rejected").join(splits, ["_file", "_block"]).select(
+        F.col("_file").alias("file"), (F.col("_id") + F.col("_offset") + 2 + F.col("_shift")).cast("bigint").alias("line"),
         F.when(stopped, F.lit("header does not match the schema"))
         .when(F.col(_CORRUPT).isNotNull(), F.lit("wrong field count or unparsable value"))
         .otherwise(F.lit(f"{key} is empty")).alias("reason"),
         F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*[f.name for f in schema.fields]))).alias("raw"),
     )
-    return loaded, rejected, headers
+    return loaded, rejected
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse one table's CSV files: (loaded rows, rejected records, facts per file)."""
+    facts = file_facts(spark, path, SCHEMAS[name])
+    return *loaded_and_rejected(parsed_records(spark, path, name, facts), name, facts), facts
 
 
 def ingest_csv_tables(spark: SparkSession, csv_folder: str, out: str) -> DataFrame:
@@ -121,10 +143,15 @@ def ingest_csv_tables(spark: SparkSession, csv_folder: str, out: str) -> DataFra
     """
     parts = []
     for name in TABLE_NAMES:
-        loaded, rejected, _ = read_csv_table(spark, csv_path(csv_folder, name), name)
+        path = csv_path(csv_folder, name)
+        facts = file_facts(spark, path, SCHEMAS[name]).persist(StorageLevel.DISK_ONLY)
+        parsed = parsed_records(spark, path, name, facts)
+        loaded, rejected = loaded_and_rejected(parsed, name, facts)
         table_out, quarantine_out = f"{out}/tables/{name}.parquet", f"{out}/quarantine/{name}"
         loaded.write.mode("errorifexists").parquet(table_out)
         rejected.write.mode("errorifexists").parquet(quarantine_out)
+        parsed.unpersist()
+        facts.unpersist()
         n_loaded = spark.read.parquet(table_out).select(F.count("*")).scalar()
         n_rejected = spark.read.parquet(quarantine_out).select(F.count("*")).scalar()
         parts.append(spark.range(1).select(

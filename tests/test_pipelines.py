@@ -55,6 +55,24 @@ def test_csv_records_are_typed_or_quarantined(spark):
     assert [r["header_ok"] for r in headers.collect()] == [True]
 
 
+def test_csv_without_line_breaks_is_read_in_splits(spark):
+    folder = _new_folder()
+    for part in range(2):
+        with open(os.path.join(folder, f"{part}.csv"), "w", encoding="utf-8") as f:
+            f.write("food_item_id,restaurant_id,fooditem_name,price\n")
+            # Made-up dishes; every 500th line of the first file has a bad price.
+            f.writelines(f'{i},10,"Dosa, no. {i}",{"x" if part == 0 and i % 500 == 0 else 1}\n' for i in range(2, 3000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        loaded, rejected, _ = read_csv_table(spark, folder, "menu")
+        assert loaded.rdd.getNumPartitions() > 4
+        assert loaded.count() == 2 * 2998 - 5
+        assert sorted(r["line"] for r in rejected.collect()) == [500, 1000, 1500, 2000, 2500]
+        assert loaded.where("food_item_id = 2999").first()["fooditem_name"] == "Dosa, no. 2999"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_file_with_wrong_header_loads_nothing(spark):
     folder = _new_folder()
     path = os.path.join(folder, "menu.csv")

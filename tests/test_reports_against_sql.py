@@ -35,7 +35,8 @@ def test_report_matches_sql(spark, sf001, name):
                                   "dedupe_raw_tables", "streaming_daily_revenue", "payment_mode_cancellations",
                                   "rating_band_performance", "hourly_delivery_performance", "funnel_dropoff",
                                   "rider_city_load", "page_transitions", "channel_attribution", "cross_restaurant_combos",
-                                  "order_status_history", "streaming_cart_reminders", "weekly_top_cuisine"])
+                                  "order_status_history", "streaming_cart_reminders", "weekly_top_cuisine",
+                                  "gold_trial_candidates", "ledger_rate_scenarios"])
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     df = _job(name)(spark, odd)
     got = [tuple(r) for r in df.collect()]
