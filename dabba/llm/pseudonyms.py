@@ -12,11 +12,11 @@ can undo the replacement.
 | email | an address with a dotted domain; all but the top-level domain is permuted |
 | card | 13 to 19 digits with a valid Luhn check digit |
 | iban | a valid ISO 7064 remainder; country kept, check digits renewed |
-| phone | North American numbers, or + and 8 to 15 digits |
+| phone | North American numbers, also without separators, or + and 8 to 15 digits |
 | ssn | area, group and serial in the issued ranges |
 | ip | four numbers up to 255 |
-| date | day, month and year of a real date from 1900 to 2099 |
-| secret | access keys, and values named password or token |
+| date | day, month and year of a real date from 1900 to 2099, also in a timestamp |
+| secret | access keys, and values named password or token, up to a blank or quote |
 
 Defined cases: a null text stays null; a text without such values is returned
 unchanged; repeated rows are treated alike; all other columns are kept.
@@ -36,20 +36,21 @@ from pyspark.sql import functions as F
 from dabba.llm.feistel import permuted
 
 KEY_SETTING = "dabba.pseudonym.key"
+SECRET_PART = 128
 
 _DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 _EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9-])")
 _DIGIT = re.compile(r"\d")
-_SECRET = re.compile(r"\b(?:AKIA|ASIA)(?P<id>[A-Z0-9]{16})\b|\b(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?(?P<value>[A-Za-z0-9_+/-]{8,128})")
+_SECRET = re.compile(r"\b(?:AKIA|ASIA)(?P<id>[A-Z0-9]{16})\b|\b(?:password|passwd|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?(?P<value>[^\s\"']{8,})")
 _NUMBER = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))"
-    r"|(?P<date>\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-]|\.\d)"
+    r"|(?P<date>\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?:(?=T\d\d:)|(?![\w/-]|\.\d))"
     r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w@]|\.\d)"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ().-]{0,2}\d){7,14})(?!\w)"
+    r"|(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ ().-]{0,2}\d){7,14}|[2-9]\d\d[2-9]\d{6}(?![ -]?\d))(?!\w)"
     r"|(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r")")
 _GAP = re.compile(r"[ -]")
@@ -167,7 +168,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
         name, _, top = value.rpartition(".")
         return f"{_mixed(name, key, 'email')}.{top}"
     if kind in ("id", "value"):
-        return _mixed(value, key, "secret")
+        # Long values are permuted in parts, as the work grows with the square of a part's length.
+        return "".join(_mixed(value[at:at + SECRET_PART], key, f"secret {at}" if at else "secret") for at in range(0, len(value), SECRET_PART))
     return _CHECKED[kind](value, key) or value
 
 
@@ -212,8 +214,9 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
 
     if "@" in text:
         text = _EMAIL.sub(swap, text)
+    text = _SECRET.sub(swap, text)
     if _DIGIT.search(text):
-        text, numbers = _numbers_replaced(_SECRET.sub(swap, text), key)
+        text, numbers = _numbers_replaced(text, key)
         found += numbers
     return text, found
 

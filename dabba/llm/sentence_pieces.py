@@ -33,6 +33,7 @@ from dabba.llm.stored import stored
 from dabba.llm.tokenizing import tokenizer_path
 
 BLANK = "▁"
+LONG_BLANKS = 16
 WORDS_A_TASK = 40_000
 CUT = "\x1f"
 COMMON_SHARE = 1 / 50_000
@@ -80,13 +81,26 @@ def encode_words(words: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame
     edge = F.struct("rank", "start", (F.col("start") + F.col("size")).alias("end"), "id")
     lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
-    def merge(ends: Column, e: Column) -> Column:
-        inside = F.filter(ends, lambda x: (x > e["start"]) & (x < e["end"]))
-        joins = (F.size(inside) == 1) & F.array_contains(ends, e["start"]) & F.array_contains(ends, e["end"])
-        return F.when(joins, F.array_except(ends, inside)).otherwise(ends)
+    def inside(ends: Column, e: Column) -> Column:
+        return F.filter(ends, lambda x: (x > e["start"]) & (x < e["end"]))
+
+    def joins(ends: Column, e: Column) -> Column:
+        return F.array_contains(ends, e["start"]) & F.array_contains(ends, e["end"]) & (F.size(inside(ends, e)) == 1)
 
-    merges = F.filter("edges", lambda e: e["end"] - e["start"] > 1)
-    ends = lattice.select("word", "edges", F.aggregate(merges, F.sequence(F.lit(0), n), merge).alias("ends"))
+    def merge(ends: Column, e: Column) -> Column:
+        return F.when(joins(ends, e), F.array_except(ends, inside(ends, e))).otherwise(ends)
+
+    def merge_best(ends: Column, _: Column) -> Column:
+        best = F.slice(F.filter("merges", lambda e: joins(ends, e)), 1, 1)  # or none
+        return F.aggregate(best, ends, lambda now, e: F.array_except(now, inside(now, e)))
+
+    # One pass in order of rank does for nearly all words.  In long runs of blanks, a merge makes a better one possible
+    # that has had its turn.  These and words with merges left take the best possible merge again and again.
+    symbols = F.sequence(F.lit(0), n)
+    once = lattice.withColumn("merges", F.filter("edges", lambda e: e["end"] - e["start"] > 1)).withColumn(
+        "ends", F.aggregate("merges", symbols, merge))
+    unfinished = F.contains("word", F.lit(BLANK * LONG_BLANKS)) | F.exists("merges", lambda e: joins(F.col("ends"), e))
+    ends = once.select("word", "edges", F.when(unfinished, F.aggregate(symbols, symbols, merge_best)).otherwise(F.col("ends")).alias("ends"))
 
     def ids(start: Column, i: Column) -> Column:
         end = F.get("ends", i + 1)

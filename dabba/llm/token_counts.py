@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.llm.tokenizing import encoder, tokenizer_json, tokenizer_path, version_digest
-from dabba.session import work_dir
+from dabba.session import state_dir
 from dabba.sources import storage
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
@@ -63,7 +63,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, *, id_col: st
 
 
 def document_token_counts(spark: SparkSession, folder: str, context: int = 1024) -> DataFrame:
-    """Per document of ``folder``: bytes, tokens, and whether the text is longer than ``context`` tokens."""
+    """Per document of ``folder``: bytes, tokens, and whether the text is longer than ``context`` tokens.
+
+    All corpora share one cache, which outlives changes of this library.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    counts = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), work_dir(spark, "token_counts", folder))
+    counts = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), state_dir(spark, "token_counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > context)

@@ -65,6 +65,14 @@ def test_sentence_pieces_equal_the_library_and_decode_back(docs, monkeypatch, lo
     assert all(r.text == TEXTS[r.doc_id].replace("▁", " ") for r in sentence_pieces.decode(encoded, model).collect() if TEXTS[r.doc_id])
 
 
+def test_sentence_pieces_of_long_blanks_equal_the_library(spark):
+    model = tokenizer_path("piece_bpe_32k.model")
+    texts = [f"{' ' * n}if x:\n{' ' * (n // 2)}y" for n in (1, 2, 9, 15, 16, 17, 18, 20, 24, 31, 40)]
+    encoded = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    library = SentencePieceProcessor(model_file=model)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t) for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     random = np.random.default_rng(1)
     base = [f"w{i}" for i in range(60)]
@@ -137,6 +145,8 @@ def test_pseudonyms_keep_format_and_links(docs):
     ("4111111111111111 28.2.2021", ["4111111111111111", "28.2.2021"], 2),
     ("order 1234 4111 1111 1111 1111", ["4111 1111 1111 1111"], 1),
     ("DE89370400440532013000 EUR", ["DE89370400440532013000"], 1),
+    ("call 2125550123, not 1700000000", ["2125550123"], 1),
+    ("at 2021-02-28T10:00:00Z", ["2021-02-28"], 1),
 ])
 def test_numbers_are_found_next_to_others(text, hidden, n):
     key = b"a key made up for this test"
@@ -148,6 +158,15 @@ def test_numbers_are_found_next_to_others(text, hidden, n):
     assert pseudonyms.pseudonymised(text, key) == (want, n)
 
 
+def test_secrets_are_replaced_as_a_whole():
+    key = b"a key made up for this test"
+    for secret in ("Tr0ub4dor&3xyz!", "correcthorse", "x" * 300 + "&last"):  # made up
+        text, n = pseudonyms.pseudonymised(f'password="{secret}" and more', key)
+        parts = text.removeprefix('password="').split('"')
+        assert n == 1 and parts[1] == " and more" and len(parts[0]) == len(secret)
+        assert not any(a == b and len(a) > 3 for a, b in zip(parts[0].split("&"), secret.split("&")))
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int") % 90).alias("html"))
     records = warc_fixity.warc_records(pages)
