@@ -65,8 +65,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str, *, id_col: st
 def document_token_counts(spark: SparkSession, folder: str, context: int = 1024) -> DataFrame:
     """Per document of ``folder``: bytes, tokens, and whether the text is longer than ``context`` tokens.
 
-    All corpora share one cache, which outlives changes of this library.
+    The corpus keeps its cache across changes of this library.  To share one between corpora, give
+    :func:`count_tokens` the same folder.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    counts = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), state_dir(spark, "token_counts"))
+    counts = count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), state_dir(spark, "token_counts", folder))
     return counts.withColumn("over_limit", F.col("n_tokens") > context)

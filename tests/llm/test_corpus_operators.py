@@ -51,6 +51,11 @@ def test_token_counts_come_from_the_cache_on_a_second_run(docs, tmp_path):
     library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     assert first == [(i, len((t or "").encode()), len(library.encode(t or "").ids)) for i, t in enumerate(TEXTS)]
     assert run() == first
+    # Another corpus with the same cache only adds its new text.
+    other = docs.select("doc_id", F.when(F.col("doc_id") == 3, "new").otherwise(F.col("text")).alias("text"))
+    rows = lambda: docs.sparkSession.read.parquet(f"{tmp_path}/*").count()
+    before = rows()
+    assert token_counts.count_tokens(other, tokenizer_path("byte_bpe_50k.json"), str(tmp_path)).count() == len(first) and rows() == before + 1
 
 
 @pytest.mark.parametrize("longest_common", [64, 3])
