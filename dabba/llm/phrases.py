@@ -47,8 +47,8 @@ BITMAP_BITS = 1 << 25
 
 MOST_BYTES = 1 << 20  # of text that a task splits into words at a time
 # How much a task gathers before it hands on its counts.
-MOST_PAIRS = 2_000_000
-MOST_TEXTS = 400_000
+MOST_PAIRS = 1_000_000
+MOST_TEXTS = 200_000
 
 COUNT_SCHEMA = "code long, lang string, phrase string, n long"
 
@@ -124,10 +124,10 @@ _NAMES = ["code", "lang", "phrase", "n"]
 
 def _coded(codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of codes as batches of ``COUNT_SCHEMA``."""
-    for at in range(0, len(codes), 500_000):
-        part = pa.array(codes[at:at + 500_000], pa.int64())
+    for at in range(0, len(codes), 100_000):
+        part = pa.array(codes[at:at + 100_000], pa.int64())
         none = pa.nulls(len(part), pa.string())
-        yield pa.RecordBatch.from_arrays([part, none, none, pa.array(n[at:at + 500_000], pa.int64())], _NAMES)
+        yield pa.RecordBatch.from_arrays([part, none, none, pa.array(n[at:at + 100_000], pa.int64())], _NAMES)
 
 
 def _spelt(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
