@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dabba.operators.ledger import COMPLETED
+from dabba.operators.ledger import COMPLETED, of_users
 
 # Sketch size 2 ** 14 buckets: about 0.8% relative standard error.
 DEFAULT_LG_K = 14
@@ -32,7 +32,7 @@ def approx_monthly_buyers(users: DataFrame, sessions: DataFrame, orders: DataFra
     s = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id").distinct()
     ts = F.col("order_time")
     o = orders.select("app_session_id", "order_time")
-    joined = o.join(s, "app_session_id", "inner").join(users.select("user_id"), "user_id", "left_semi")
+    joined = of_users(o.join(s, "app_session_id", "inner"), users)
     return joined.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
         approx_distinct("user_id", lg_k).cast("bigint").alias("approx_buyers")
     ).orderBy("year", "month")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dabba.functions.expressions import count_if, dec, is_exactly, pct, ratio
 from dabba.functions.ranking import rank_values
 from dabba.operators.growth import _per_user_activity, channel_of
-from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED
+from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED, of_users
 from dabba.operators.sessions import cart_sessions, orders_per_session
 from dabba.session import work_root
 
@@ -214,7 +214,7 @@ def order_value_wallet(ledger: DataFrame, bands=DEFAULT_VALUE_BANDS, mode: str =
 
 def _buyer_months(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Distinct (registered user, month start) pairs with a completed order; at most one row per user and month."""
-    orders = _completed_per_user(sessions, ledger).join(users.select("user_id"), "user_id", "left_semi")
+    orders = of_users(_completed_per_user(sessions, ledger), users)
     return orders.select("user_id", F.trunc(F.to_date("order_time"), "month").alias("month")).distinct()
 
 
@@ -256,11 +256,7 @@ def first_order_channel(users: DataFrame, sessions: DataFrame, ledger: DataFrame
     found with a per-user minimum of (time, id, source) aggregated map-side.
     """
     s = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id", "utm_source")
-    orders = (
-        ledger.where(F.col("order_status") == COMPLETED)
-        .join(s, "app_session_id", "inner")
-        .join(users.select("user_id"), "user_id", "left_semi")
-    )
+    orders = of_users(ledger.where(F.col("order_status") == COMPLETED).join(s, "app_session_id", "inner"), users)
     first = orders.groupBy("user_id").agg(
         F.min(F.struct("order_time", "order_id", "utm_source")).alias("_first")
     )
@@ -296,10 +292,8 @@ def repeat_order_gaps(users: DataFrame, sessions: DataFrame, ledger: DataFrame)
     active days of the user, so no user's whole history has to sit in one window
     partition: the cross-day step sees at most one row per user and day.
     """
-    orders = (
-        _completed_per_user(sessions, ledger).join(users.select("user_id"), "user_id", "left_semi")
-        .select("user_id", "order_time", F.to_date("order_time").alias("_day"))
-    )
+    orders = of_users(_completed_per_user(sessions, ledger), users).select(
+        "user_id", "order_time", F.to_date("order_time").alias("_day"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     secs = F.timestamp_diff("MICROSECOND", epoch, F.col("order_time")) / F.lit(1_000_000.0)
     orders = orders.withColumn("_t", secs)
@@ -333,7 +327,7 @@ def gold_fee_audit(users: DataFrame, sessions: DataFrame, ledger: DataFrame, fre
         (F.col("order_status") == COMPLETED) & (F.col("total_price") > dec(free_above)) & (fee.isNull() | (fee > dec(0)))
     )
     return (
-        orders.join(s, "app_session_id", "inner").join(gold, "user_id", "left_semi")
+        of_users(orders.join(s, "app_session_id", "inner"), gold)
         .select("order_id", "user_id", "order_time", "total_price", "delivery_fee_paid")
         .orderBy("order_id")
     )

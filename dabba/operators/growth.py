@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dabba.functions.expressions import change_pct, count_if, dec, half_open, pct, ratio
-from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED
+from dabba.operators.ledger import CANCELLED, COMPLETED, RESCUED, of_users
 from dabba.operators.sessions import session_facts
 
 DEFAULT_CHANNELS: dict[str, tuple[str, ...]] = {
@@ -158,15 +158,10 @@ def monthly_buyers(users: DataFrame, sessions: DataFrame, orders: DataFrame,
     _, start, end = _month_bounds(first, months)
     o = orders.where(half_open("order_time", start, end)).select("order_id", "app_session_id", "order_time").dropDuplicates(["order_id"])
     s = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id")
-    known = users.select("user_id").distinct()
-    return (
-        o.join(s, "app_session_id", "inner")
-        .join(known, "user_id", "inner")
-        .select(
-            "user_id", "order_id",
-            F.year("order_time").alias("order_year"),
-            F.month("order_time").alias("order_month"),
-        )
+    return of_users(o.join(s, "app_session_id", "inner"), users).select(
+        "user_id", "order_id",
+        F.year("order_time").alias("order_year"),
+        F.month("order_time").alias("order_month"),
     )
 
 

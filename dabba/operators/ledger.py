@@ -168,7 +168,10 @@ def session_orders(sessions: DataFrame, ledger: DataFrame) -> DataFrame:
     return s.join(l, "app_session_id", "left")
 
 
-def user_orders(users: DataFrame, sessions: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Orders of registered users reached through their sessions, with the user's columns."""
-    s = sessions.where(F.col("user_id").isNotNull()).select("app_session_id", "user_id")
-    return ledger.join(s, "app_session_id", "inner").join(users, "user_id", "inner")
+def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows`` whose ``user_id`` is one of ``users``.
+
+    An inner join, as Spark moves a semi-join down to the raw sessions and then
+    shuffles all of them by user.
+    """
+    return rows.join(users.select("user_id").distinct(), "user_id")

@@ -262,20 +262,21 @@ def approx_delivery_quantiles(ledger: DataFrame, restaurants: DataFrame,
 def session_summary(sessions: DataFrame, pageviews: DataFrame, ledger: DataFrame, cart_url: str = "/cart") -> DataFrame:
     """One row per session: views, distinct pages, first and last view, duration, cart reached, completed order.
 
-    Pageviews are rolled up per session before the join (a session with a huge
-    number of views is aggregated map-side), and the session's orders likewise.
-    Spark plans the distinct page count as a shuffle on (session, page) followed
-    by a map-side merge per session, so even the distinct pages of the busiest
-    session are spread over all tasks.
+    ``pageviews`` may hold repeated rows.  Views are counted by their ids, two
+    integers a row; everything else comes from one row per session and page.  So
+    no step sorts pageviews with their URLs, and the busiest session is spread
+    over all tasks until only its totals are left.
     """
     url = F.col("pageview_url")
-    views = pageviews.groupBy("app_session_id").agg(
-        F.count("*").alias("pageviews"),
-        F.count_distinct(url).alias("distinct_pages"),
-        F.min("created_at").alias("first_view_at"),
-        F.max("created_at").alias("last_view_at"),
+    counts = pageviews.select("app_session_id", "app_pageview_id").distinct().groupBy("app_session_id").agg(
+        F.count("*").alias("pageviews"))
+    pages = pageviews.groupBy("app_session_id", url).agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    views = pages.groupBy("app_session_id").agg(
+        F.count(url).alias("distinct_pages"),
+        F.min("_first").alias("first_view_at"),
+        F.max("_last").alias("last_view_at"),
         F.bool_or(F.coalesce(url == cart_url, F.lit(False))).alias("reached_cart"),
-    )
+    ).join(counts, "app_session_id")
     completed = orders_per_session(ledger).select("app_session_id", "completed_orders")
     s = sessions.select("app_session_id")
     joined = s.join(views, "app_session_id", "left").join(completed, "app_session_id", "left")

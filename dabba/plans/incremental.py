@@ -182,7 +182,8 @@ def upsert_daily(spark: SparkSession, folder: str, store: str | None = None,
         )
         last = pending[-1][0]
         out = f"{state}/chunk={last}/attempt-{uuid.uuid4().hex[:8]}"
-        merged.write.partitionBy("batch").mode("errorifexists").parquet(out)
+        # Rows of one batch go to few tasks, so a backlog writes a few files per day; a large day is still split.
+        merged.hint("rebalance", "batch").write.partitionBy("batch").mode("errorifexists").parquet(out)
         chunks[last] = out
         # Written after the chunk: a stop in between merges these days again, which changes nothing.
         spark.createDataFrame([(d, days[d], n) for n, d in pending], "d date, digest string, batch int").coalesce(1).write.parquet(

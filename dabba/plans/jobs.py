@@ -171,7 +171,7 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = Marketplace(spark, folder)
-    return operations.session_summary(m.sessions, m.pageviews, _ledger(m))
+    return operations.session_summary(m.sessions, m.raw("app_pageviews"), _ledger(m))
 
 
 # -- customers --------------------------------------------------------------

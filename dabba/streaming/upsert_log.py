@@ -39,6 +39,8 @@ class UpsertLog:
     def write_batch(self, df: DataFrame, batch_id: int) -> str:
         """Append the rows of one micro-batch (one row per key); returns the batch's folder."""
         out = f"{self.path}/{BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by:  # few files per partition; a large one is still split
+            df = df.hint("rebalance", *self.partition_by)
         df.write.partitionBy(*self.partition_by).mode("errorifexists").parquet(out)
         return out
 

@@ -126,6 +126,13 @@ def test_incremental_ledger_resumes_after_a_stop(spark, sf0001):
     rows_equal(_rows(incremental.upsert_daily(spark, sf0001, store=store)), want)
 
 
+def test_a_backlog_writes_few_files_per_day(spark, sf0001, tmp_path):
+    incremental.upsert_daily(spark, sf0001, store=str(tmp_path))
+    days = list(tmp_path.glob("state/chunk=*/attempt-*/batch=*"))
+    files = list(tmp_path.glob("state/chunk=*/attempt-*/batch=*/*.parquet"))
+    assert len(days) > 300 and len(files) < 1.5 * len(days)
+
+
 def test_streaming_ledger_resumes_from_its_checkpoint(spark, sf0001):
     source, work = _new_folder(), _new_folder()
     cut = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")

@@ -30,3 +30,15 @@ def test_filters_reach_the_scan(spark, sf001, capsys, job, column):
 def test_step_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(steps, name)(spark, odd)
     rows_equal([tuple(r) for r in df.collect()], duck_for(odd).sql(STEPS[name]).fetchall())
+
+
+@pytest.mark.parametrize("job", [jobs.new_vs_repeat_buyers, jobs.user_cohort_retention, jobs.first_order_channel,
+                                 jobs.repeat_order_gaps, jobs.gold_fee_audit, jobs.approx_monthly_buyers])
+def test_sessions_meet_their_orders_before_the_users(spark, sf001, capsys, job):
+    job(spark, sf001).explain("extended")
+    assert "Join LeftSemi" not in capsys.readouterr().out.split("Optimized Logical Plan")[1]
+
+
+def test_session_summary_does_not_sort_pageviews(spark, sf001, capsys):
+    jobs.session_summary(spark, sf001).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
