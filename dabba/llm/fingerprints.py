@@ -17,9 +17,12 @@ Everything is Spark SQL.  Texts move once, into ranges of ids; terms are
 counted and sampled where they are.
 
 Defined cases: a text without words, or a null one, has one empty term, so such
-texts equal each other; equal texts have equal fingerprints; of rows with one id, any may
-follow the other; a single document is its own next document; other columns
-are ignored.
+texts equal each other; equal texts have equal fingerprints; rows with one id
+are separate documents, in order of their texts; a null id comes last; a single
+document is its own next document; other columns are ignored.  Ids are numbers.
+
+The likeness is an estimate from ``SAMPLES`` coordinates: at a true similarity
+of 0.8 its standard error is 0.07.
 """
 
 from __future__ import annotations
@@ -43,23 +46,24 @@ _ID_BITS = 24
 
 
 def with_next_text(docs: DataFrame, ranges: int) -> DataFrame:
-    """``id`` and ``text`` with the id and text of the next lower id; the lowest one is followed by the highest.
+    """``range``, ``row``, ``id`` and ``text`` with the text and place of the next lower id; the highest follows the lowest.
 
-    Rows are dealt into ranges of ids.  The last row of a range is followed by
-    the first of the next one, from a table with one row per range.
+    Rows are dealt into ranges of ids and numbered there, so repeated ids stay
+    separate rows.  The last row of a range is followed by the first of the
+    next lower range that has rows.
     """
     placed = docs.withColumn("range", range_number("id", range_cuts(docs, "id", ranges)))
-    order = Window.partitionBy("range").orderBy(F.desc("id"))
-    down = Window.orderBy(F.desc("range"))
-    firsts = placed.groupBy("range").agg(F.max("id").alias("id"))
-    follows = firsts.select("range", F.coalesce(F.lead("id").over(down), F.lit(None)).alias("first_id"))
-    follows = follows.select("range", F.coalesce("first_id", F.lit(firsts.agg(F.max("id")).first()[0])).alias("first_id"))
-    texts = placed.select(F.col("id").alias("first_id"), F.col("text").alias("first_text"))
-    follows = texts.join(F.broadcast(follows), "first_id").dropDuplicates(["range"])
-    near = placed.select("range", "id", "text", F.lead("id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
-    return near.join(F.broadcast(follows), "range").select(
-        "range", "id", "text", F.coalesce("next_id", "first_id").alias("next_id"),
-        F.coalesce("next_text", "first_text").alias("next_text"))
+    order = Window.partitionBy("range").orderBy(F.desc_nulls_last("id"), "text")
+    rows = placed.select("range", F.row_number().over(order).alias("row"), "id", "text", F.lead("text").over(order).alias("next_text"))
+    down = Window.orderBy(F.desc("range"))  # over one number per range
+    follows = placed.select("range").distinct().select(
+        "range", F.coalesce(F.lead("range").over(down), F.first("range").over(down)).alias("next_range"))
+    firsts = rows.where("row = 1").select(F.col("range").alias("next_range"), F.col("text").alias("first_text"))
+    last = F.col("next_text").isNull()
+    return rows.join(follows.join(firsts, "next_range"), "range").select(
+        "range", "row", "id", "text", F.coalesce("next_text", "first_text").alias("next_text"),
+        F.when(last, F.col("next_range")).otherwise(F.col("range")).alias("next_range"),
+        F.when(last, F.lit(1)).otherwise(F.col("row") + 1).alias("next_row"))
 
 
 def words(text: str) -> Column:
@@ -111,19 +115,19 @@ def likeness(one: str, two: str) -> Column:
 
 
 def fingerprint_pairs(pairs: DataFrame) -> DataFrame:
-    """``id``, ``fingerprint`` of ``text`` and ``other_fingerprint`` of ``other`` for rows dealt by ``range``."""
-    sides = pairs.select("range", "id", F.posexplode(F.array("text", "other")).alias("side", "text"))
-    terms = sides.select("range", "id", "side", F.explode_outer(words("text")).alias("word")).select(
-        "range", "id", F.xxhash64("word").alias("term"), "side")
+    """``range``, ``row``, ``fingerprint`` of ``text`` and ``other_fingerprint`` of ``other``; ``row`` is unique in its range."""
+    sides = pairs.select("range", "row", F.posexplode(F.array("text", "other")).alias("side", "text"))
+    terms = sides.select("range", "row", "side", F.explode_outer(words("text")).alias("word")).select(
+        "range", "row", F.xxhash64("word").alias("term"), "side")
     weight = [F.sum((F.col("side") == i).cast("int")).alias(f"w{i}") for i in (0, 1)]
-    weighted = terms.groupBy("range", "id", "term").agg(*weight).select(
-        "range", "id", "term", *[F.when(F.col(f"w{i}") > 0, F.log(f"w{i}")).alias(f"s{i}") for i in (0, 1)])
+    weighted = terms.groupBy("range", "row", "term").agg(*weight).select(
+        "range", "row", "term", *[F.when(F.col(f"w{i}") > 0, F.log(f"w{i}")).alias(f"s{i}") for i in (0, 1)])
     # A block of coordinates per row keeps the generated code small enough for the JVM to compile.
     blocks = weighted.withColumn("block", F.explode(F.lit(list(range(SAMPLES // BLOCK)))))
     drawn = blocks.withColumns({name: c for k in range(BLOCK) for name, c in _draws(k).items()})
-    least = drawn.groupBy("range", "id", "block").agg(*[_least(side, k) for k in range(BLOCK) for side in ("s0", "s1")])
-    return least.groupBy("range", "id").agg(
-        _fingerprint("s0").alias("fingerprint"), _fingerprint("s1").alias("other_fingerprint")).drop("range")
+    least = drawn.groupBy("range", "row", "block").agg(*[_least(side, k) for k in range(BLOCK) for side in ("s0", "s1")])
+    return least.groupBy("range", "row").agg(
+        _fingerprint("s0").alias("fingerprint"), _fingerprint("s1").alias("other_fingerprint"))
 
 
 def edited_likeness(docs: DataFrame, ranges: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -137,11 +141,11 @@ def edited_likeness(docs: DataFrame, ranges: int, *, id_col: str = "doc_id", tex
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
     pairs = near.withColumn("other", edited)
-    facts = pairs.select("id", "next_id", "n_chars", F.sha2("other", 256).alias("edited_sha256"))
+    facts = pairs.select("range", "row", "next_range", "next_row", "id", "n_chars", F.sha2("other", 256).alias("edited_sha256"))
     # In one job, both sides read the same shuffled texts.
-    prints = stored(facts.join(fingerprint_pairs(pairs), "id"), "fingerprints")
-    after = prints.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    out = prints.join(after, "next_id")
+    prints = stored(facts.join(fingerprint_pairs(pairs), ["range", "row"]), "fingerprints")
+    after = prints.select(F.col("range").alias("next_range"), F.col("row").alias("next_row"), F.col("fingerprint").alias("next_fingerprint"))
+    out = prints.join(after, ["next_range", "next_row"])
     return out.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", "fingerprint", F.col("other_fingerprint").alias("edited_fingerprint"),
         likeness("fingerprint", "other_fingerprint").alias("near_edited"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -127,10 +130,35 @@ def test_one_changed_word_costs_only_that_word(spark):
     han = [chr(0x4E00 + i) for i in range(200)]  # no blanks either
     changed = lambda parts: parts[:100] + ["龍"] + parts[101:]
     rows = [(0, 1, " ".join(plain), " ".join(changed(plain))), (0, 2, "".join(han), "".join(changed(han)))]
-    found = fingerprints.fingerprint_pairs(spark.createDataFrame(rows, "range int, id long, text string, other string"))
+    found = fingerprints.fingerprint_pairs(spark.createDataFrame(rows, "range int, row long, text string, other string"))
     assert all(r.near > 0.85 for r in found.select(fingerprints.likeness("fingerprint", "other_fingerprint").alias("near")).collect())
 
 
+def test_likeness_estimates_the_weighted_jaccard(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(150):
+        one = [f"w{x}" for x in rng.zipf(1.4, 120) % 400]
+        rows.append((i % 3, i, " ".join(one), " ".join(one[:int(rng.integers(0, 120))] + [f"v{x}" for x in rng.integers(0, 90, 30)])))
+    near = fingerprints.likeness("fingerprint", "other_fingerprint").alias("near")
+    found = fingerprints.fingerprint_pairs(spark.createDataFrame(rows, "range int, row long, text string, other string")).select("row", near).collect()
+    errors = []
+    for r in found:
+        one, two = (Counter(text.split()) for text in rows[r.row][2:])
+        errors.append(r.near - (one & two).total() / (one | two).total())
+    assert len(errors) == 150 and abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.11
+
+
+def test_repeated_ids_stay_separate_documents(spark):
+    texts = [(7, "b c d"), (7, "b c d"), (7, "a"), (3, "x y"), (None, "z"), (9, None)]
+    rows = fingerprints.edited_likeness(spark.createDataFrame(texts, "doc_id long, text string"), 4).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in rows) == [(0, 1), (3, 3), (7, 1), (7, 5), (7, 5), (9, 0)]
+    assert len({r.fingerprint for r in rows if r.n_chars == 5}) == 1
+    follows = {"": "a", "a": "b c d", "x y": "z", "z": ""}  # in descending order of ids, then by text
+    edits = {hashlib.sha256((t[:len(t) - len(t) // 2] + n[:len(t) // 2]).encode()).hexdigest() for t, n in follows.items()}
+    assert edits <= {r.edited_sha256 for r in rows}
+
+
 def test_pseudonyms_keep_format_and_links(docs):
     key = b"a key made up for this test"
     assert sorted(feistel.permuted(i, 1000, key) for i in range(1000)) == list(range(1000))
@@ -172,16 +200,34 @@ def test_secrets_are_replaced_as_a_whole():
         assert not any(a == b and len(a) > 3 for a, b in zip(parts[0].split("&"), secret.split("&")))
 
 
-def test_audit_finds_exactly_the_damage(spark):
-    pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int") % 90).alias("html"))
-    records = warc_fixity.warc_records(pages)
-    hit = F.pmod(F.xxhash64("archive", "offset"), F.lit(400))
-    replica = records.where(hit != 1).withColumn("record", F.when(hit == 0, F.lit(b"?")).otherwise(F.col("record")))
-    want = {(r.archive, r.offset, "missing" if r.hit else "changed") for r in records.withColumn("hit", hit).where("hit < 2").collect()}
-    tree = warc_fixity.merkle_tree(records)
-    found = warc_fixity.damaged_records(tree, warc_fixity.merkle_tree(replica)).collect()
-    assert {(r.archive, r.offset, r.damage) for r in found} == want and len(found) == len(want)
-    assert warc_fixity.damaged_records(tree, tree).count() == 0
+@pytest.fixture(scope="module")
+def records(spark):
+    body = F.repeat(F.lit("x"), F.col("id").cast("int") % 90)
+    return warc_fixity.warc_records(spark.range(5000).select(F.col("id").alias("page_id"), F.lit("http://a.example").alias("url"), body.alias("html")))
+
+
+def _tree(records):
+    return warc_fixity.merkle_tree(warc_fixity.record_hashes(records))
+
+
+def test_audit_finds_exactly_the_damage(records):
+    # Deliberately damaged: some records lost, some cut short, so all later ones of their archive move.
+    draw = F.col("number") % 400
+    replica = records.where(draw != 7).withColumn("record", F.when(draw == 200, F.lit(b"?")).otherwise(F.col("record")))
+    digests = {r.digest: r.number for r in records.select("number", F.sha2("record", 256).alias("digest")).collect()}
+    tree = _tree(records)
+    found = warc_fixity.damaged_records(tree, _tree(replica)).collect()
+    want = {(n, "missing" if n % 400 == 7 else "changed") for n in range(5000) if n % 400 in (7, 200)}
+    assert {(digests[r.digest], r.state) for r in found} == want and len(found) == len(want)
+    assert warc_fixity.compared_records(tree, tree).count() == 0
+    assert {r.state for r in warc_fixity.damaged_records(_tree(records.limit(0)), tree).select("state").distinct().collect()} == {"added"}
+
+
+def test_one_shortened_record_is_one_change(records):
+    short = F.when(F.col("number") == 100, F.substring("record", F.lit(1), F.octet_length("record") - 1)).otherwise(F.col("record"))
+    states = warc_fixity.compared_records(_tree(records), _tree(records.withColumn("record", short))).groupBy("state").count().collect()
+    counts = {r.state: r["count"] for r in states}
+    assert counts["changed"] == 1 and counts["moved"] == 1899 and set(counts) <= {"changed", "moved", "same"}
 
 
 def test_samples_are_bounded_for_each_label(spark):
