@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 LEAF = 16
-_SLACK = 1e-9  # leaves pairs within rounding of a bound to the exact comparison
+_SLACK = 1e-7  # distances near 0 are this coarse; pairs as close to a bound get the exact comparison
 
 
 @dataclass
@@ -23,14 +23,20 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
-def _distances(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+def distances(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The distance of every row of ``one`` from every row of ``two``, all of length 1."""
     return np.sqrt(np.maximum(2 - 2 * (one @ two.T), 0))
 
 
+def searched_distance(cosine: float) -> float:
+    """Unit vectors farther apart than this have a smaller cosine, whatever the rounding."""
+    return float(np.sqrt(2 - 2 * cosine)) + _SLACK
+
+
 def build(points: np.ndarray) -> Node:
     """The cover tree of the rows of ``points``, which have length 1."""
     members = np.arange(len(points))
-    return _node(points, 0, members, _distances(points[:1], points)[0], 1.0)
+    return _node(points, 0, members, distances(points[:1], points)[0], 1.0)
 
 
 def _node(points: np.ndarray, centre: int, members: np.ndarray, far: np.ndarray, level: float) -> Node:
@@ -47,7 +53,7 @@ def _node(points: np.ndarray, centre: int, members: np.ndarray, far: np.ndarray,
         left = left[~near]
         if len(left):
             next_centre = int(left[0])
-            to_next = _distances(points[next_centre:next_centre + 1], points[left])[0]
+            to_next = distances(points[next_centre:next_centre + 1], points[left])[0]
     return node
 
 
@@ -98,7 +104,7 @@ class PairFinder:
             self.compare(one.members, one.members if one is two else two.members)
             return
         first, second = one.children or [one], two.children or [two]
-        apart = _distances(self.points[[n.centre for n in first]], self.points[[n.centre for n in second]])
+        apart = distances(self.points[[n.centre for n in first]], self.points[[n.centre for n in second]])
         reach = np.add.outer([n.radius for n in first], [n.radius for n in second])
         for i, j in np.argwhere(apart - reach <= self.within + _SLACK):
             if one is two and j < i:

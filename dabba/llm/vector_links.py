@@ -1,19 +1,22 @@
 """Near-duplicate embeddings: all pairs of one label at or above a cosine, by cover trees.
 
-Equal vectors collapse into one row with a weight.  Each label's rows are dealt
-into blocks of about ``BLOCK`` rows, every block gets a cover tree, and every
-pair of a label's blocks is traversed at once.  Covering-radius bounds exclude
-far node pairs and include near ones as a whole, so a large group of copies
-costs no comparison per pair.  A traversal returns a count per vector and a
-spanning forest of its links, never the pairs.
-
-The number of block pairs grows with the square of a label's blocks, as an
-exact search over unstructured vectors must.
+Equal vectors collapse into one row with a weight.  The rows of a large label
+go to the cell of their nearest centre, out of up to ``CELLS`` vectors of the
+label.  Two cells whose centres lie farther apart than their radii and the
+searched distance hold no link, so they never meet.  Cells are cut into blocks
+of about ``BLOCK`` rows, every block gets a cover tree, and the block pairs that
+are left are traversed at once.  Covering-radius bounds exclude far node pairs
+and include near ones as a whole, so a large group of copies costs no
+comparison per pair.  A traversal returns a count per vector and a spanning
+forest of its links, never the pairs.
+
+Where vectors have no structure, no cells can be excluded, and the number of
+block pairs grows with the square of a label's blocks, as an exact search must.
 
 Defined cases: a row with a null label, or a vector that is null, empty, zero or
 holds null or non-finite numbers, links with nothing and is its own component;
 vectors of other lengths never link; repeated rows link with each other; other
-columns are ignored.
+columns are ignored.  Ids are numbers.
 """
 
 from __future__ import annotations
@@ -23,14 +26,63 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dabba.llm.components import connected_components
-from dabba.llm.cover_tree import Node, PairFinder, build
+from dabba.llm.cover_tree import Node, PairFinder, build, distances, searched_distance
 from dabba.llm.stored import stored
 
 BLOCK = 2048
+CELLS = 256
+# So many blocks' rows look for their centres at once.
+BLOCKS_AT_ONCE = 4
+
+
+def _units(vectors: pd.Series) -> np.ndarray:
+    """The vectors at length 1; scaling first keeps very large and very small components exact."""
+    points = np.stack(vectors.to_numpy()).astype(np.float64)
+    points /= np.abs(points).max(1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def in_cells(rows: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``cell`` and ``part`` of it, and the cells (``cell_a`` <= ``cell_b``) of a space that may hold links.
+
+    ``rows`` has ``space``, ``rep``, ``copies`` and ``vector``.
+    """
+    sizes = rows.groupBy("space").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sized = rows.join(sizes, "space")
+    small, large = sized.where("blocks = 1"), sized.where("blocks > 1")
+    order = Window.partitionBy("space").orderBy(F.xxhash64("rep"), "rep")
+    centres = stored(large.withColumn("cell", F.row_number().over(order)).where((F.col("cell") <= CELLS) & (F.col("cell") <= F.col("blocks")))
+                     .select("space", "blocks", "cell", "vector"), "centres")
+
+    def nearest(some: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+        apart = distances(_units(some["vector"]), _units(cells["vector"])) if len(some) else np.zeros((0, 1))
+        return some[["space", "rep", "copies", "vector"]].assign(cell=cells["cell"].to_numpy()[apart.argmin(1)], far=apart.min(1))
+
+    lists = F.ceil(F.col("blocks") / BLOCKS_AT_ONCE)
+    dealt = large.withColumn("list", F.pmod(F.xxhash64("rep", F.lit(1)), lists)).groupBy("space", "list")
+    copied = centres.withColumn("list", F.explode(F.sequence(F.lit(0).cast("long"), lists - 1))).groupBy("space", "list")
+    placed = stored(dealt.cogroup(copied).applyInPandas(
+        nearest, "space string, rep long, copies long, vector array<double>, cell int, far double"), "cells")
+
+    def close(cells: pd.DataFrame) -> pd.DataFrame:
+        points, radius = _units(cells["vector"]), cells["radius"].to_numpy()
+        near = distances(points, points) - np.add.outer(radius, radius) <= searched_distance(cosine)
+        one, two = np.nonzero(near | np.eye(len(cells), dtype=bool))
+        number = cells["cell"].to_numpy()
+        pairs = pd.DataFrame({"space": cells["space"].iloc[0], "cell_a": number[one], "cell_b": number[two]})
+        return pairs[pairs["cell_a"] <= pairs["cell_b"]]
+
+    radii = placed.groupBy("space", "cell").agg(F.max("far").alias("radius"), F.ceil(F.count("*") / BLOCK).alias("parts"))
+    met = centres.join(radii, ["space", "cell"]).groupBy("space").applyInPandas(close, "space string, cell_a int, cell_b int")
+    columns = ["space", "rep", "copies", "vector", "cell", "part"]
+    parted = placed.join(radii, ["space", "cell"]).withColumn("part", F.pmod(F.xxhash64("rep"), "parts")).select(columns)
+    whole = small.withColumns({"cell": F.lit(0), "part": F.lit(0).cast("long")}).select(columns)
+    alone = sizes.where("blocks = 1").select("space", F.lit(0).alias("cell_a"), F.lit(0).alias("cell_b"))
+    return parted.unionByName(whole), met.unionByName(alone)
 
 
 def _shifted(node: Node, by: int) -> Node:
@@ -38,18 +90,15 @@ def _shifted(node: Node, by: int) -> Node:
 
 
 def _trees(rows: DataFrame) -> DataFrame:
-    """One row per (label, dims, block) with its ids, weights, unit vectors and cover tree."""
+    """One row per space, cell and part with its ids, weights, unit vectors and cover tree."""
 
     def plant(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("rep")
-        points = np.stack(block["vector"].to_numpy()).astype(np.float64)
-        # Scaling first keeps very large and very small components exact.
-        points /= np.abs(points).max(1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        points = _units(block["vector"])
         tree = pickle.dumps((block["rep"].to_numpy(), block["copies"].to_numpy(np.int64), points, build(points)))
-        return pd.DataFrame({"space": [key[0]], "block": [key[1]], "tree": [tree]})
+        return pd.DataFrame({"space": [key[0]], "cell": [key[1]], "part": [key[2]], "tree": [tree]})
 
-    return rows.groupBy("space", "block").applyInPandas(plant, "space string, block long, tree binary")
+    return rows.groupBy("space", "cell", "part").applyInPandas(plant, "space string, cell int, part long, tree binary")
 
 
 def _links(pairs: DataFrame, cosine: float, kind: str) -> DataFrame:
@@ -89,13 +138,15 @@ def linked_vectors(vectors: DataFrame, cosine: float, *, id_col: str = "vec_id",
     distinct = rows.where(F.col("space").isNotNull()).groupBy("space", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-vectors")
 
-    blocks = distinct.groupBy("space").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
-    dealt = distinct.join(blocks, "space").withColumn("block", F.pmod(F.xxhash64("rep"), "_blocks"))
-    trees = stored(_trees(dealt.select("space", "block", "rep", "copies", "vector")), "cover-trees")
-    one, two = (trees.select("space", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "tree")]) for side in "ab")
-    keys = one.select("space", "block_a").join(two.select("space", "block_b"), "space").where(F.col("block_a") <= F.col("block_b"))
-    pairs = keys.repartition("space", "block_a", "block_b").join(one, ["space", "block_a"]).join(two, ["space", "block_b"])
-    pairs = pairs.withColumn("tree_b", F.when(F.col("block_a") != F.col("block_b"), F.col("tree_b")))
+    dealt, met = in_cells(distinct, cosine)
+    trees = stored(_trees(dealt), "cover-trees")
+    one, two = (trees.select("space", *[F.col(c).alias(f"{c}_{side}") for c in ("cell", "part", "tree")]) for side in "ab")
+    keys = met.join(one.drop("tree_a"), ["space", "cell_a"]).join(two.drop("tree_b"), ["space", "cell_b"])
+    keys = keys.where((F.col("cell_a") < F.col("cell_b")) | (F.col("part_a") <= F.col("part_b")))
+    spread = keys.repartition("space", "cell_a", "part_a", "cell_b", "part_b")
+    pairs = spread.join(one, ["space", "cell_a", "part_a"]).join(two, ["space", "cell_b", "part_b"])
+    itself = (F.col("cell_a") == F.col("cell_b")) & (F.col("part_a") == F.col("part_b"))
+    pairs = pairs.withColumn("tree_b", F.when(~itself, F.col("tree_b")))
     links = stored(_links(pairs, cosine, "long"), "vector-links")
 
     partners = links.where(F.col("b").isNull()).groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("partners"))

@@ -118,6 +118,27 @@ def test_cover_trees_find_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1, 1, True), (2, 1, 1, False)] + [(i, 0, i, True) for i in range(3, 8)]
 
 
+def test_far_cells_never_meet_and_no_link_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 50)
+    random = np.random.default_rng(6)
+    points = np.repeat(random.normal(size=(8, 8)), 150, 0) + random.normal(0, 0.2, (1200, 8))  # eight bundles
+    points[1100:] = points[:100]  # repeated vectors
+    labels = np.where(np.arange(1200) % 10 == 0, 2, 1)  # one large label and a small one
+    rows = spark.createDataFrame([(i, p.tolist(), int(k)) for i, (p, k) in enumerate(zip(points, labels))], "vec_id long, embedding array<double>, label int")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    component = np.arange(1200)
+    while ((least := np.where(linked, component, 1200).min(1)) < component).any():
+        component = np.minimum(component, least)
+    found = sorted(map(tuple, vector_links.linked_vectors(rows, 0.93).collect()))
+    assert found == [(i, int(linked[i].sum()), int(component[i]), component[i] == i) for i in range(1200)]
+    distinct = rows.where("label = 1").select(F.lit("s").alias("space"), F.col("vec_id").alias("rep"), F.lit(1).cast("long").alias("copies"), F.col("embedding").alias("vector"))
+    placed, met = vector_links.in_cells(distinct, 0.93)
+    cells = placed.select("cell").distinct().count()
+    assert placed.count() == distinct.count() and cells > 10 and met.count() < 0.7 * cells * (cells + 1) / 2
+
+
 def test_fingerprints_follow_the_text(docs):
     rows = {r.doc_id: r for r in fingerprints.edited_likeness(docs, 3).collect()}
     assert len(rows) == len(TEXTS)
