@@ -116,20 +116,26 @@ class BiGru:
         return loss, down
 
 
-def train(windows: np.ndarray, labels: np.ndarray, n_labels: int, *, hidden: int = 8, batch: int = 256,
+def train(windows: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_labels: int, *, hidden: int = 8, batch: int = 256,
           rounds: int = 600, rate: float = 0.02, seed: int = 7) -> BiGru:
-    """Fit with Adam on ``windows`` (rows of bytes, 0 where padded); each label is drawn equally often."""
+    """Fit with Adam on ``windows`` (rows of bytes, 0 where padded), of which each text has ``counts`` in a row.
+
+    ``labels`` has one label per text.  Every label is drawn equally often, so is every text of a label, and so is
+    every window of a text.
+    """
     model = BiGru.random(hidden, n_labels, seed)
     draw = np.random.default_rng(seed)
-    by_label = [rows for k in range(n_labels) if len(rows := np.flatnonzero(labels == k))]
+    first = np.cumsum(counts) - counts
+    by_label = [texts for k in range(n_labels) if len(texts := np.flatnonzero((labels == k) & (counts > 0)))]
     if not by_label:
         return model
     mean = [np.zeros_like(p) for p in model.parameters()]
     square = [np.zeros_like(p) for p in model.parameters()]
     for step in range(1, rounds + 1):
-        rows = np.concatenate([draw.choice(r, -(-batch // len(by_label))) for r in by_label])
+        texts = np.concatenate([draw.choice(t, -(-batch // len(by_label))) for t in by_label])
+        rows = first[texts] + draw.integers(0, counts[texts])
         data = np.ascontiguousarray(windows[rows].T)
-        _, slopes = model.slopes(data, labels[rows], (data > 0).astype(F32))
+        _, slopes = model.slopes(data, labels[texts], (data > 0).astype(F32))
         size = np.sqrt(sum(float((s * s).sum()) for s in slopes))
         now = rate * min(1.0, 2 * (1 - step / (rounds + 1)))
         for p, s, m, q in zip(model.parameters(), slopes, mean, square):

@@ -4,8 +4,8 @@ The network (``dabba.llm.bigru``) labels every byte position of a text, and a
 document's probabilities are the means over its positions.  Texts are
 lower-cased and read whole, in windows that the workers process side by side.
 
-Training takes a bounded sample: up to ``SAMPLE_ROWS`` documents per language,
-and from each up to ``SAMPLE_WINDOWS`` windows spread over its text.
+Training takes the whole texts of a bounded sample of up to ``SAMPLE_ROWS``
+documents per language, and draws each document equally often.
 
 Defined cases: a null text, or one without a letter, is ``und`` with score 0;
 repeated rows get equal results; without any labelled row every document is
@@ -14,11 +14,8 @@ repeated rows get equal results; without any labelled row every document is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +23,7 @@ from dabba.llm.bigru import BiGru, train
 from dabba.llm.sampling import crc_remainder, labelled_sample
 
 UNDETERMINED = "und"
-SAMPLE_ROWS = 600
-SAMPLE_WINDOWS = 16
+SAMPLE_ROWS = 320
 TRAIN_WINDOW = 64
 WINDOW = 128
 AT_ONCE = 2048
@@ -37,41 +33,30 @@ def _bytes(text: str) -> bytes:
     return text.lower().encode("utf-8", "replace")
 
 
-def _sample_windows(text: str) -> bytes:
-    """Up to ``SAMPLE_WINDOWS`` windows of bytes, spread evenly over the text."""
-    data = _bytes(text)
-    last = max(len(data) - TRAIN_WINDOW, 0)
-    starts = sorted({last * i // (SAMPLE_WINDOWS - 1) for i in range(SAMPLE_WINDOWS)})
-    return b"".join(data[s:s + TRAIN_WINDOW].ljust(TRAIN_WINDOW, b"\0") for s in starts)
+def _windows(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of the texts, with 0 after each text's end, and the number of windows of each text."""
+    counts = np.array([-(-len(b) // width) for b in texts], int)
+    padded = b"".join(b.ljust(n * width, b"\0") for b, n in zip(texts, counts))
+    return np.frombuffer(padded, np.uint8).reshape(-1, width), counts
 
 
 def fit_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> tuple[BiGru, list[str]]:
     """The network and its languages, learned from the texts and non-null languages of ``docs``."""
     labels = docs.select(id_col, F.col(lang_col).alias("label"))
-    texts = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("text"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            windows = pa.array([_sample_windows(t.as_py()) for t in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([windows, batch.column("label")], ["windows", "label"])
-
-    sample = labelled_sample(texts, labels, SAMPLE_ROWS, id_col=id_col)
-    rows = sorted((r["label"], bytes(r["windows"])) for r in sample.mapInArrow(cut, "windows binary, label string").collect())
+    texts = docs.where(F.length(text_col) > 0).select(id_col, F.col(text_col).alias("text"))
+    sample = labelled_sample(texts, labels, SAMPLE_ROWS, id_col=id_col).select("label", "text")
+    rows = sorted((r["label"], _bytes(r["text"])) for r in sample.collect())
     languages = sorted({label for label, _ in rows})
-    windows = np.frombuffer(b"".join(w for _, w in rows), np.uint8).reshape(-1, TRAIN_WINDOW)
-    numbers = np.repeat([languages.index(k) for k, _ in rows], [len(w) // TRAIN_WINDOW for _, w in rows]).astype(int)
-    return train(windows, numbers, len(languages)), languages
+    windows, counts = _windows([text for _, text in rows], TRAIN_WINDOW)
+    return train(windows, counts, np.array([languages.index(label) for label, _ in rows], int), len(languages)), languages
 
 
 def document_probabilities(model: BiGru, texts: list[str]) -> np.ndarray:
     """Mean label probabilities over the positions of each text (texts, labels)."""
     totals = np.zeros((len(texts), len(model.bias)))
-    raw = [_bytes(t) for t in texts]
-    counts = np.array([-(-len(b) // WINDOW) for b in raw], int)
+    windows, counts = _windows([_bytes(t) for t in texts], WINDOW)
     owner = np.repeat(np.arange(len(texts)), counts)
-    padded = b"".join(b.ljust(n * WINDOW, b"\0") for b, n in zip(raw, counts))
-    windows = np.frombuffer(padded, np.uint8).reshape(-1, WINDOW)
     for at in range(0, len(windows), AT_ONCE):
         data = np.ascontiguousarray(windows[at:at + AT_ONCE].T)
         found = model.probabilities(data)
