@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, folder of the tables) and returns what it keeps.
 ``run`` stores every stage's result as Parquet and gives it to the next one.
+
+Defined cases: a null text counts as an empty one for its quality and goes at
+the latest for want of a language; rows with one id stay or go together as near
+duplicates, and a row without an id stays; other columns are carried along until
+the packing, whatever their names; empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -18,26 +23,35 @@ from dabba.llm.tokenizing import tokenizer_path
 LEAST_LANGUAGE_SHARE = 0.9
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = quality.train(docs, labels.select("doc_id", F.col("quality").cast("int").alias("label")), metadata=quality.METADATA)
-    scored = quality.with_quality(docs, model, "_score", metadata=quality.METADATA)
-    return scored.where(F.col("_score") >= quality.THRESHOLD).select(*docs.columns)
+    score = _unused(docs, "_score")
+    scored = quality.with_quality(docs, model, score, metadata=quality.METADATA)
+    return scored.where(F.col(score) >= quality.THRESHOLD).drop(score)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents without a determined language."""
     model, languages = language.fit_languages(docs)
-    found = language.with_language(docs, model, languages, lang_col="_language", score_col="_share")
-    known = (F.col("_language") != language.UNDETERMINED) & (F.col("_share") >= LEAST_LANGUAGE_SHARE)
-    return found.where(known).select(*docs.columns)
+    lang, share = _unused(docs, "_language"), _unused(docs, "_share")
+    found = language.with_language(docs, model, languages, lang_col=lang, score_col=share)
+    return found.where((F.col(lang) != language.UNDETERMINED) & (F.col(share) >= LEAST_LANGUAGE_SHARE)).drop(lang, share)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, by five-word shingles."""
-    kept = minhash.near_duplicates(docs, words=5, threshold=0.8).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = minhash.near_duplicates(docs, words=5, threshold=0.8).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
