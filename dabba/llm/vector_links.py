@@ -37,6 +37,8 @@ BLOCK = 2048
 CELLS = 256
 # So many blocks' rows look for their centres at once.
 BLOCKS_AT_ONCE = 4
+# A label's or cell's rows meet its facts in so many lists, so one that most rows share is not one task.
+LISTS = 64
 
 
 def _units(vectors: pd.Series) -> np.ndarray:
@@ -46,13 +48,19 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def _with_facts(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined to ``facts``, which has one row per key."""
+    copied = facts.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(LISTS - 1))))
+    return rows.withColumn("_list", F.pmod(F.xxhash64("rep"), F.lit(LISTS)).cast("int")).join(copied, [*keys, "_list"]).drop("_list")
+
+
 def in_cells(rows: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
     """``rows`` with their ``cell`` and ``part`` of it, and the cells (``cell_a`` <= ``cell_b``) of a space that may hold links.
 
     ``rows`` has ``space``, ``rep``, ``copies`` and ``vector``.
     """
     sizes = rows.groupBy("space").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    sized = rows.join(sizes, "space")
+    sized = _with_facts(rows, sizes, ["space"])
     small, large = sized.where("blocks = 1"), sized.where("blocks > 1")
     order = Window.partitionBy("space").orderBy(F.xxhash64("rep"), "rep")
     centres = stored(large.withColumn("cell", F.row_number().over(order)).where((F.col("cell") <= CELLS) & (F.col("cell") <= F.col("blocks")))
@@ -79,7 +87,7 @@ def in_cells(rows: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
     radii = placed.groupBy("space", "cell").agg(F.max("far").alias("radius"), F.ceil(F.count("*") / BLOCK).alias("parts"))
     met = centres.join(radii, ["space", "cell"]).groupBy("space").applyInPandas(close, "space string, cell_a int, cell_b int")
     columns = ["space", "rep", "copies", "vector", "cell", "part"]
-    parted = placed.join(radii, ["space", "cell"]).withColumn("part", F.pmod(F.xxhash64("rep"), "parts")).select(columns)
+    parted = _with_facts(placed, radii, ["space", "cell"]).withColumn("part", F.pmod(F.xxhash64("rep"), "parts")).select(columns)
     whole = small.withColumns({"cell": F.lit(0), "part": F.lit(0).cast("long")}).select(columns)
     alone = sizes.where("blocks = 1").select("space", F.lit(0).alias("cell_a"), F.lit(0).alias("cell_b"))
     return parted.unionByName(whole), met.unionByName(alone)
