@@ -48,10 +48,6 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MINUTE", _col(start), _col(end))
 
 
-def whole_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
-
 
 def is_exactly(c: Column | str, value: str) -> Column:
     """True only for an exact, case-sensitive match; NULL compares as false."""
@@ -63,10 +59,6 @@ def count_if(test: Column) -> Column:
     return F.count(F.when(test, F.lit(1)))
 
 
-def sum_if(test: Column, value: Column | str) -> Column:
-    """Sum of ``value`` over rows passing ``test``; NULL when none pass."""
-    return F.sum(F.when(test, _col(value)))
-
 
 def one_row(df: DataFrame) -> Column:
     """The only row of the global aggregate ``df`` as a struct value, read with ``one_row(df)["name"]``.

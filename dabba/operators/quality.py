@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dabba.sources.tables import ROW_IDS, TABLE_NAMES, distinct_rows
+from dabba.sources.tables import ROW_IDS, distinct_rows
 
 # Reference checks: child table and column -> parent table and column.
 REFERENCES: tuple[tuple[str, str, str, str], ...] = (
@@ -81,27 +81,38 @@ def reference_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per reference: child rows, NULL references, orphan rows and distinct orphan values.
 
     Child rows are distinct whole rows.  Rows equal in their row id are copies,
-    so they are made distinct on the row id alone: the shuffle carries the id
-    and the reference, not whole rows (long page URLs stay in the scan).  The
-    child is then reduced to (value, rows) before it meets the parent's distinct
-    keys, so a value shared by a large part of the table is one row in the join.
+    so they are made distinct on the row id alone, once per table: the shuffle
+    carries the id and the references, not whole rows (long page URLs stay in
+    the scan).  The references are then reduced to (reference, value, rows)
+    before they meet the parents' distinct keys, so a value shared by a large
+    part of the table is one row in the join.
     """
-    parts = []
-    for child, col, parent, pcol in REFERENCES:
-        rows = distinct_rows(tables[child].select(ROW_IDS[child], col), child)
-        per_value = rows.groupBy(F.col(col).alias("_v")).agg(F.count("*").alias("_n"))
-        keys = tables[parent].select(F.col(pcol).alias("_v")).where(F.col("_v").isNotNull()).distinct() \
-            .withColumn("_known", F.lit(True))
-        joined = per_value.join(keys, "_v", "left")
-        orphan = F.col("_v").isNotNull() & F.col("_known").isNull()
-        parts.append(joined.agg(
-            F.lit(f"{child}.{col}->{parent}.{pcol}").alias("reference"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
-            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_refs"),
-            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.when(orphan, F.lit(1))).cast("bigint").alias("orphan_values"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    values, keys = [], []
+    for child in dict.fromkeys(r[0] for r in REFERENCES):
+        own = [(i, r[1]) for i, r in enumerate(REFERENCES) if r[0] == child]
+        rows = distinct_rows(tables[child].select(ROW_IDS[child], *[c for _, c in own if c != ROW_IDS[child]]), child)
+        values.append(rows.select(F.explode(F.array(*[_numbered_value(i, c) for i, c in own])).alias("_r")).select("_r.*"))
+    for parent, key in dict.fromkeys(r[2:] for r in REFERENCES):
+        own = [i for i, r in enumerate(REFERENCES) if r[2:] == (parent, key)]
+        known = tables[parent].select(key).where(F.col(key).isNotNull()).distinct()
+        keys.append(known.select(F.explode(F.array(*[_numbered_value(i, key) for i in own])).alias("_r")).select("_r.*"))
+    counted = reduce(DataFrame.unionByName, values).groupBy("_ref", "_v").agg(F.count("*").alias("_n"))
+    joined = counted.join(reduce(DataFrame.unionByName, keys).withColumn("_known", F.lit(True)), ["_ref", "_v"], "left")
+    orphan = F.col("_v").isNotNull() & F.col("_known").isNull()
+    found = joined.groupBy("_ref").agg(
+        F.sum("_n").alias("child_rows"),
+        F.sum(F.when(F.col("_v").isNull(), F.col("_n"))).alias("null_refs"),
+        F.sum(F.when(orphan, F.col("_n"))).alias("orphan_rows"),
+        F.count(F.when(orphan, F.lit(1))).alias("orphan_values"),
+    )
+    names = F.array(*[F.lit(f"{child}.{col}->{parent}.{key}") for child, col, parent, key in REFERENCES])
+    every = joined.sparkSession.range(1).select(F.posexplode(names).alias("_ref", "reference"))
+    return every.join(found, "_ref", "left").select(
+        "reference", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("child_rows", "null_refs", "orphan_rows", "orphan_values")])
+
+
+def _numbered_value(reference: int, column: str) -> Column:
+    return F.struct(F.lit(reference).alias("_ref"), F.col(column).cast("bigint").alias("_v"))
 
 
 def order_issues(orders: DataFrame, order_items: DataFrame, sessions: DataFrame,
@@ -175,13 +186,3 @@ def refund_reconciliation(orders: DataFrame, cancelled: DataFrame) -> DataFrame:
         (F.col("total_price") - F.col("refund_total")).cast("decimal(23,2)").alias("difference"),
         ((F.col("total_price") - F.col("refund_total")) == 0).alias("matches"),
     )
-
-
-def first_columns() -> dict[str, str]:
-    """Each table's first column (the key that dedupe conflicts are reported on)."""
-    return dict(ROW_IDS)
-
-
-def all_tables(read) -> dict[str, DataFrame]:
-    """``{name: read(name)}`` for the nine tables, in their usual order."""
-    return {name: read(name) for name in TABLE_NAMES}

@@ -250,8 +250,3 @@ def streaming_cart_reminders(spark: SparkSession, folder: str, checkpoint: str |
     _run(stream, checkpoint or default_ck, log.write_batch)
     state = "app_session_id bigint, user_id bigint, cart_viewed_at timestamp_ntz, first_order_at timestamp_ntz"
     return due_reminders(log.current(spark, state), now)
-
-
-def committed_batches(spark: SparkSession, sink: str) -> int:
-    """Number of committed micro-batch folders in a sink (for monitoring)."""
-    return len([n for n in storage.child_names(spark, sink) if is_batch_folder(n)])
