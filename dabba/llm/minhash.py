@@ -47,7 +47,7 @@ from dabba.llm.stored import stored
 BANDS = 64
 ROWS = 8
 CIRCLE = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 BLOCK = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -38,7 +38,7 @@ SAMPLE_ROWS = 8_000
 THRESHOLD = 0.3
 # Rejecting a good document costs more than keeping a bad one.
 GOOD_WEIGHT = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 # The numeric columns of the documents table.
 METADATA = ("n_chars",)
 

@@ -26,7 +26,7 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-CACHE_LIMIT = 600_000
+CACHE_LIMIT = 300_000
 
 # How each family splits a text into the words that its model sees.
 WORDS = {
