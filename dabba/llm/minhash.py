@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from dabba.llm.components import connected_components
 from dabba.llm.stored import stored
+from dabba.llm.word_caches import only
 
 BANDS = 64
 ROWS = 8
@@ -78,7 +79,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     tokens = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not tokens:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes().__getitem__, tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(only(_word_hashes()).__getitem__, tokens), np.uint64, len(tokens))
     size = min(words, len(tokens))
     shingles = np.full(len(tokens) - size + 1, size, np.uint64)
     for i in range(size):

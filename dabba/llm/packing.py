@@ -37,7 +37,7 @@ from dabba.llm.stored import stored
 from dabba.llm.tokenizing import encoder, tokenizer_json, tokenizer_path
 
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
-PLAN_SCHEMA = "length long, first_rank long, n long, first_sequence long, offset long"
+PLAN_COLUMNS = ["length", "first_rank", "n", "first_sequence", "offset"]
 
 # Sub-lists per length when pieces are numbered, so a length that a third of all pieces share is not one task.
 NUMBERING_LISTS = 64
@@ -261,7 +261,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int
     spark = docs.sparkSession
     pieces = stored(token_pieces(docs, tokenizer_file, capacity, end_id, id_col=id_col, text_col=text_col), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = spark.createDataFrame(plan_packing(counts, capacity), PLAN_SCHEMA)
+    rows = plan_packing(counts, capacity)
+    # As an Arrow table, the plan reaches the executors without passing through Python processes there.
+    columns = zip(*rows) if rows else [()] * len(PLAN_COLUMNS)
+    plan = spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in columns], PLAN_COLUMNS))
     ranked = numbered(pieces, [id_col, "piece", "ids_crc32"]).alias("p")
     # The plan's size follows the number of distinct lengths (at most the capacity), not the documents.
     placed = ranked.join(F.broadcast(plan).alias("q"), (F.col("p.length") == F.col("q.length"))

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dabba.llm.sampling import crc_remainder, labelled_sample
+from dabba.llm.word_caches import only
 
 WORD_BUCKETS = 1 << 14
 FACTORS = 8
@@ -67,7 +68,7 @@ def features(text: str, metadata: tuple[float | None, ...] = ()) -> tuple[np.nda
     words = text.lower().split()
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     counts = np.bincount(raw, minlength=256) / max(len(raw), 1)
-    hashed = np.fromiter(map(_buckets().__getitem__, words), np.int64, len(words))
+    hashed = np.fromiter(map(only(_buckets()).__getitem__, words), np.int64, len(words))
     index, times = np.unique(hashed, return_counts=True)
     n = max(len(words), 1)
     lines = text.split("\n")

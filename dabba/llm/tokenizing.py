@@ -11,7 +11,8 @@ the results are joined.  The ids equal those of encoding the whole text.
   after it, so a single space between two other characters is a boundary.
 
 Any other tokenizer gets its texts whole.  The caches are emptied when they
-reach ``CACHE_LIMIT`` chunks, which bounds a worker's memory.
+reach ``CACHE_LIMIT`` chunks and when the worker turns to another step's words,
+which bounds its memory.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
+from dabba.llm.word_caches import only
+
 CACHE_LIMIT = 600_000
 
 # How each family splits a text into the words that its model sees.
@@ -165,10 +168,10 @@ class TextEncoder:
 
     def id_bytes(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.ids.__getitem__, self._cut(text)))
+        return b"".join(map(only(self.ids).__getitem__, self._cut(text)))
 
     def count(self, text: str) -> int:
-        return sum(map(self.counts.__getitem__, self._cut(text)))
+        return sum(map(only(self.counts).__getitem__, self._cut(text)))
 
 
 @lru_cache(maxsize=2)

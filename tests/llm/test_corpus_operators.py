@@ -48,6 +48,22 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack(docs.limit(0), tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_the_packing_plan_passes_through_no_python_worker(docs, capsys):
+    packing.pack(docs, tokenizer_path("word_bpe_49k.json"), 64).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
+def test_a_worker_remembers_the_words_of_one_step_only():
+    encoder = TextEncoder(tokenizer_json(tokenizer_path("word_bpe_49k.json")))
+    caches = [quality._buckets(), minhash._word_hashes(), encoder.ids, encoder.counts]
+    steps = [quality.features, lambda t: minhash.shingle_set(t, 2), encoder.id_bytes, encoder.count]
+    for i, step in enumerate(steps * 2):
+        step("ka mo")
+        step("ti")
+        assert [len(c) for c in caches] == [3 * (i % 4 == k) for k in range(4)]
+
+
 def test_token_counts_come_from_the_cache_on_a_second_run(docs, tmp_path):
     run = lambda: sorted(map(tuple, token_counts.count_tokens(docs, tokenizer_path("byte_bpe_50k.json"), str(tmp_path)).collect()))
     first = run()
