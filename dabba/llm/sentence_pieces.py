@@ -1,18 +1,18 @@
-"""SentencePiece encoding and decoding as relational steps.
+"""SentencePiece encoding and decoding with a byte-pair vocabulary, over a lattice of pieces.
 
-A text is cut into words, each with the blanks before it.  Every distinct
-word is encoded once:
+A text is cut into words, each with the blanks before it.  A task encodes the
+new words of a few texts together, as columns:
 
-1. its substrings up to the longest piece's length are exploded and joined to
-   the piece table, which gives the edges of a lattice over its characters;
-2. the edges are grouped by word, best piece first;
-3. a higher-order fold over them merges neighbouring symbols, as the byte-pair
-   vocabulary defines: an edge joins exactly two symbols that stand side by side.
+1. the spans of their characters, from each start one character longer at a
+   time, are joined to the prefixes of the piece table.  The spans that are
+   pieces are the edges of a lattice over the characters;
+2. a fold over the lattice merges neighbouring symbols, as the byte-pair
+   vocabulary defines: each step takes, in every stretch that edges hold
+   together, the best edge that joins exactly two symbols side by side.
 
-The piece table's size is the vocabulary's, so it is broadcast.  So are the ids
-of common words, those that make up at least ``COMMON_SHARE`` of all words:
-there can be only ``1 / COMMON_SHARE`` of them.  They take their places in the
-texts without a shuffle, and only the places of other words are joined.
+The piece table's size is the vocabulary's, so it is broadcast.  Texts are
+encoded where they are read, without a shuffle or a stored table, and a worker
+remembers the ids of up to ``KNOWN_WORDS`` words.
 
 Defined cases: null and empty texts have no ids; characters outside the
 vocabulary become one id per UTF-8 byte; repeated rows are encoded alike; other
@@ -21,138 +21,193 @@ columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from dabba.llm.stored import stored
 from dabba.llm.tokenizing import tokenizer_path
+from dabba.llm.word_caches import only
 
 BLANK = "▁"
-LONG_BLANKS = 16
-WORDS_A_TASK = 40_000
 CUT = "\x1f"
-COMMON_SHARE = 1 / 50_000
-# Longer words are never broadcast, which bounds the size of the common ones.
+# Texts of about this many bytes are encoded together, which bounds the memory of their lattice.
+BYTES_TOGETHER = 1 << 20
+KNOWN_WORDS = 400_000
+# Longer words are encoded again each time, which bounds the size of the remembered ones.
 COMMON_LENGTH = 64
+NO_RANK = 1 << 30
 
+_CUTS = re.compile(f"(?<=[^{BLANK}])(?={BLANK})|(?<=\n)|(?=\n)")
 
-def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
-    """``piece``, ``id`` and ``rank`` (0 for the best score) of the ordinary pieces of a vocabulary with byte fallback."""
+
+def _ordinary_pieces(model_file: str) -> list[tuple[str, int, float]]:
     model = SentencePieceProcessor(model_file=model_file)
-    rows = [(model.id_to_piece(i), i, -model.get_score(i)) for i in range(model.get_piece_size())
+    return [(model.id_to_piece(i), i, -model.get_score(i)) for i in range(model.get_piece_size())
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return spark.createDataFrame(rows, "piece string, id int, rank double")
+
+
+def piece_table(spark: SparkSession, model_file: str) -> DataFrame:
+    """``piece``, ``id`` and ``rank`` (0 for the best score) of the ordinary pieces of a vocabulary with byte fallback."""
+    return spark.createDataFrame(_ordinary_pieces(model_file), "piece string, id int, rank double")
 
 
 def first_byte_id(model_file: str) -> int:
     return SentencePieceProcessor(model_file=model_file).piece_to_id("<0x00>")
 
 
-def _words(text: Column) -> Column:
+def _words(text: str | None) -> list[str]:
     """The words of a text, with some empty strings between them.
 
     No piece goes on from another character into a blank, or across a line break.
     """
-    marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    exact = F.split(marked, f"(?<=[^{BLANK}])(?={BLANK})|(?<=\n)|(?=\n)")
+    if not text:
+        return []
+    if CUT in text or BLANK in text:
+        return _CUTS.split(BLANK + text.replace(" ", BLANK))
     # The same cuts by plain replacements, several times faster, for texts without the characters these use.
-    cut = F.concat(F.lit(" "), text)
-    for old, new in ((" ", CUT + BLANK), (BLANK + CUT, BLANK), ("\n", f"{CUT}\n{CUT}")):
-        cut = F.replace(cut, F.lit(old), F.lit(new))
-    return F.when(text.contains(CUT) | text.contains(BLANK), exact).otherwise(F.split(cut, CUT))
-
-
-def encode_words(words: DataFrame, pieces: DataFrame, byte_id: int) -> DataFrame:
-    """``word`` and its ``ids`` for distinct words."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    n = F.length("word")
-    # Words are dealt out before their spans are made, so the lattice is grouped without another shuffle, and a task's
-    # share of it fits into memory.
-    parts = words.count() // WORDS_A_TASK + 1
-    starts = words.repartition(parts, "word").select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), n - F.col("start")))).alias("size"))
-    spans = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-    found = spans.join(F.broadcast(pieces), "piece", "left").where(F.col("id").isNotNull() | (F.col("size") == 1))
-    edge = F.struct("rank", "start", (F.col("start") + F.col("size")).alias("end"), "id")
-    lattice = found.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-    def inside(ends: Column, e: Column) -> Column:
-        return F.filter(ends, lambda x: (x > e["start"]) & (x < e["end"]))
-
-    def joins(ends: Column, e: Column) -> Column:
-        return F.array_contains(ends, e["start"]) & F.array_contains(ends, e["end"]) & (F.size(inside(ends, e)) == 1)
-
-    def merge(ends: Column, e: Column) -> Column:
-        return F.when(joins(ends, e), F.array_except(ends, inside(ends, e))).otherwise(ends)
-
-    def merge_best(ends: Column, _: Column) -> Column:
-        best = F.slice(F.filter("merges", lambda e: joins(ends, e)), 1, 1)  # or none
-        return F.aggregate(best, ends, lambda now, e: F.array_except(now, inside(now, e)))
-
-    # One pass in order of rank does for nearly all words.  In long runs of blanks, a merge makes a better one possible
-    # that has had its turn.  These and words with merges left take the best possible merge again and again.
-    symbols = F.sequence(F.lit(0), n)
-    once = lattice.withColumn("merges", F.filter("edges", lambda e: e["end"] - e["start"] > 1)).withColumn(
-        "ends", F.aggregate("merges", symbols, merge))
-    unfinished = F.contains("word", F.lit(BLANK * LONG_BLANKS)) | F.exists("merges", lambda e: joins(F.col("ends"), e))
-    ends = once.select("word", "edges", F.when(unfinished, F.aggregate(symbols, symbols, merge_best)).otherwise(F.col("ends")).alias("ends"))
-
-    def ids(start: Column, i: Column) -> Column:
-        end = F.get("ends", i + 1)
-        known = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end))[0]["id"]
-        raw = F.hex(F.encode(F.substring(F.col("word"), start + 1, F.lit(1)), "UTF-8"))
-        single = F.transform(F.sequence(F.lit(0), (F.length(raw) / 2).cast("int") - 1),
-                             lambda k: F.conv(F.substring(raw, k * 2 + 1, F.lit(2)), 16, 10).cast("int") + byte_id)
-        return F.when(known.isNotNull(), F.array(known)).otherwise(single)
-
-    symbols = F.slice("ends", F.lit(1), F.size("ends") - 1)
-    return ends.select("word", F.flatten(F.transform(symbols, ids)).alias("ids"))
+    cut = (" " + text).replace(" ", CUT + BLANK).replace(BLANK + CUT, BLANK)
+    return cut.replace("\n", f"{CUT}\n{CUT}").split(CUT)
+
+
+class Lattice:
+    """Encodes words over the lattice of their pieces.
+
+    The piece table is kept by prefix: prefix ``i`` has ``id[i]`` and ``rank[i]`` (``NO_RANK`` if it is no piece itself),
+    and ``keys`` and ``longer`` say which prefix follows from a prefix and one more character.
+    """
+
+    def __init__(self, pieces: list[tuple[str, int, float]], byte_id: int):
+        prefixes = {"": 0}
+        for piece, _, _ in pieces:
+            for n in range(1, len(piece) + 1):
+                prefixes.setdefault(piece[:n], len(prefixes))
+        keys = np.array([prefixes[p[:-1]] << 21 | ord(p[-1]) for p in prefixes if p])
+        self.longer = np.argsort(keys) + 1
+        self.keys = np.sort(keys)
+        self.goes_on = np.isin(np.arange(len(prefixes)), keys >> 21)
+        at = [prefixes[piece] for piece, _, _ in pieces]
+        self.id = np.full(len(prefixes), -1, np.int32)
+        self.id[at] = [i for _, i, _ in pieces]
+        self.rank = np.full(len(prefixes), NO_RANK)
+        self.rank[at] = np.unique([rank for _, _, rank in pieces], return_inverse=True)[1]
+        self.longest = max(len(piece) for piece, _, _ in pieces)
+        self.byte_id = byte_id
+        self.known: dict[str, bytes] = {}
+
+    def _edges(self, chars: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The prefix that each span is, by size and start (0 if none); ``left`` counts the characters to the word's end."""
+        edges = np.zeros((self.longest + 1, len(chars) + 1), np.int32)
+        start, prefix = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        for size in range(1, self.longest + 1):
+            wanted = prefix << 21 | chars[start + size - 1]
+            row = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            found = self.keys[row] == wanted
+            start, prefix = start[found], self.longer[row[found]]
+            edges[size, start] = prefix
+            more = self.goes_on[prefix] & (left[start] > size)
+            start, prefix = start[more], prefix[more]
+        return edges
+
+    def _merge(self, edges: np.ndarray) -> np.ndarray:
+        """The end of the symbol that starts at each character, or 0 where none starts, after all merges."""
+        n = edges.shape[1] - 1
+        held = np.zeros(n + self.longest + 1, np.int32)  # by how many edges a character is held to the one before it
+        for size in range(2, self.longest + 1):
+            start = np.flatnonzero(self.rank[edges[size]] < NO_RANK)
+            held[start + 1] += 1
+            held[start + size] -= 1
+        first = np.flatnonzero(np.cumsum(held[:n]) == 0)
+        sizes = np.diff(first, append=n)
+        # The last place stands for the end of all words: nothing joins it.
+        end, before = np.arange(1, n + 2), np.arange(-1, n)
+        end[n] = n
+
+        def best_first(start: np.ndarray) -> np.ndarray:
+            """Orders merges of the symbol at ``start`` and the next one by rank, then by place."""
+            size = end[end[start]] - start
+            prefix = np.where((end[start] < n) & (size <= self.longest), edges[np.minimum(size, self.longest), start], 0)
+            return self.rank[prefix] << 32 | start
+
+        order = best_first(np.arange(n + 1))
+        chars = np.flatnonzero(np.repeat(sizes > 1, sizes))
+        sizes = sizes[sizes > 1]
+        while len(sizes):
+            best = np.minimum.reduceat(order[chars], np.cumsum(sizes) - sizes)
+            open_ = best < NO_RANK << 32
+            if not open_.all():
+                chars, sizes, best = chars[np.repeat(open_, sizes)], sizes[open_], best[open_]
+            start = best & 0xFFFFFFFF
+            gone = end[start]
+            end[start] = end[gone]
+            before[end[gone]] = start
+            end[gone], order[gone] = 0, NO_RANK << 32
+            order[start] = best_first(start)
+            order[before[start]] = best_first(before[start] % (n + 1))
+        return end[:n]
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as little-endian 32-bit integers."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        if not len(chars):
+            return [b""] * len(words)
+        edges = self._edges(chars, np.repeat(np.cumsum(lengths), lengths) - np.arange(len(chars)))
+        end = self._merge(edges)
+        start = np.flatnonzero(end)
+        ids = self.id[edges[end[start] - start, start]]
+        # Characters outside the vocabulary become their bytes.
+        other = chars[start[ids < 0]]
+        count = np.ones(len(start), np.int64)
+        count[ids < 0] += (other >= 0x80).astype(np.int64) + (other >= 0x800) + (other >= 0x10000)
+        ids = np.repeat(ids, count)
+        ids[ids < 0] = np.frombuffer(other.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8) + np.int32(self.byte_id)
+        before = np.zeros(len(chars) + 1, np.int64)
+        before[start + 1] = count
+        cuts = (np.cumsum(before)[np.concatenate([[0], np.cumsum(lengths)])] * 4).tolist()
+        raw = ids.astype("<i4").tobytes()
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts; each word that is not remembered is encoded once."""
+        known = only(self.known)
+        cut = [_words(text) for text in texts]
+        words = set().union(*cut)
+        if len(known) + len(words) > KNOWN_WORDS:
+            known.clear()
+        new = list(words.difference(known))
+        known.update(zip(new, self.encode(new)))
+        out = [b"".join(map(known.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > COMMON_LENGTH:
+                del known[word]
+        return out
 
 
 def encode(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the ``ids`` of every row's whole text."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.when(F.length(text_col) > 0, _words(F.col(text_col))).alias("words"))
-    words = stored(rows.select(F.explode("words").alias("word")).where(F.length("word") > 0)
-                   .groupBy("word").agg(F.count("*").alias("times")), "words")
-    known = stored(encode_words(words.select("word"), piece_table(spark, model_file), first_byte_id(model_file)), "encoded-words")
-    least = (words.agg(F.sum("times")).first()[0] or 0) * COMMON_SHARE
-    common = words.where((F.col("times") >= least) & (F.length("word") <= COMMON_LENGTH)).join(known, "word")
-    shipped = spark.sparkContext.broadcast({r["word"]: r["ids"] for r in common.select("word", "ids").collect()})
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ids of common words in their places, and -1, -2, ... for the first, second, ... other word."""
-        ids_of = shipped.value.get
+    lattice = docs.sparkSession.sparkContext.broadcast(Lattice(_ordinary_pieces(model_file), first_byte_id(model_file)))
+
+    def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, others = [], []
-            for cut in batch.column("words"):
-                found, other = [], []
-                for word in filter(None, cut.as_py() or ()):
-                    known_ids = ids_of(word)
-                    if known_ids is None:
-                        other.append(word)
-                        found.append(-len(other))
-                    else:
-                        found += known_ids
-                ids.append(np.array(found, np.int32))
-                others.append(other)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("n"), batch.column("id"), pa.array(ids, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.string()))],
-                ["n", "id", "ids", "others"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    placed = stored(rows.withColumn("n", F.monotonically_increasing_id()).mapInArrow(
-        place, f"n long, id {kind}, ids array<int>, others array<string>"), "placed-words")
-    rest = (placed.select("n", F.posexplode("others").alias("at", "word")).join(known.withColumnRenamed("ids", "found"), "word")
-            .groupBy("n").agg(F.sort_array(F.collect_list(F.struct("at", "found")))["found"].alias("found")))
-    filled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("found", -i - 1)).otherwise(F.array(i))))
-    done = placed.where(F.size("others") == 0).select(F.col("id").alias(id_col), "ids")
-    return done.unionByName(placed.where(F.size("others") > 0).join(rest, "n").select(F.col("id").alias(id_col), filled.alias("ids")))
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            groups = np.cumsum(sizes) // BYTES_TOGETHER
+            first = np.flatnonzero(np.diff(groups, prepend=-1))
+            for start, rows in zip(first.tolist(), np.diff(first, append=len(groups)).tolist()):
+                part = batch.slice(start, rows)
+                ids = lattice.value.encode_texts(part.column(1).to_pylist())
+                ends = np.cumsum([0] + [len(i) // 4 for i in ids])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], [id_col, "ids"])
+
+    schema = StructType([StructField(id_col, docs.schema[id_col].dataType), StructField("ids", ArrayType(IntegerType()))])
+    return docs.select(id_col, text_col).mapInArrow(encode_rows, schema)
 
 
 def decode(encoded: DataFrame, model_file: str, *, id_col: str = "doc_id") -> DataFrame:

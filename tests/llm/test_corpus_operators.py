@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from dabba.llm import (cover_tree, feistel, fingerprints, language, minhash, pac
 from dabba.llm.components import connected_components
 from dabba.llm.sampling import labelled_sample
 from dabba.llm.tokenizing import TextEncoder, tokenizer_json, tokenizer_path
+from dabba.session import work_root
 
 # Made-up texts; the extra columns clash with names that the operators use inside.
 LONG = " ".join(f"word{i % 700} tail{i % 13}," for i in range(6000))
@@ -97,6 +99,21 @@ def test_sentence_pieces_of_long_blanks_equal_the_library(spark):
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t) for i, t in enumerate(texts)}
 
 
+def test_sentence_pieces_are_encoded_where_the_texts_are_read(spark, capsys, monkeypatch):
+    model = tokenizer_path("piece_bpe_32k.model")
+    random = np.random.default_rng(5)
+    letters = list("aabeett  \n.,1290éüΣЖ½😀\t()=_-/日")  # made-up words, some of characters outside the vocabulary
+    texts = ["".join(random.choice(letters, random.integers(300))) for _ in range(300)] + ["=" * 500, "ha" * 900, ""]
+    monkeypatch.setattr(sentence_pieces, "BYTES_TOGETHER", 5_000)
+    monkeypatch.setattr(sentence_pieces, "KNOWN_WORDS", 2_000)
+    before = set(Path(work_root(spark)).rglob("*"))
+    encoded = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    library = SentencePieceProcessor(model_file=model)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t) for i, t in enumerate(texts)}
+    encoded.explain()
+    assert "Exchange" not in capsys.readouterr().out and set(Path(work_root(spark)).rglob("*")) == before
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     random = np.random.default_rng(1)
     base = [f"w{i}" for i in range(60)]
